@@ -251,3 +251,207 @@ def fulfillment_by_warehouse_month(spark: SparkSession, folder: str) -> DataFram
     from shelfwise.plans.marts import fulfillment_by_warehouse_month as by_month
 
     return by_month(_wh(spark, folder).fulfillment_times)
+
+
+# ----------------------------------------------------------------- quality
+
+FRESHNESS_AS_OF = dt.datetime(2026, 1, 1, 12, 0, 0)
+
+
+def _quality():
+    from shelfwise.plans import quality
+
+    return quality
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().not_null_violations(_wh(spark, folder).src)
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().duplicate_keys(_wh(spark, folder).src)
+
+
+def accepted_values_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().accepted_values_violations(_wh(spark, folder).src)
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().orphan_references(_wh(spark, folder).src)
+
+
+def expression_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().expression_violations(_wh(spark, folder).src)
+
+
+def range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().range_violations(_wh(spark, folder).src)
+
+
+def row_count_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return _quality().row_count_bounds(w.src, w.dim_date)
+
+
+def version_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    q = _quality()
+    return q.version_overlaps(
+        q.snapshot_histories(w.order_snapshot, w.payment_snapshot, w.shipment_snapshot, w.return_snapshot)
+    )
+
+
+def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().order_date_gaps(_wh(spark, folder).src.order_extracts)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return _quality().reconcile_counts(
+        w.src,
+        {
+            "order_lines": w.bronze_order_lines,
+            "customers": w.bronze_customers,
+            "products": w.bronze_products,
+            "orders": w.bronze_orders,
+            "payments": w.bronze_payments,
+        },
+    )
+
+
+def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return _quality().order_total_mismatches(w.fact_orders, w.fact_order_items)
+
+
+def returns_not_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return _quality().returns_not_delivered(w.fact_returns, w.fact_orders)
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().source_freshness(_wh(spark, folder).src, FRESHNESS_AS_OF)
+
+
+def key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().key_audit(_wh(spark, folder).src)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return _quality().quality_report(w.src, w)
+
+
+# ----------------------------------------------------------------- history
+
+AS_OF_INSTANT = dt.datetime(2025, 6, 30, 23, 59, 59)
+STATUS_DAYS = (dt.date(2023, 1, 1), dt.date(2025, 12, 31))
+MIGRATION_MONTHS = (dt.date(2023, 1, 31), dt.date(2025, 11, 30))
+LOOKBACK = dt.timedelta(hours=2)
+
+
+def _history():
+    from shelfwise.plans import history
+
+    return history
+
+
+def order_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    return _history().order_current_state(_wh(spark, folder).src.order_extracts)
+
+
+def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return _history().orders_as_of(_wh(spark, folder).order_snapshot, AS_OF_INSTANT)
+
+
+def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _history().daily_status_counts(_wh(spark, folder).order_snapshot, *STATUS_DAYS)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return _history().status_transitions(_wh(spark, folder).order_snapshot)
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return _history().segment_migration(spark, w.dim_customers, w.fact_orders, *MIGRATION_MONTHS)
+
+
+def late_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    return _history().late_extract_rows(
+        {
+            "order_extracts": (src.order_extracts, "order_id"),
+            "payment_extracts": (src.payment_extracts, "payment_id"),
+            "shipment_extracts": (src.shipment_extracts, "shipment_id"),
+            "return_extracts": (src.return_extracts, "return_id"),
+        }
+    )
+
+
+def lookback_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    h = _history()
+    ex = _wh(spark, folder).src.order_extracts
+    loaded = h.lookback_incremental_load(ex, LOOKBACK)
+    return h.lookback_missed(loaded, h.order_current_state(ex))
+
+
+def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.functions.columns import trim_spaces
+    from shelfwise.operators.scd2 import current_versions
+
+    w = _wh(spark, folder)
+    pay = current_versions(w.payment_snapshot).select(
+        "payment_id", "order_id", trim_spaces("status").alias("payment_status"), "amount"
+    ).where(F.col("payment_status").isin("REFUNDED", "FAILED"))
+    orders = _history().order_current_state(w.src.order_extracts).select(
+        "order_id", trim_spaces("status").alias("order_status"), F.col("total_amount").alias("order_total")
+    )
+    return pay.join(orders, "order_id", "left").select(
+        "payment_id", "order_id", "payment_status", F.col("amount").cast("decimal(18,2)"),
+        "order_status", F.col("order_total").cast("decimal(18,2)"),
+    )
+
+
+# ------------------------------------------------------------------ basket
+
+
+def _basket():
+    from shelfwise.plans import basket
+
+    return basket
+
+
+def top_basket_products(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    return _basket().top_basket_products(src.basket_lines, src.basket_products)
+
+
+def product_reorder_rates(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    return _basket().product_reorder_rates(src.basket_lines, src.basket_products)
+
+
+def basket_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    return _basket().basket_user_profiles(src.basket_orders, src.basket_lines)
+
+
+def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    return _basket().approx_product_reach(src.basket_lines, src.basket_orders)
+
+
+def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
+    cur = _history().order_current_state(_wh(spark, folder).src.order_extracts)
+    return _basket().approx_daily_customers(cur)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    cur = _history().order_current_state(_wh(spark, folder).src.order_extracts)
+    return _basket().approx_order_value_quantiles(cur)
+
+
+def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    return _basket().reorder_prediction(src.basket_orders, src.basket_lines)
