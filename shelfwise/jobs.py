@@ -455,3 +455,61 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
     return _basket().reorder_prediction(src.basket_orders, src.basket_lines)
+
+
+# ------------------------------------------------------- incremental loads
+
+MARK_LOADED_BEFORE = dt.datetime(2025, 7, 1)
+CUSTOMER_MARK = dt.datetime(2025, 7, 1)
+PRODUCT_MARK = dt.datetime(2025, 1, 1)
+UPSERT_SPLIT = dt.datetime(2025, 1, 1)
+RESUME_STOP = dt.datetime(2025, 1, 1)
+REFRESH_RUNS = (dt.datetime(2024, 7, 1), dt.datetime(2025, 7, 1), dt.datetime(2026, 2, 1))
+
+
+def _loads():
+    from shelfwise.plans import loads
+
+    return loads
+
+
+def _store_fn(spark: SparkSession):
+    return _loads().stored(spark, lambda name: new_work_dir(spark, name))
+
+
+def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    src = _wh(spark, folder).src
+    tables = {t: src.table(t) for t in ("shop_customers", "shop_products", "order_lines", "shop_categories", "shop_suppliers")}
+    return _loads().load_marks(tables, MARK_LOADED_BEFORE)
+
+
+def changed_since(spark: SparkSession, folder: str) -> DataFrame:
+    return _loads().customer_changes(_wh(spark, folder).src.shop_customers, CUSTOMER_MARK)
+
+
+def products_to_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.dimensions import products_to_reprocess as pick
+
+    src = _wh(spark, folder).src
+    return pick(src.shop_products, src.shop_categories, src.shop_suppliers, PRODUCT_MARK)
+
+
+def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _loads().merge_customers(_store_fn(spark), _wh(spark, folder).src.shop_customers, UPSERT_SPLIT)
+
+
+def order_snapshot_resume(spark: SparkSession, folder: str) -> DataFrame:
+    return _loads().resume_snapshot(_store_fn(spark), "orders", _wh(spark, folder).src.order_extracts, RESUME_STOP)
+
+
+def payment_snapshot_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return _loads().snapshot_by_runs(_store_fn(spark), "payments", _wh(spark, folder).src.payment_extracts)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Three scheduled refreshes; returns the row count of every table of the last run."""
+    from shelfwise.plans import refresh
+
+    root = new_work_dir(spark, "refresh")
+    last = refresh.run_schedule(spark, folder, root, REFRESH_RUNS)
+    return refresh.run_summary(spark, last)
