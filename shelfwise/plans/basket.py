@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import shared_dir
+
 # Relative standard error target of the distinct-count sketches (log2 of the
 # number of HLL buckets); 2^14 buckets give about 0.8% error, and small sets
 # stay in the sketch's exact list mode.
@@ -191,14 +193,17 @@ def reorder_prediction(orders: DataFrame, lines: DataFrame, train_percent: int =
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    cand = reorder_candidates(orders, lines).withColumn("_learn", user_split("user_id", train_percent))
+    # Fitting and scoring both read the candidates; store them once in the
+    # shared checkpoint folder instead of recomputing the feature joins.
+    shared_dir(orders.sparkSession)
+    cand = reorder_candidates(orders, lines).withColumn("_learn", user_split("user_id", train_percent)).checkpoint()
     learn = cand.where("_learn")
     score = cand.where(~F.col("_learn"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001),
         ]
     )
     model = pipeline.fit(learn)

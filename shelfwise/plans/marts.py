@@ -239,22 +239,22 @@ def returns_per_order(fact_returns: DataFrame, approved_only: bool = False) -> D
 def product_performance(dim_products: DataFrame, fact_order_items: DataFrame, fact_returns: DataFrame) -> DataFrame:
     """All-time units, revenue and return count of every product of both feeds.
 
-    A return is charged to every product of its order. Returns are first
-    counted per order, then joined to the distinct (product, order) pairs, so
-    a hot product never multiplies return rows.
+    Lines are reduced once to (product, order) pairs with their units and
+    revenue; the per-product sales and the return charge both come from those
+    pairs. A return is charged to every product of its order: returns are
+    counted per order and joined to the pairs on the order key, so a hot
+    product never multiplies return rows.
     """
-    sales = fact_order_items.groupBy("product_sk").agg(
-        F.sum("quantity").alias("qty"),
-        F.sum(F.coalesce(F.col("total_price"), F.lit(0))).alias("rev"),
+    pairs = fact_order_items.groupBy("product_sk", "order_sk").agg(
+        F.sum("quantity").alias("q"),
+        F.sum(F.coalesce(F.col("total_price"), F.lit(0))).alias("r"),
     )
-    pairs = fact_order_items.select("product_sk", "order_sk").distinct()
-    charged = (
-        pairs.join(returns_per_order(fact_returns), "order_sk")
-        .groupBy("product_sk")
-        .agg(F.sum("returns").alias("rc"))
+    charged = pairs.join(returns_per_order(fact_returns), "order_sk", "left")
+    per_product = charged.groupBy("product_sk").agg(
+        F.sum("q").alias("qty"), F.sum("r").alias("rev"), F.sum("returns").alias("rc")
     )
     dim = dim_products.select("product_sk", "product_name", "category_name", "supplier_name")
-    j = dim.join(sales, "product_sk", "left").join(charged, "product_sk", "left")
+    j = dim.join(per_product, "product_sk", "left")
     qty = F.coalesce(F.col("qty"), F.lit(0)).cast("bigint")
     rc = F.coalesce(F.col("rc"), F.lit(0)).cast("bigint")
     return j.select(

@@ -381,36 +381,78 @@ def snapshot_histories(order_h: DataFrame, payment_h: DataFrame, shipment_h: Dat
     }
 
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def quality_report(src: Sources, warehouse) -> DataFrame:
     """Run the declared suite and summarise failures per table and check.
 
     Each declared check has a severity (``error`` fails the run, ``warn`` only
     reports), an optional ``where`` scope that limits the rows it sees, and an
-    optional row limit on the failures it keeps. The summary lists every
-    check with its failure count and status.
+    optional row limit on the failures it keeps. Row-level checks on the same
+    table are fused into one aggregate, so each table is scanned once for all
+    of them; key, relationship and interval checks run as their own joins and
+    windows. Only one summary row per check leaves the executors.
     """
     suite = declared_suite(src, warehouse)
     parts = []
-    for table, check, severity, failing, scope, limit in suite:
-        scoped = failing.where(scope) if scope else failing
+    by_table: dict[str, tuple[DataFrame, list]] = {}
+    for table, check, severity, kind, payload, scope, limit in suite:
+        if kind == "row":
+            df, predicate = payload
+            by_table.setdefault(table, (df, []))[1].append((check, severity, predicate, scope, limit))
+            continue
+        scoped = payload.where(scope) if scope else payload
         counted = scoped.limit(limit) if limit else scoped
         parts.append(
-            counted.agg(F.count(F.lit(1)).alias("failures")).select(
+            counted.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
                 F.lit(table).alias("table_name"),
                 F.lit(check).alias("check_name"),
                 F.lit(severity).alias("severity"),
                 F.lit(scope).cast("string").alias("scope"),
                 F.lit(limit).cast("int").alias("row_limit"),
-                F.col("failures").cast("bigint"),
-                F.when(F.col("failures") == 0, "pass").otherwise(F.lit(severity)).alias("status"),
+                "failures",
             )
         )
-    return _union(parts)
+    for table, (df, row_checks) in by_table.items():
+        aggs = []
+        for i, (_, _, predicate, scope, limit) in enumerate(row_checks):
+            hit = predicate if scope is None else (predicate & F.expr(scope))
+            n = F.count_if(F.coalesce(hit, F.lit(False)))
+            aggs.append((F.least(n, F.lit(limit)) if limit else n).cast("bigint").alias(f"c{i}"))
+        stack = ", ".join(
+            f"{_quote(check)}, {_quote(sev)}, {_quote(scope) if scope else 'CAST(NULL AS STRING)'}, "
+            f"{limit if limit else 'CAST(NULL AS INT)'}, c{i}"
+            for i, (check, sev, _, scope, limit) in enumerate(row_checks)
+        )
+        parts.append(
+            df.agg(*aggs).select(
+                F.lit(table).alias("table_name"),
+                F.expr(f"stack({len(row_checks)}, {stack}) AS (check_name, severity, scope, row_limit, failures)"),
+            )
+        )
+    out = reduce(lambda a, b: a.unionByName(b), parts)
+    return out.withColumn(
+        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    )
 
 
 def declared_suite(src: Sources, wh) -> list[tuple]:
-    """(table, check, severity, failing rows, where scope, row limit) of every check."""
+    """Every declared check: (table, check, severity, kind, payload, where scope, row limit).
+
+    ``kind`` is ``row`` for checks decided row by row (payload: the table and a
+    predicate that is true on a failing row) and ``set`` for checks that need
+    keys, joins or windows (payload: the failing rows).
+    """
     suite: list[tuple] = []
+
+    def row(table, check, severity, df, predicate, scope=None, limit=None):
+        suite.append((table, check, severity, "row", (df, predicate), scope, limit))
+
+    def rows(table, check, severity, failing, scope=None, limit=None):
+        suite.append((table, check, severity, "set", failing, scope, limit))
+
     required = {
         "fact_orders": ["order_sk", "natural_order_id", "_source_system", "order_status"],
         "fact_order_items": ["order_item_sk", "order_sk", "product_sk", "quantity"],
@@ -423,43 +465,39 @@ def declared_suite(src: Sources, wh) -> list[tuple]:
     for table, cols in required.items():
         df = getattr(wh, table)
         for c in cols:
-            suite.append((table, f"not_null({c})", "error", checks.not_null(df, c), None, None))
+            row(table, f"not_null({c})", "error", df, F.col(c).isNull())
     for table, key in [("fact_orders", "order_sk"), ("fact_payments", "payment_sk"), ("fact_shipments", "shipment_sk"),
                        ("fact_returns", "return_sk"), ("dim_customers", "customer_sk"), ("dim_products", "product_sk")]:
-        suite.append((table, f"unique({key})", "error", checks.unique(getattr(wh, table), [key]), None, None))
-    suite.append(("fact_order_items", "unique(order_item_sk)", "warn",
-                  checks.unique(wh.fact_order_items, ["order_item_sk", "_source_system"]), "_source_system = 'shop'", None))
-    suite.append(("fact_orders", "accepted_values(order_status)", "warn",
-                  checks.accepted_values(wh.fact_orders, "order_status",
-                                         ["PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED", "N/A"]), None, None))
-    suite.append(("fact_payments", "accepted_values(payment_status)", "warn",
-                  checks.accepted_values(wh.fact_payments, "payment_status", ["SUCCESS", "FAILED", "REFUNDED"]), None, None))
-    suite.append(("dim_customers", "accepted_values(loyalty_tier)", "warn",
-                  checks.accepted_values(wh.dim_customers, "loyalty_tier",
-                                         ["Bronze", "Silver", "Gold", "Platinum", "Unknown"]), None, None))
-    suite.append(("fact_order_items", "relationships(order_sk -> fact_orders)", "warn",
-                  checks.relationships(wh.fact_order_items, "order_sk", wh.fact_orders, "order_sk"),
-                  "_source_system = 'shop'", 1))
-    suite.append(("fact_order_items", "relationships(product_sk -> dim_products)", "warn",
-                  checks.relationships(wh.fact_order_items, "product_sk", wh.dim_products, "product_sk"), None, None))
-    suite.append(("fact_orders", "relationships(customer_sk -> dim_customers)", "warn",
-                  checks.relationships(wh.fact_orders, "customer_sk", wh.dim_customers, "customer_sk"), None, None))
-    suite.append(("fact_orders", "expression_is_true(total_amount >= 0)", "error",
-                  checks.expression_is_true(wh.fact_orders, "total_amount >= 0"), None, None))
-    suite.append(("fact_payments", "expression_is_true(payment_amount >= 0)", "error",
-                  checks.expression_is_true(wh.fact_payments, "payment_amount >= 0"), None, None))
-    suite.append(("dim_date", "row_count_equals(3653)", "error",
-                  checks.row_count_between(wh.dim_date, CALENDAR_DAYS, CALENDAR_DAYS).where(~F.col("passed")), None, None))
-    suite.append(("dim_date", "date_gaps(full_date)", "error", checks.date_gaps(wh.dim_date, "full_date"), None, None))
+        rows(table, f"unique({key})", "error", checks.unique(getattr(wh, table), [key]))
+    rows("fact_order_items", "unique(order_item_sk)", "warn",
+         checks.unique(wh.fact_order_items, ["order_item_sk", "_source_system"]), "_source_system = 'shop'")
+
+    def outside(table: str, column: str, values: list) -> None:
+        df = getattr(wh, table)
+        row(table, f"accepted_values({column})", "warn", df, F.col(column).isNotNull() & ~F.col(column).isin(*values))
+
+    outside("fact_orders", "order_status", ["PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED", "N/A"])
+    outside("fact_payments", "payment_status", ["SUCCESS", "FAILED", "REFUNDED"])
+    outside("dim_customers", "loyalty_tier", ["Bronze", "Silver", "Gold", "Platinum", "Unknown"])
+    rows("fact_order_items", "relationships(order_sk -> fact_orders)", "warn",
+         checks.relationships(wh.fact_order_items, "order_sk", wh.fact_orders, "order_sk"), "_source_system = 'shop'", 1)
+    rows("fact_order_items", "relationships(product_sk -> dim_products)", "warn",
+         checks.relationships(wh.fact_order_items, "product_sk", wh.dim_products, "product_sk"))
+    rows("fact_orders", "relationships(customer_sk -> dim_customers)", "warn",
+         checks.relationships(wh.fact_orders, "customer_sk", wh.dim_customers, "customer_sk"))
+    row("fact_orders", "expression_is_true(total_amount >= 0)", "error", wh.fact_orders, F.col("total_amount") < 0)
+    row("fact_payments", "expression_is_true(payment_amount >= 0)", "error", wh.fact_payments,
+        F.col("payment_amount") < 0)
+    rows("dim_date", "row_count_equals(3653)", "error",
+         checks.row_count_between(wh.dim_date, CALENDAR_DAYS, CALENDAR_DAYS).where(~F.col("passed")))
+    rows("dim_date", "date_gaps(full_date)", "error", checks.date_gaps(wh.dim_date, "full_date"))
     for name, (hist, key) in snapshot_histories(wh.order_snapshot, wh.payment_snapshot,
                                                 wh.shipment_snapshot, wh.return_snapshot).items():
-        suite.append((name, "exclusive_ranges(valid_from, valid_to)", "error",
-                      checks.exclusive_ranges(hist, "valid_from", "valid_to", [key]), None, None))
-    suite.append(("fact_orders", "order_total_matches_lines", "warn",
-                  order_total_mismatches(wh.fact_orders, wh.fact_order_items), None, None))
-    suite.append(("fact_returns", "returned_orders_are_delivered", "warn",
-                  returns_not_delivered(wh.fact_returns, wh.fact_orders), None, None))
+        rows(name, "exclusive_ranges(valid_from, valid_to)", "error",
+             checks.exclusive_ranges(hist, "valid_from", "valid_to", [key]))
+    rows("fact_orders", "order_total_matches_lines", "warn", order_total_mismatches(wh.fact_orders, wh.fact_order_items))
+    rows("fact_returns", "returned_orders_are_delivered", "warn", returns_not_delivered(wh.fact_returns, wh.fact_orders))
     for table, column, values in DOMAINS:
-        suite.append((table, f"accepted_values({column})", "warn",
-                      checks.accepted_values(src.table(table), column, values), None, None))
+        df = src.table(table) if table not in src.__dict__ else getattr(src, table)
+        row(table, f"accepted_values({column})", "warn", df, F.col(column).isNotNull() & ~F.col(column).isin(*values))
     return suite
