@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ts_lit
-from shelfwise.plans import bronze
+from shelfwise.operators.incremental import changed_since, upsert
+from shelfwise.plans import bronze, dimensions, facts
 from shelfwise.plans.snapshots import SNAPSHOTS, snapshot_increment
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.sources.storage import exists, list_dirs
@@ -123,9 +124,35 @@ def refresh(
                   "bronze_basket_departments", "bronze_basket_lines"):
         wh.__dict__[table] = write(getattr(wh, table), table)
 
-    # Silver and gold are rebuilt from the stored bronze tables.
+    # Silver: customers, products and current orders are upserted on their
+    # surrogate keys from what changed in this run; the other silver tables and
+    # all of gold are rebuilt from the stored bronze tables.
+    if prev is not None:
+        changed_customers = changed_since(src.shop_customers, "updated_at", mark_of("shop_customers"))
+        cust_batch = dimensions.dim_customers(
+            bronze.bronze_customers(changed_customers, run_ts), src.basket_orders
+        )
+        wh.__dict__["dim_customers"] = write(
+            upsert(prev_table("dim_customers"), cust_batch, ["customer_sk"]), "dim_customers"
+        )
+        stale = dimensions.products_to_reprocess(
+            src.shop_products, src.shop_categories, src.shop_suppliers, mark_of("_run_ts")
+        ).select("product_id")
+        fresh_products = wh.bronze_products.join(stale, "product_id", "left_semi")
+        prod_batch = dimensions.dim_products(
+            fresh_products, src.shop_categories, src.shop_suppliers, src.basket_products
+        )
+        wh.__dict__["dim_products"] = write(
+            upsert(prev_table("dim_products"), prod_batch, ["product_sk"]), "dim_products"
+        )
+        changed_versions = bronze.versions_changed_since(wh.__dict__["bronze_orders"], prev_run_ts)
+        order_batch = facts.fact_orders(changed_versions, src.basket_orders)
+        wh.__dict__["fact_orders"] = write(
+            upsert(prev_table("fact_orders"), order_batch, ["order_sk"]), "fact_orders"
+        )
     for table in SILVER_GOLD:
-        wh.__dict__[table] = write(getattr(wh, table), table)
+        if table not in wh.__dict__:
+            wh.__dict__[table] = write(getattr(wh, table), table)
 
     new_marks["_run_ts"] = run_ts
     manifest = spark.createDataFrame(
