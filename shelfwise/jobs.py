@@ -537,3 +537,24 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "refresh")
     last = refresh.run_schedule(spark, folder, root, REFRESH_RUNS)
     return refresh.run_summary(spark, last)
+
+
+# ------------------------------------------------------------ more marts
+
+
+def return_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.marts import return_reason_trend as trend
+
+    return trend(_wh(spark, folder).fact_returns)
+
+
+def carrier_transit_times(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.marts import carrier_transit_times as transit
+
+    return transit(_wh(spark, folder).fact_shipment_history)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.marts import customer_cohort_retention as cohorts
+
+    return cohorts(_wh(spark, folder).fact_orders)

@@ -405,3 +405,76 @@ def fulfillment_by_warehouse_month(fulfillment: DataFrame) -> DataFrame:
         F.avg("hours_to_deliver").alias("avg_hours_to_deliver"),
         F.avg("total_fulfillment_hours").alias("avg_total_hours"),
     )
+
+
+def return_reason_trend(fact_returns: DataFrame) -> DataFrame:
+    """Returns per month of return date and trimmed reason, with the approved share.
+
+    NULL reasons form their own group; returns without a date are left out.
+    """
+    r = fact_returns.where(F.col("return_date").isNotNull())
+    agg = r.groupBy(
+        F.year("return_date").alias("year"), F.month("return_date").alias("month"), "return_reason"
+    ).agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.count_if(F.col("return_status") == "APPROVED").alias("approved"),
+    )
+    return agg.select(
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        "return_reason",
+        F.col("returns").cast("bigint"),
+        F.col("approved").cast("bigint").alias("approved_returns"),
+        ratio_half_up("approved", "returns", 4).alias("approved_share"),
+    )
+
+
+def carrier_transit_times(fact_shipment_history: DataFrame) -> DataFrame:
+    """Hours from a parcel's first IN_TRANSIT version to its first DELIVERED one,
+    per carrier of the delivering version and month of delivery.
+
+    Parcels that changed carrier in transit count for the carrier that
+    delivered them. Hours count hour boundaries crossed.
+    """
+    status = F.col("shipment_status")
+    per_parcel = fact_shipment_history.groupBy("shipment_sk").agg(
+        F.min(F.when(status == "IN_TRANSIT", F.col("valid_from"))).alias("in_transit_at"),
+        F.min(F.when(status == "DELIVERED", F.col("valid_from"))).alias("delivered_at"),
+        F.min_by(F.col("carrier"), F.when(status == "DELIVERED", F.col("valid_from"))).alias("carrier"),
+    ).where(F.col("delivered_at").isNotNull())
+    hours = hour_boundaries("in_transit_at", "delivered_at")
+    return per_parcel.groupBy(
+        "carrier", F.year("delivered_at").alias("year"), F.month("delivered_at").alias("month")
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("delivered_parcels"),
+        F.count(hours).cast("bigint").alias("timed_parcels"),
+        F.avg(hours).alias("avg_transit_hours"),
+        F.max(hours).cast("bigint").alias("max_transit_hours"),
+    ).select(
+        "carrier", F.col("year").cast("int"), F.col("month").cast("int"),
+        "delivered_parcels", "timed_parcels", "avg_transit_hours", "max_transit_hours",
+    )
+
+
+def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
+    """Monthly cohorts of shop customers by first order month, and how many of
+    each cohort order again k months later.
+
+    Orders are reduced to distinct (customer, month) pairs first; the cohort
+    of each customer is its earliest month, joined back on the customer key.
+    """
+    active = _shop(fact_orders).select(
+        "customer_sk", F.trunc(date_from_key("date_id"), "month").alias("month")
+    ).where(F.col("month").isNotNull() & F.col("customer_sk").isNotNull()).distinct()
+    first = active.groupBy("customer_sk").agg(F.min("month").alias("cohort_month"))
+    j = active.join(first, "customer_sk")
+    offset = F.months_between("month", "cohort_month").cast("int")
+    per = j.groupBy("cohort_month", offset.alias("months_since")).agg(F.count(F.lit(1)).alias("active"))
+    size = per.where(F.col("months_since") == 0).select("cohort_month", F.col("active").alias("cohort_size"))
+    return per.join(size, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        F.col("cohort_size").cast("bigint"),
+        F.col("active").cast("bigint").alias("active_customers"),
+        ratio_half_up("active", "cohort_size", 4).alias("retention_rate"),
+    )
