@@ -46,10 +46,15 @@ EXTRACT_KEYS = {
 
 
 def latest_rows(df: DataFrame, key: str, time_column: str) -> DataFrame:
-    """Distinct rows at the greatest time of each key (copies count once)."""
+    """Distinct rows at the greatest time of each key (copies count once).
+
+    Copies are merged first (map-side partial aggregation), so the window over
+    a key sees each distinct image once.
+    """
     w = Window.partitionBy(key)
     return (
-        df.withColumn("_t", F.max(time_column).over(w))
+        df.distinct()
+        .withColumn("_t", F.max(time_column).over(w))
         .where(F.col(time_column) == F.col("_t"))
         .drop("_t")
         .distinct()
