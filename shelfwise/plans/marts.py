@@ -239,22 +239,26 @@ def returns_per_order(fact_returns: DataFrame, approved_only: bool = False) -> D
 def product_performance(dim_products: DataFrame, fact_order_items: DataFrame, fact_returns: DataFrame) -> DataFrame:
     """All-time units, revenue and return count of every product of both feeds.
 
-    Lines are reduced once to (product, order) pairs with their units and
-    revenue; the per-product sales and the return charge both come from those
-    pairs. A return is charged to every product of its order: returns are
-    counted per order and joined to the pairs on the order key, so a hot
-    product never multiplies return rows.
+    Units and revenue are summed per product directly (map-side partial
+    aggregation absorbs the most popular products). A return is charged to
+    every product of its order: returns are counted per order and joined to
+    the lines on the order key first, so only lines of returned orders go on
+    to the distinct (product, order) step; a hot product never multiplies
+    return rows.
     """
-    pairs = fact_order_items.groupBy("product_sk", "order_sk").agg(
-        F.sum("quantity").alias("q"),
-        F.sum(F.coalesce(F.col("total_price"), F.lit(0))).alias("r"),
+    sales = fact_order_items.groupBy("product_sk").agg(
+        F.sum("quantity").alias("qty"),
+        F.sum(F.coalesce(F.col("total_price"), F.lit(0))).alias("rev"),
     )
-    charged = pairs.join(returns_per_order(fact_returns), "order_sk", "left")
-    per_product = charged.groupBy("product_sk").agg(
-        F.sum("q").alias("qty"), F.sum("r").alias("rev"), F.sum("returns").alias("rc")
+    charged = (
+        fact_order_items.select("order_sk", "product_sk")
+        .join(returns_per_order(fact_returns), "order_sk")
+        .distinct()
+        .groupBy("product_sk")
+        .agg(F.sum("returns").alias("rc"))
     )
     dim = dim_products.select("product_sk", "product_name", "category_name", "supplier_name")
-    j = dim.join(per_product, "product_sk", "left")
+    j = dim.join(sales, "product_sk", "left").join(charged, "product_sk", "left")
     qty = F.coalesce(F.col("qty"), F.lit(0)).cast("bigint")
     rc = F.coalesce(F.col("rc"), F.lit(0)).cast("bigint")
     return j.select(
@@ -285,11 +289,12 @@ def returns_by_product(dim_products: DataFrame, fact_order_items: DataFrame, fac
     approved = fact_returns.where(F.col("return_status") == "APPROVED").select(
         "order_sk", "return_reason"
     ).distinct()
-    pairs = items.select("product_sk", "order_sk").distinct()
     per_reason = (
-        pairs.join(approved, "order_sk")
+        items.select("product_sk", "order_sk")
+        .join(approved, "order_sk")
+        .distinct()
         .groupBy("product_sk", "return_reason")
-        .agg(F.count_distinct("order_sk").alias("cnt"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
     )
     top = per_reason.groupBy("product_sk").agg(
         F.sum("cnt").alias("return_orders"),
