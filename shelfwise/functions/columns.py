@@ -54,15 +54,41 @@ def surrogate_key(label: str, *parts: str | Column) -> Column:
     return F.md5(F.concat(*pieces))
 
 
+def ntz_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a ``timestamp_ntz``, whatever the session zone.
+
+    Fields are read from the wall-clock value itself; the fraction comes from
+    the epoch microseconds, whose sub-second part no zone offset changes.
+    """
+    t = _col(ts)
+    micros = F.pmod(F.unix_micros(t.cast("timestamp")), F.lit(1_000_000))
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%06d",
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), micros,
+    )
+
+
 def version_id(key: str | Column, valid_from: str | Column) -> Column:
     """Version id of an SCD2 row: MD5 of ``key|valid_from`` with microseconds."""
-    return F.md5(
-        F.concat(
-            _col(key).cast("string"),
-            F.lit("|"),
-            F.date_format(_col(valid_from), VERSION_TIME_FORMAT),
-        )
-    )
+    return F.md5(F.concat(_col(key).cast("string"), F.lit("|"), ntz_text(valid_from)))
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` wall-clock value.
+
+    Built from the date and time-of-day fields, so no session zone (and no
+    daylight-saving gap) changes it.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(t).cast("long") * 3600 + F.minute(t) * 60 + F.second(t)
+    fraction = F.pmod(F.unix_micros(t.cast("timestamp")), F.lit(1_000_000))
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + fraction
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``), zone-free."""
+    return ntz_micros(end) - ntz_micros(start)
 
 
 def clean(c: str | Column) -> Column:
@@ -111,14 +137,16 @@ def hour_boundaries(start: str | Column, end: str | Column) -> Column:
 
     10:59 to 11:01 counts as one hour, as a calendar-hour difference does.
     """
-    return F.timestamp_diff(
-        "HOUR", F.date_trunc("hour", _col(start)), F.date_trunc("hour", _col(end))
-    )
+    hour = F.lit(3_600_000_000)
+    return (F.floor(ntz_micros(end) / hour) - F.floor(ntz_micros(start) / hour)).cast("long")
+
+
+UNIT_MICROS = {"MINUTE": 60_000_000, "HOUR": 3_600_000_000, "DAY": 86_400_000_000}
 
 
 def whole_units_between(unit: str, start: str | Column, end: str | Column) -> Column:
-    """Whole ``unit``s elapsed from ``start`` to ``end``, rounded down."""
-    return F.timestamp_diff(unit, _col(start), _col(end))
+    """Whole ``unit``s elapsed from ``start`` to ``end``, rounded down (zone-free)."""
+    return F.floor(micros_between(start, end) / F.lit(UNIT_MICROS[unit])).cast("long")
 
 
 def money(c: str | Column) -> Column:

@@ -337,33 +337,23 @@ def key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return _quality().key_audit(_wh(spark, folder).src)
 
 
-# Tables that several checks of the suite read; they are kept once per run.
-SHARED_BY_CHECKS = (
-    "order_snapshot", "payment_snapshot", "shipment_snapshot", "return_snapshot",
-    "fact_orders", "fact_order_items", "fact_payments", "fact_returns", "dim_customers", "dim_products",
-)
+# Histories that many checks read, directly or through the facts built on
+# them; their windows are computed once per run.
+SHARED_BY_CHECKS = ("order_snapshot", "payment_snapshot", "shipment_snapshot", "return_snapshot")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The declared suite over a full build; shared tables are computed once.
 
-    The tables that many checks read are persisted (memory, then disk) for the
-    duration of the run, the one-row-per-check summary is stored, and the
-    persisted tables are released.
+    The version histories behind most checks are written once under the
+    shared folder and read back, so no check recomputes a history window and
+    no executor has to hold them in memory; the one-row-per-check summary is
+    stored too.
     """
-    from pyspark import StorageLevel
-
     w = _wh(spark, folder)
-    kept = []
     for name in SHARED_BY_CHECKS:
-        df = getattr(w, name).persist(StorageLevel.MEMORY_AND_DISK)
-        w.__dict__[name] = df
-        kept.append(df)
-    try:
-        return store(spark, _quality().quality_report(w.src, w), "quality_report")
-    finally:
-        for df in kept:
-            df.unpersist()
+        w.__dict__[name] = store(spark, getattr(w, name), f"checked_{name}")
+    return store(spark, _quality().quality_report(w.src, w), "quality_report")
 
 
 # ----------------------------------------------------------------- history

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import date_from_key, trim_spaces, ts_lit
+from shelfwise.functions.columns import date_from_key, trim_spaces, ts_lit, whole_units_between
 from shelfwise.operators.incremental import latest_image
 from shelfwise.operators.scd2 import valid_at
 from shelfwise.plans.marts import rfm_segment
@@ -33,7 +33,7 @@ NULL_STATUS = "\u0000"
 def _next_midnight_day(ts: F.Column) -> F.Column:
     """The day d whose ending midnight (d + 1 at 00:00) is the first at or after ``ts``."""
     day = F.to_date(ts)
-    at_midnight = F.date_trunc("day", ts).cast("timestamp_ntz") == ts
+    at_midnight = day.cast("timestamp_ntz") == ts
     return F.when(at_midnight, F.date_sub(day, 1)).otherwise(day)
 
 
@@ -83,7 +83,7 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
     pairs = order_history.select(
         trim_spaces(F.lag("status").over(w)).alias("from_status"),
         trim_spaces("status").alias("to_status"),
-        F.timestamp_diff("HOUR", F.lag("valid_from").over(w), F.col("valid_from")).alias("h"),
+        whole_units_between("HOUR", F.lag("valid_from").over(w), F.col("valid_from")).alias("h"),
         F.lag("valid_from").over(w).isNotNull().alias("has_prev"),
     ).where("has_prev")
     per_value = pairs.groupBy("from_status", "to_status", "h").agg(F.count(F.lit(1)).alias("c"))
@@ -182,14 +182,14 @@ def late_extract_rows(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         marks = run_marks(df)
         rows = df.select(F.col(key).cast("bigint").alias("key_id"), "updated_at", "extracted_at").distinct()
         late = rows.join(marks, "extracted_at").where(F.col("updated_at") <= F.col("prior_max"))
-        micros = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("extracted_at"))
+        minutes = whole_units_between("MINUTE", F.col("updated_at"), F.col("extracted_at"))
         parts.append(
             late.select(
                 F.lit(name).alias("table_name"),
                 "key_id",
                 "updated_at",
                 "extracted_at",
-                F.floor(micros / F.lit(60_000_000)).cast("bigint").alias("lag_minutes"),
+                minutes.cast("bigint").alias("lag_minutes"),
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)

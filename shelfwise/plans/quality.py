@@ -408,8 +408,7 @@ def quality_report(src: Sources, warehouse) -> DataFrame:
             df, predicate = payload
             by_table.setdefault(table, (df, []))[1].append((check, severity, predicate, scope, limit))
             continue
-        scoped = payload.where(scope) if scope else payload
-        counted = scoped.limit(limit) if limit else scoped
+        counted = payload.limit(limit) if limit else payload
         parts.append(
             counted.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
                 F.lit(table).alias("table_name"),
@@ -448,7 +447,8 @@ def declared_suite(src: Sources, wh) -> list[tuple]:
 
     ``kind`` is ``row`` for checks decided row by row (payload: the table and a
     predicate that is true on a failing row) and ``set`` for checks that need
-    keys, joins or windows (payload: the failing rows).
+    keys, joins or windows (payload: the failing rows). A ``where`` scope
+    filters the checked rows before a set check runs.
     """
     suite: list[tuple] = []
 
@@ -474,8 +474,9 @@ def declared_suite(src: Sources, wh) -> list[tuple]:
     for table, key in [("fact_orders", "order_sk"), ("fact_payments", "payment_sk"), ("fact_shipments", "shipment_sk"),
                        ("fact_returns", "return_sk"), ("dim_customers", "customer_sk"), ("dim_products", "product_sk")]:
         rows(table, f"unique({key})", "error", checks.unique(getattr(wh, table), [key]))
+    shop_items = wh.fact_order_items.where("_source_system = 'shop'")
     rows("fact_order_items", "unique(order_item_sk)", "warn",
-         checks.unique(wh.fact_order_items, ["order_item_sk", "_source_system"]), "_source_system = 'shop'")
+         checks.unique(shop_items, ["order_item_sk"]), "_source_system = 'shop'")
 
     def outside(table: str, column: str, values: list) -> None:
         df = getattr(wh, table)
@@ -485,7 +486,7 @@ def declared_suite(src: Sources, wh) -> list[tuple]:
     outside("fact_payments", "payment_status", ["SUCCESS", "FAILED", "REFUNDED"])
     outside("dim_customers", "loyalty_tier", ["Bronze", "Silver", "Gold", "Platinum", "Unknown"])
     rows("fact_order_items", "relationships(order_sk -> fact_orders)", "warn",
-         checks.relationships(wh.fact_order_items, "order_sk", wh.fact_orders, "order_sk"), "_source_system = 'shop'", 1)
+         checks.relationships(shop_items, "order_sk", wh.fact_orders, "order_sk"), "_source_system = 'shop'", 1)
     rows("fact_order_items", "relationships(product_sk -> dim_products)", "warn",
          checks.relationships(wh.fact_order_items, "product_sk", wh.dim_products, "product_sk"))
     rows("fact_orders", "relationships(customer_sk -> dim_customers)", "warn",

@@ -23,9 +23,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfwise") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfwise", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the recommended settings, for local runs and tests.
+
+    In local mode the driver is the only executor, so its heap is the
+    executors' memory; it only takes effect when this call starts the JVM.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

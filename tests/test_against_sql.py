@@ -23,3 +23,20 @@ def test_odd_rows(spark, data_root, name):
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows copy of the tables")
     assert compare(getattr(jobs, name)(spark, folder), folder, sql.load(name)) == []
+
+
+# Jobs whose results depend on wall-clock arithmetic; sf0.01 has extract runs
+# inside a daylight-saving gap of the zone below.
+ZONE_SENSITIVE = ["order_snapshot", "fulfillment_times", "carrier_transit_times", "status_transitions",
+                  "late_extract_rows", "daily_status_counts"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert compare(getattr(jobs, name)(spark, folder), folder, sql.load(name)) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
