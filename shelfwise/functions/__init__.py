@@ -11,8 +11,11 @@ from shelfwise.functions.columns import (
     date_from_key,
     date_key,
     hour_boundaries,
+    micros_between,
     money,
     normalize_tier,
+    ntz_micros,
+    ntz_text,
     ratio_half_up,
     surrogate_key,
     trim_spaces,
@@ -32,8 +35,11 @@ __all__ = [
     "date_from_key",
     "date_key",
     "hour_boundaries",
+    "micros_between",
     "money",
     "normalize_tier",
+    "ntz_micros",
+    "ntz_text",
     "ratio_half_up",
     "surrogate_key",
     "trim_spaces",

@@ -13,7 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.plans import bronze
+from shelfwise.functions.columns import normalize_tier as tier, trim_spaces
+from shelfwise.operators.incremental import latest_image
+from shelfwise.operators.scd2 import current_versions
+from shelfwise.plans import basket, bronze, history, loads, marts, quality, refresh as scheduled
+from shelfwise.plans.dimensions import products_to_reprocess as pick_products
 from shelfwise.plans.warehouse import DEFAULT_RUN_TS, Warehouse
 from shelfwise.session import new_work_dir
 
@@ -158,9 +162,6 @@ def dim_warehouses(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Latest tier spelling per customer next to its standard form."""
-    from shelfwise.functions.columns import normalize_tier as tier
-    from shelfwise.operators.incremental import latest_image
-
     latest = latest_image(_wh(spark, folder).src.shop_customers, ["customer_id"], "updated_at")
     return latest.select("customer_id", F.col("loyalty_tier").alias("raw_tier"), tier("loyalty_tier").alias("loyalty_tier"))
 
@@ -248,9 +249,7 @@ def category_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fulfillment_by_warehouse_month(spark: SparkSession, folder: str) -> DataFrame:
-    from shelfwise.plans.marts import fulfillment_by_warehouse_month as by_month
-
-    return by_month(_wh(spark, folder).fulfillment_times)
+    return marts.fulfillment_by_warehouse_month(_wh(spark, folder).fulfillment_times)
 
 
 # ----------------------------------------------------------------- quality
@@ -258,56 +257,51 @@ def fulfillment_by_warehouse_month(spark: SparkSession, folder: str) -> DataFram
 FRESHNESS_AS_OF = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 
-def _quality():
-    from shelfwise.plans import quality
-
-    return quality
-
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().not_null_violations(_wh(spark, folder).src)
+    return quality.not_null_violations(_wh(spark, folder).src)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().duplicate_keys(_wh(spark, folder).src)
+    return quality.duplicate_keys(_wh(spark, folder).src)
 
 
 def accepted_values_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().accepted_values_violations(_wh(spark, folder).src)
+    return quality.accepted_values_violations(_wh(spark, folder).src)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().orphan_references(_wh(spark, folder).src)
+    return quality.orphan_references(_wh(spark, folder).src)
 
 
 def expression_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().expression_violations(_wh(spark, folder).src)
+    return quality.expression_violations(_wh(spark, folder).src)
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().range_violations(_wh(spark, folder).src)
+    return quality.range_violations(_wh(spark, folder).src)
 
 
 def row_count_bounds(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return _quality().row_count_bounds(w.src, w.dim_date)
+    return quality.row_count_bounds(w.src, w.dim_date)
 
 
 def version_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    q = _quality()
+    q = quality
     return q.version_overlaps(
         q.snapshot_histories(w.order_snapshot, w.payment_snapshot, w.shipment_snapshot, w.return_snapshot)
     )
 
 
 def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().order_date_gaps(_wh(spark, folder).src.order_extracts)
+    return quality.order_date_gaps(_wh(spark, folder).src.order_extracts)
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return _quality().reconcile_counts(
+    return quality.reconcile_counts(
         w.src,
         {
             "order_lines": w.bronze_order_lines,
@@ -321,20 +315,20 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return _quality().order_total_mismatches(w.fact_orders, w.fact_order_items)
+    return quality.order_total_mismatches(w.fact_orders, w.fact_order_items)
 
 
 def returns_not_delivered(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return _quality().returns_not_delivered(w.fact_returns, w.fact_orders)
+    return quality.returns_not_delivered(w.fact_returns, w.fact_orders)
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().source_freshness(_wh(spark, folder).src, FRESHNESS_AS_OF)
+    return quality.source_freshness(_wh(spark, folder).src, FRESHNESS_AS_OF)
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality().key_audit(_wh(spark, folder).src)
+    return quality.key_audit(_wh(spark, folder).src)
 
 
 # Histories that many checks read, directly or through the facts built on
@@ -353,7 +347,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     for name in SHARED_BY_CHECKS:
         w.__dict__[name] = store(spark, getattr(w, name), f"checked_{name}")
-    return store(spark, _quality().quality_report(w.src, w), "quality_report")
+    return store(spark, quality.quality_report(w.src, w), "quality_report")
 
 
 # ----------------------------------------------------------------- history
@@ -364,36 +358,31 @@ MIGRATION_MONTHS = (dt.date(2023, 1, 31), dt.date(2025, 11, 30))
 LOOKBACK = dt.timedelta(hours=2)
 
 
-def _history():
-    from shelfwise.plans import history
-
-    return history
-
 
 def order_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    return _history().order_current_state(_wh(spark, folder).src.order_extracts)
+    return history.order_current_state(_wh(spark, folder).src.order_extracts)
 
 
 def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return _history().orders_as_of(_wh(spark, folder).order_snapshot, AS_OF_INSTANT)
+    return history.orders_as_of(_wh(spark, folder).order_snapshot, AS_OF_INSTANT)
 
 
 def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _history().daily_status_counts(_wh(spark, folder).order_snapshot, *STATUS_DAYS)
+    return history.daily_status_counts(_wh(spark, folder).order_snapshot, *STATUS_DAYS)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return _history().status_transitions(_wh(spark, folder).order_snapshot)
+    return history.status_transitions(_wh(spark, folder).order_snapshot)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return _history().segment_migration(spark, w.dim_customers, w.fact_orders, *MIGRATION_MONTHS)
+    return history.segment_migration(spark, w.dim_customers, w.fact_orders, *MIGRATION_MONTHS)
 
 
 def late_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
-    return _history().late_extract_rows(
+    return history.late_extract_rows(
         {
             "order_extracts": (src.order_extracts, "order_id"),
             "payment_extracts": (src.payment_extracts, "payment_id"),
@@ -404,21 +393,18 @@ def late_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookback_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    h = _history()
+    h = history
     ex = _wh(spark, folder).src.order_extracts
     loaded = h.lookback_incremental_load(ex, LOOKBACK)
     return h.lookback_missed(loaded, h.order_current_state(ex))
 
 
 def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    from shelfwise.functions.columns import trim_spaces
-    from shelfwise.operators.scd2 import current_versions
-
     w = _wh(spark, folder)
     pay = current_versions(w.payment_snapshot).select(
         "payment_id", "order_id", trim_spaces("status").alias("payment_status"), "amount"
     ).where(F.col("payment_status").isin("REFUNDED", "FAILED"))
-    orders = _history().order_current_state(w.src.order_extracts).select(
+    orders = history.order_current_state(w.src.order_extracts).select(
         "order_id", trim_spaces("status").alias("order_status"), F.col("total_amount").alias("order_total")
     )
     return pay.join(orders, "order_id", "left").select(
@@ -430,45 +416,40 @@ def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ basket
 
 
-def _basket():
-    from shelfwise.plans import basket
-
-    return basket
-
 
 def top_basket_products(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
-    return _basket().top_basket_products(src.basket_lines, src.basket_products)
+    return basket.top_basket_products(src.basket_lines, src.basket_products)
 
 
 def product_reorder_rates(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
-    return _basket().product_reorder_rates(src.basket_lines, src.basket_products)
+    return basket.product_reorder_rates(src.basket_lines, src.basket_products)
 
 
 def basket_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
-    return _basket().basket_user_profiles(src.basket_orders, src.basket_lines)
+    return basket.basket_user_profiles(src.basket_orders, src.basket_lines)
 
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
-    return _basket().approx_product_reach(src.basket_lines, src.basket_orders)
+    return basket.approx_product_reach(src.basket_lines, src.basket_orders)
 
 
 def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _history().order_current_state(_wh(spark, folder).src.order_extracts)
-    return _basket().approx_daily_customers(cur)
+    cur = history.order_current_state(_wh(spark, folder).src.order_extracts)
+    return basket.approx_daily_customers(cur)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _history().order_current_state(_wh(spark, folder).src.order_extracts)
-    return _basket().approx_order_value_quantiles(cur)
+    cur = history.order_current_state(_wh(spark, folder).src.order_extracts)
+    return basket.approx_order_value_quantiles(cur)
 
 
 def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
-    return _basket().reorder_prediction(src.basket_orders, src.basket_lines)
+    return basket.reorder_prediction(src.basket_orders, src.basket_lines)
 
 
 # ------------------------------------------------------- incremental loads
@@ -478,73 +459,58 @@ CUSTOMER_MARK = dt.datetime(2025, 7, 1)
 PRODUCT_MARK = dt.datetime(2025, 1, 1)
 UPSERT_SPLIT = dt.datetime(2025, 1, 1)
 RESUME_STOP = dt.datetime(2025, 1, 1)
-REFRESH_RUNS = (dt.datetime(2024, 7, 1), dt.datetime(2025, 7, 1), dt.datetime(2026, 2, 1))
-
+REFRESH_RUNS = (dt.datetime(2025, 1, 1), dt.datetime(2026, 2, 1))
 
-def _loads():
-    from shelfwise.plans import loads
-
-    return loads
 
 
 def _store_fn(spark: SparkSession):
-    return _loads().stored(spark, lambda name: new_work_dir(spark, name))
+    return loads.stored(spark, lambda name: new_work_dir(spark, name))
 
 
 def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
     src = _wh(spark, folder).src
     tables = {t: src.table(t) for t in ("shop_customers", "shop_products", "order_lines", "shop_categories", "shop_suppliers")}
-    return _loads().load_marks(tables, MARK_LOADED_BEFORE)
+    return loads.load_marks(tables, MARK_LOADED_BEFORE)
 
 
 def changed_since(spark: SparkSession, folder: str) -> DataFrame:
-    return _loads().customer_changes(_wh(spark, folder).src.shop_customers, CUSTOMER_MARK)
+    return loads.customer_changes(_wh(spark, folder).src.shop_customers, CUSTOMER_MARK)
 
 
 def products_to_reprocess(spark: SparkSession, folder: str) -> DataFrame:
-    from shelfwise.plans.dimensions import products_to_reprocess as pick
-
     src = _wh(spark, folder).src
-    return pick(src.shop_products, src.shop_categories, src.shop_suppliers, PRODUCT_MARK)
+    return pick_products(src.shop_products, src.shop_categories, src.shop_suppliers, PRODUCT_MARK)
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return _loads().merge_customers(_store_fn(spark), _wh(spark, folder).src.shop_customers, UPSERT_SPLIT)
+    return loads.merge_customers(_store_fn(spark), _wh(spark, folder).src.shop_customers, UPSERT_SPLIT)
 
 
 def order_snapshot_resume(spark: SparkSession, folder: str) -> DataFrame:
-    return _loads().resume_snapshot(_store_fn(spark), "orders", _wh(spark, folder).src.order_extracts, RESUME_STOP)
+    return loads.resume_snapshot(_store_fn(spark), "orders", _wh(spark, folder).src.order_extracts, RESUME_STOP)
 
 
 def payment_snapshot_by_run(spark: SparkSession, folder: str) -> DataFrame:
-    return _loads().snapshot_by_runs(_store_fn(spark), "payments", _wh(spark, folder).src.payment_extracts)
+    return loads.snapshot_by_runs(_store_fn(spark), "payments", _wh(spark, folder).src.payment_extracts)
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Three scheduled refreshes; returns the row count of every table of the last run."""
-    from shelfwise.plans import refresh
-
+    """A first full run, then one incremental run; returns the row count of every table of the last run."""
     root = new_work_dir(spark, "refresh")
-    last = refresh.run_schedule(spark, folder, root, REFRESH_RUNS)
-    return refresh.run_summary(spark, last)
+    last = scheduled.run_schedule(spark, folder, root, REFRESH_RUNS)
+    return scheduled.run_summary(spark, last)
 
 
 # ------------------------------------------------------------ more marts
 
 
 def return_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
-    from shelfwise.plans.marts import return_reason_trend as trend
-
-    return trend(_wh(spark, folder).fact_returns)
+    return marts.return_reason_trend(_wh(spark, folder).fact_returns)
 
 
 def carrier_transit_times(spark: SparkSession, folder: str) -> DataFrame:
-    from shelfwise.plans.marts import carrier_transit_times as transit
-
-    return transit(_wh(spark, folder).fact_shipment_history)
+    return marts.carrier_transit_times(_wh(spark, folder).fact_shipment_history)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    from shelfwise.plans.marts import customer_cohort_retention as cohorts
-
-    return cohorts(_wh(spark, folder).fact_orders)
+    return marts.customer_cohort_retention(_wh(spark, folder).fact_orders)
