@@ -128,8 +128,12 @@ def date_key(c: str | Column) -> Column:
 
 
 def date_from_key(c: str | Column) -> Column:
-    """Date of a ``yyyyMMdd`` key; the placeholder key 0 gives NULL."""
-    return F.try_to_date(_col(c).cast("string"), "yyyyMMdd")
+    """Date of a ``yyyyMMdd`` key; the placeholder key 0 (or any key <= 0) gives NULL.
+
+    Pure integer arithmetic: no string is formatted or parsed per row.
+    """
+    k = _col(c).cast("int")
+    return F.when(k > 0, F.make_date(F.floor(k / 10000).cast("int"), F.pmod(F.floor(k / 100), F.lit(100)).cast("int"), F.pmod(k, F.lit(100))))
 
 
 def hour_boundaries(start: str | Column, end: str | Column) -> Column:

@@ -149,11 +149,12 @@ def rfm_segment(recency: F.Column, frequency: F.Column) -> F.Column:
 
 def customer_order_stats(fact_orders: DataFrame) -> DataFrame:
     """Per shop customer: latest order day, order count and order value."""
-    return _shop(fact_orders).groupBy("customer_sk").agg(
-        F.max(date_from_key("date_id")).alias("last_order_date"),
+    stats = _shop(fact_orders).groupBy("customer_sk").agg(
+        F.max(F.when(F.col("date_id") > 0, F.col("date_id"))).alias("last_key"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_amount").alias("monetary"),
     )
+    return stats.select("customer_sk", date_from_key("last_key").alias("last_order_date"), "frequency", "monetary")
 
 
 def customer_rfm(dim_customers: DataFrame, fact_orders: DataFrame, as_of: dt.date) -> DataFrame:
