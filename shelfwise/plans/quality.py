@@ -390,7 +390,7 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def quality_report(src: Sources, warehouse) -> DataFrame:
+def quality_report(src: Sources, warehouse, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """Run the declared suite and summarise failures per table and check.
 
     Each declared check has a severity (``error`` fails the run, ``warn`` only
@@ -400,7 +400,7 @@ def quality_report(src: Sources, warehouse) -> DataFrame:
     of them; key, relationship and interval checks run as their own joins and
     windows. Only one summary row per check leaves the executors.
     """
-    suite = declared_suite(src, warehouse)
+    suite = declared_suite(src, warehouse, as_of)
     parts = []
     by_table: dict[str, tuple[DataFrame, list]] = {}
     for table, check, severity, kind, payload, scope, limit in suite:
@@ -442,68 +442,40 @@ def quality_report(src: Sources, warehouse) -> DataFrame:
     )
 
 
-def declared_suite(src: Sources, wh) -> list[tuple]:
-    """Every declared check: (table, check, severity, kind, payload, where scope, row limit).
+# Tables of a full build that the declared suite checks.
+CHECKED_TABLES = (
+    "dim_date", "dim_customers", "dim_products", "dim_suppliers", "dim_warehouses", "fact_orders",
+    "fact_order_items", "fact_payments", "fact_shipments", "fact_returns", "fact_orders_history",
+    "fact_payment_history", "fact_shipment_history", "fact_returns_history", "sales_daily", "sales_by_category",
+    "payment_summary", "product_performance", "returns_by_product", "returns_detail", "fulfillment_times",
+)
 
-    ``kind`` is ``row`` for checks decided row by row (payload: the table and a
-    predicate that is true on a failing row) and ``set`` for checks that need
-    keys, joins or windows (payload: the failing rows). A ``where`` scope
-    filters the checked rows before a set check runs.
+
+def declared_suite(src: Sources, wh, as_of: dt.date = dt.date(2026, 1, 1)) -> list[tuple]:
+    """Every declared check, ready to run: (table, check, severity, kind, payload, where, limit).
+
+    The model declarations of :mod:`shelfwise.plans.suite`, the value domains
+    of the source tables, and the hand-written checks: order totals against
+    their lines, returns on undelivered orders, and source against bronze
+    counts.
     """
-    suite: list[tuple] = []
-
-    def row(table, check, severity, df, predicate, scope=None, limit=None):
-        suite.append((table, check, severity, "row", (df, predicate), scope, limit))
-
-    def rows(table, check, severity, failing, scope=None, limit=None):
-        suite.append((table, check, severity, "set", failing, scope, limit))
-
-    required = {
-        "fact_orders": ["order_sk", "natural_order_id", "_source_system", "order_status"],
-        "fact_order_items": ["order_item_sk", "order_sk", "product_sk", "quantity"],
-        "fact_payments": ["payment_sk", "order_sk", "payment_status"],
-        "fact_shipments": ["shipment_sk", "order_sk"],
-        "fact_returns": ["return_sk", "order_sk", "return_status"],
-        "dim_customers": ["customer_sk", "natural_customer_id", "loyalty_tier"],
-        "dim_products": ["product_sk", "natural_product_id", "product_name", "category_name"],
-    }
-    for table, cols in required.items():
-        df = getattr(wh, table)
-        for c in cols:
-            row(table, f"not_null({c})", "error", df, F.col(c).isNull())
-    for table, key in [("fact_orders", "order_sk"), ("fact_payments", "payment_sk"), ("fact_shipments", "shipment_sk"),
-                       ("fact_returns", "return_sk"), ("dim_customers", "customer_sk"), ("dim_products", "product_sk")]:
-        rows(table, f"unique({key})", "error", checks.unique(getattr(wh, table), [key]))
-    shop_items = wh.fact_order_items.where("_source_system = 'shop'")
-    rows("fact_order_items", "unique(order_item_sk)", "warn",
-         checks.unique(shop_items, ["order_item_sk"]), "_source_system = 'shop'")
-
-    def outside(table: str, column: str, values: list) -> None:
-        df = getattr(wh, table)
-        row(table, f"accepted_values({column})", "warn", df, F.col(column).isNotNull() & ~F.col(column).isin(*values))
-
-    outside("fact_orders", "order_status", ["PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED", "N/A"])
-    outside("fact_payments", "payment_status", ["SUCCESS", "FAILED", "REFUNDED"])
-    outside("dim_customers", "loyalty_tier", ["Bronze", "Silver", "Gold", "Platinum", "Unknown"])
-    rows("fact_order_items", "relationships(order_sk -> fact_orders)", "warn",
-         checks.relationships(shop_items, "order_sk", wh.fact_orders, "order_sk"), "_source_system = 'shop'", 1)
-    rows("fact_order_items", "relationships(product_sk -> dim_products)", "warn",
-         checks.relationships(wh.fact_order_items, "product_sk", wh.dim_products, "product_sk"))
-    rows("fact_orders", "relationships(customer_sk -> dim_customers)", "warn",
-         checks.relationships(wh.fact_orders, "customer_sk", wh.dim_customers, "customer_sk"))
-    row("fact_orders", "expression_is_true(total_amount >= 0)", "error", wh.fact_orders, F.col("total_amount") < 0)
-    row("fact_payments", "expression_is_true(payment_amount >= 0)", "error", wh.fact_payments,
-        F.col("payment_amount") < 0)
-    rows("dim_date", "row_count_equals(3653)", "error",
-         checks.row_count_between(wh.dim_date, CALENDAR_DAYS, CALENDAR_DAYS).where(~F.col("passed")))
-    rows("dim_date", "date_gaps(full_date)", "error", checks.date_gaps(wh.dim_date, "full_date"))
-    for name, (hist, key) in snapshot_histories(wh.order_snapshot, wh.payment_snapshot,
-                                                wh.shipment_snapshot, wh.return_snapshot).items():
-        rows(name, "exclusive_ranges(valid_from, valid_to)", "error",
-             checks.exclusive_ranges(hist, "valid_from", "valid_to", [key]))
-    rows("fact_orders", "order_total_matches_lines", "warn", order_total_mismatches(wh.fact_orders, wh.fact_order_items))
-    rows("fact_returns", "returned_orders_are_delivered", "warn", returns_not_delivered(wh.fact_returns, wh.fact_orders))
+    from shelfwise.plans import suite as declared
+
+    tables = {name: getattr(wh, name) for name in CHECKED_TABLES}
+    tables["customer_rfm"] = wh.customer_rfm(as_of)
+    checks_out = declared.build(declared.declarations(as_of), tables)
     for table, column, values in DOMAINS:
-        df = src.table(table) if table not in src.__dict__ else getattr(src, table)
-        row(table, f"accepted_values({column})", "warn", df, F.col(column).isNotNull() & ~F.col(column).isin(*values))
-    return suite
+        df = getattr(src, table)
+        checks_out.append((table, f"accepted_values({column})", "warn", "row",
+                           (df, F.col(column).isNotNull() & ~F.col(column).isin(*values)), None, None))
+    checks_out.append(("fact_orders", "order_total_matches_lines", "warn", "set",
+                       order_total_mismatches(wh.fact_orders, wh.fact_order_items), None, None))
+    checks_out.append(("fact_returns", "returned_orders_are_delivered", "warn", "set",
+                       returns_not_delivered(wh.fact_returns, wh.fact_orders), None, None))
+    reconciled = reconcile_counts(src, {
+        "order_lines": wh.bronze_order_lines, "customers": wh.bronze_customers, "products": wh.bronze_products,
+        "orders": wh.bronze_orders, "payments": wh.bronze_payments,
+    })
+    checks_out.append(("bronze", "row_counts_match_source", "error", "set", reconciled.where(~F.col("passed")),
+                       None, None))
+    return checks_out

@@ -116,15 +116,20 @@ def test_refresh_equals_full_rebuild_and_restarts(spark, small):
 def test_quality_report_flags_planted_faults(spark, small):
     wh = Warehouse(spark, small)
     report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh).collect()}
-    assert report[("dim_date", "row_count_equals(3653)")].status == "pass"
-    assert report[("order_snapshot", "exclusive_ranges(valid_from, valid_to)")].failures == 0
-    # Made up for the test: a customer dimension with a repeated key and a NULL tier.
-    bad = wh.dim_customers.unionByName(wh.dim_customers.limit(1).withColumn("loyalty_tier", F.lit(None)))
+    assert report[("dim_date", "row_count() = 3653")].status == "pass"
+    assert report[("fact_orders_history", "exclusive_ranges()")].failures == 0
+    assert report[("bronze", "row_counts_match_source")].status == "pass"
+    # Made up for the test: a customer dimension with a repeated key, a NULL
+    # phone and a tier outside the declared values.
+    bad = wh.dim_customers.unionByName(
+        wh.dim_customers.limit(1).withColumn("phone", F.lit(None).cast("string")).withColumn("loyalty_tier", F.lit("Diamond"))
+    )
     wh.__dict__["dim_customers"] = bad
     report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh).collect()}
     assert report[("dim_customers", "unique(customer_sk)")].status == "error"
-    assert report[("dim_customers", "not_null(loyalty_tier)")].failures == 1
-    scoped = report[("fact_order_items", "relationships(order_sk -> fact_orders)")]
+    assert report[("dim_customers", "not_null(phone)")].failures == 1
+    assert report[("dim_customers", "accepted_values(loyalty_tier)")].failures == 1
+    scoped = report[("fact_order_items", "relationships(order_sk) -> fact_orders.order_sk")]
     assert scoped.row_limit == 1 and scoped.failures <= 1
 
 
