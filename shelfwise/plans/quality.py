@@ -444,6 +444,9 @@ def quality_report(src: Sources, warehouse, as_of: dt.date = dt.date(2026, 1, 1)
 
 # Tables of a full build that the declared suite checks.
 CHECKED_TABLES = (
+    "bronze_categories", "bronze_customers", "bronze_order_lines", "bronze_orders", "bronze_payments",
+    "bronze_products", "bronze_returns", "bronze_shipments", "bronze_suppliers", "bronze_basket_orders",
+    "bronze_basket_products", "bronze_basket_departments", "bronze_basket_aisles", "bronze_basket_lines",
     "dim_date", "dim_customers", "dim_products", "dim_suppliers", "dim_warehouses", "fact_orders",
     "fact_order_items", "fact_payments", "fact_shipments", "fact_returns", "fact_orders_history",
     "fact_payment_history", "fact_shipment_history", "fact_returns_history", "sales_daily", "sales_by_category",

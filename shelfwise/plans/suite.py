@@ -40,13 +40,15 @@ class Check:
     @property
     def name(self) -> str:
         target = self.column or ",".join(self.options.get("columns", ())) or ""
+        if self.where:
+            target += f" where {self.where}"
         detail = ""
         if self.kind == "expression":
             detail = f" {self.options['expr']}"
         if self.kind == "relationships":
             detail = f" -> {self.options['to']}.{self.options['field']}"
         if self.kind == "row_count":
-            detail = f" = {self.options['equals']}"
+            detail = f" = {self.options['equals']}" if "equals" in self.options else f" >= {self.options['low']}"
         return f"{self.kind}({target}){detail}"
 
 
@@ -66,6 +68,49 @@ def declarations(as_of: dt.date) -> list[Check]:
     """The declared checks; ``as_of`` stands for "today" in no-future-date rules."""
     today_key = as_of.year * 10000 + as_of.month * 100 + as_of.day
     d: list[Check] = []
+    # bronze
+    def required(table, *cols):
+        return [_c(table, "not_null", c) for c in cols]
+
+    d += required("bronze_categories", "category_id", "category_name") + [_c("bronze_categories", "unique", "category_id")]
+    d += required("bronze_customers", "customer_id", "customer_email", "loyalty_tier", "valid_from", "is_current")
+    d += [_c("bronze_customers", "accepted_values", "loyalty_tier", values=TIERS[:-1])]
+    d += required("bronze_order_lines", "order_id", "product_id", "quantity")
+    d += required("bronze_orders", "order_id", "customer_id", "order_created_at", "order_status", "scd_id", "valid_from")
+    d += [_c("bronze_orders", "accepted_values", "order_status", values=ORDER_STATUSES),
+          _c("bronze_orders", "unique", "scd_id")]
+    d += required("bronze_payments", "payment_id", "order_id", "payment_method", "payment_status", "scd_id", "valid_from")
+    d += [_c("bronze_payments", "accepted_values", "payment_method", values=PAYMENT_METHODS),
+          _c("bronze_payments", "accepted_values", "payment_status", values=["SUCCESS", "FAILED", "REFUNDED"]),
+          _c("bronze_payments", "unique", "scd_id")]
+    d += required("bronze_products", "product_id", "product_name", "valid_from", "is_current")
+    d += required("bronze_returns", "return_id", "order_id", "return_reason", "return_status", "scd_id")
+    d += [_c("bronze_returns", "accepted_values", "return_reason", values=RETURN_REASONS),
+          _c("bronze_returns", "accepted_values", "return_status", values=["PENDING", "APPROVED", "REJECTED"]),
+          _c("bronze_returns", "unique", "scd_id")]
+    d += required("bronze_shipments", "shipment_id", "order_id", "carrier", "shipment_status", "scd_id")
+    d += [_c("bronze_shipments", "accepted_values", "carrier", values=CARRIERS),
+          _c("bronze_shipments", "accepted_values", "shipment_status", values=["IN_TRANSIT", "DELIVERED"]),
+          _c("bronze_shipments", "unique", "scd_id")]
+    d += required("bronze_suppliers", "supplier_id", "supplier_name", "contact_email", "country")
+    d += [_c("bronze_suppliers", "unique", "supplier_id")]
+    d += required("bronze_basket_orders", "order_id", "user_id", "eval_set", "_source_system")
+    d += [_c("bronze_basket_orders", "row_count", low=1), _c("bronze_basket_orders", "unique", "order_id"),
+          _c("bronze_basket_orders", "accepted_values", "eval_set", values=["prior", "train", "test"])]
+    d += required("bronze_basket_products", "product_id", "product_name", "aisle_id", "department_id")
+    d += [_c("bronze_basket_products", "row_count", low=1), _c("bronze_basket_products", "unique", "product_id")]
+    d += required("bronze_basket_departments", "department_id", "department_name")
+    d += [_c("bronze_basket_departments", "row_count", low=1), _c("bronze_basket_departments", "unique", "department_id"),
+          _c("bronze_basket_departments", "expression", "department_name", expr="department_name != ''")]
+    d += required("bronze_basket_aisles", "aisle_id", "aisle_name")
+    d += [_c("bronze_basket_aisles", "row_count", low=1), _c("bronze_basket_aisles", "unique", "aisle_id"),
+          _c("bronze_basket_aisles", "expression", "aisle_name", expr="aisle_name != ''")]
+    for split in ("prior", "train"):
+        scope = f"split_name = '{split}'"
+        d += [_c("bronze_basket_lines", "row_count", where=scope, low=1)]
+        d += [_c("bronze_basket_lines", "not_null", c, where=scope)
+              for c in ("order_id", "product_id", "add_to_cart_order", "reordered")]
+        d += [_c("bronze_basket_lines", "accepted_values", "reordered", where=scope, values=[0, 1])]
     # calendar
     d += [_c("dim_date", "row_count", equals=3653), _c("dim_date", "date_gaps", "full_date"),
           _c("dim_date", "unique", "date_id"), _c("dim_date", "not_null", "date_id"),
@@ -183,8 +228,9 @@ def build(decls: list[Check], tables: dict[str, DataFrame]) -> list[tuple]:
                 scoped, c.options["lower"], c.options["upper"], list(c.options["partition"])
             )
         elif c.kind == "row_count":
-            n = c.options["equals"]
-            failing = checks.row_count_between(scoped, n, n).where(~F.col("passed"))
+            low = c.options.get("equals", c.options.get("low"))
+            high = c.options.get("equals", c.options.get("high"))
+            failing = checks.row_count_between(scoped, low, high).where(~F.col("passed"))
         elif c.kind == "date_gaps":
             failing = checks.date_gaps(scoped, c.column)
         else:

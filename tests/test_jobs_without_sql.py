@@ -129,7 +129,7 @@ def test_quality_report_flags_planted_faults(spark, small):
     assert report[("dim_customers", "unique(customer_sk)")].status == "error"
     assert report[("dim_customers", "not_null(phone)")].failures == 1
     assert report[("dim_customers", "accepted_values(loyalty_tier)")].failures == 1
-    scoped = report[("fact_order_items", "relationships(order_sk) -> fact_orders.order_sk")]
+    scoped = report[("fact_order_items", "relationships(order_sk where _source_system = 'shop') -> fact_orders.order_sk")]
     assert scoped.row_limit == 1 and scoped.failures <= 1
 
 
