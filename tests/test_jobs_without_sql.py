@@ -168,3 +168,19 @@ def test_bronze_loads_follow_the_incremental_law(spark, small):
     cust = bronze.load_keyed("customers", cust_first, src.shop_customers, run, mark)
     full_c = bronze.bronze_customers(src.shop_customers, run)
     assert cust.exceptAll(full_c).count() == 0 and full_c.exceptAll(cust).count() == 0
+
+
+def test_refresh_redoes_a_run_stopped_before_its_manifest(spark, small):
+    root = new_work_dir(spark, "refresh-restart")
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2026, 2, 1)
+    refresh.refresh(spark, small, root, first)
+    # A stop mid-run: the second run wrote part of a table but never its manifest.
+    partial = os.path.join(root, refresh.run_name(second), "fact_orders")
+    spark.range(3).write.mode("overwrite").parquet(partial)
+    assert refresh.committed_runs(spark, root) == [refresh.run_name(first)]
+    last = refresh.refresh(spark, small, root, second)
+    assert refresh.committed_runs(spark, root) == [refresh.run_name(first), refresh.run_name(second)]
+    built = Warehouse(spark, small, second).fact_orders
+    stored = spark.read.parquet(os.path.join(last, "fact_orders"))
+    assert stored.exceptAll(built.select(*stored.columns)).count() == 0
+    assert built.select(*stored.columns).exceptAll(stored).count() == 0
