@@ -364,7 +364,7 @@ def order_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return history.orders_as_of(_wh(spark, folder).order_snapshot, AS_OF_INSTANT)
+    return history.orders_as_of(_wh(spark, folder).src.order_extracts, AS_OF_INSTANT)
 
 
 def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import date_from_key, trim_spaces, ts_lit, whole_units_between
 from shelfwise.operators.incremental import latest_image
-from shelfwise.operators.scd2 import valid_at
+from shelfwise.operators.scd2 import current_versions, valid_at
+from shelfwise.plans.snapshots import snapshot
 from shelfwise.plans.marts import rfm_segment
 
 
@@ -22,8 +23,21 @@ def order_current_state(order_extracts: DataFrame) -> DataFrame:
     return latest_image(order_extracts, ["order_id"], "extracted_at")
 
 
-def orders_as_of(order_history: DataFrame, instant: dt.datetime) -> DataFrame:
-    """The version of every order valid at ``instant``."""
+def orders_as_of(order_extracts: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The version of every order valid at ``instant``.
+
+    That version is the last one opened at or before ``instant``, and it only
+    depends on images extracted by then; so the log is cut at ``instant``
+    first (a filter the scan receives) and the open versions of the shorter
+    history are the answer.
+    """
+    seen = order_extracts.where(F.col("extracted_at") <= ts_lit(instant))
+    as_of = current_versions(snapshot("orders", seen))
+    return as_of.select("order_id", "status", "total_amount", "valid_from")
+
+
+def orders_valid_at(order_history: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The same view read from a stored history with validity intervals."""
     return valid_at(order_history, instant).select("order_id", "status", "total_amount", "valid_from")
 
 
