@@ -45,21 +45,25 @@ def bronze_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop suppliers into an empty bronze target (keyed upsert on supplier_id)."""
     w = _wh(spark, folder)
     return store(spark, bronze.load_keyed("suppliers", None, w.src.shop_suppliers, w.run_ts, None), "bronze_suppliers")
 
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest image per shop customer into bronze: contact columns renamed, flag as text."""
     w = _wh(spark, folder)
     return store(spark, bronze.load_keyed("customers", None, w.src.shop_customers, w.run_ts, None), "bronze_customers")
 
 
 def bronze_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest row per shop product into bronze: price as money, flag as text."""
     w = _wh(spark, folder)
     return store(spark, bronze.load_keyed("products", None, w.src.shop_products, w.run_ts, None), "bronze_products")
 
 
 def bronze_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shop order line into bronze, repeats kept; later loads replace whole (order, product) pairs."""
     w = _wh(spark, folder)
     return store(spark, bronze.load_order_lines(None, w.src.order_lines, w.run_ts, None), "bronze_order_lines")
 
@@ -72,18 +76,22 @@ def _bronze_versions(spark: SparkSession, folder: str, entity: str) -> DataFrame
 
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order versions copied from the order history into bronze with business names."""
     return _bronze_versions(spark, folder, "orders")
 
 
 def bronze_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment versions copied from the payment history into bronze with business names."""
     return _bronze_versions(spark, folder, "payments")
 
 
 def bronze_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipment versions copied from the shipment history into bronze with business names."""
     return _bronze_versions(spark, folder, "shipments")
 
 
 def bronze_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Return versions copied from the return history into bronze with business names."""
     return _bronze_versions(spark, folder, "returns")
 
 
@@ -96,18 +104,22 @@ def _overwrite_twice(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
 
 
 def bronze_basket_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket order export, read with its declared schema and overwritten (never appended)."""
     return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_orders, "bronze_basket_orders")
 
 
 def bronze_basket_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket product export, read with its declared schema and overwritten."""
     return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_products, "bronze_basket_products")
 
 
 def bronze_basket_aisles(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket aisle lookup built from the product export and overwritten."""
     return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_aisles, "bronze_basket_aisles")
 
 
 def bronze_basket_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket department lookup built from the product export and overwritten."""
     return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_departments, "bronze_basket_departments")
 
 
@@ -126,18 +138,22 @@ def bronze_basket_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every shop order (status and total are checked), stored."""
     return store(spark, _wh(spark, folder).order_snapshot, "order_snapshot")
 
 
 def payment_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every payment (status and amount are checked), stored."""
     return store(spark, _wh(spark, folder).payment_snapshot, "payment_snapshot")
 
 
 def shipment_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every shipment (status, carrier and warehouse are checked), stored."""
     return store(spark, _wh(spark, folder).shipment_snapshot, "shipment_snapshot")
 
 
 def return_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every return (status and reason are checked), stored."""
     return store(spark, _wh(spark, folder).return_snapshot, "return_snapshot")
 
 
@@ -145,18 +161,22 @@ def return_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed customers of both feeds with cleaned contacts and standard tiers."""
     return _wh(spark, folder).dim_customers
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed products of both feeds with category, sub-category, supplier and price."""
     return _wh(spark, folder).dim_products
 
 
 def dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop suppliers with surrogate keys and trimmed contact fields."""
     return _wh(spark, folder).dim_suppliers
 
 
 def dim_warehouses(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouses that shipments name, with surrogate keys."""
     return _wh(spark, folder).dim_warehouses
 
 
@@ -170,38 +190,47 @@ def normalize_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders: open shop versions plus basket orders with placeholders."""
     return _wh(spark, folder).fact_orders
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines of both feeds: shop lines merged per (order, product), basket lines as they are."""
     return _wh(spark, folder).fact_order_items
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Current payments from the open payment versions."""
     return _wh(spark, folder).fact_payments
 
 
 def fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Current shipments from the open shipment versions."""
     return _wh(spark, folder).fact_shipments
 
 
 def fact_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Current returns from the open return versions."""
     return _wh(spark, folder).fact_returns
 
 
 def fact_orders_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order version with a closed interval end, for point-in-time and lead-time work."""
     return _wh(spark, folder).fact_orders_history
 
 
 def fact_payment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment version with a closed interval end."""
     return _wh(spark, folder).fact_payment_history
 
 
 def fact_shipment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shipment version with a closed interval end."""
     return _wh(spark, folder).fact_shipment_history
 
 
 def fact_returns_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every return version with a closed interval end."""
     return _wh(spark, folder).fact_returns_history
 
 
@@ -209,46 +238,57 @@ def fact_returns_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop orders, revenue and average order value for every calendar day (empty days are zero)."""
     return _wh(spark, folder).sales_daily
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly shop sales and approved-return rate per category and sub-category."""
     return _wh(spark, folder).sales_by_category
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency, monetary value and rule-based segment of every shop customer."""
     return _wh(spark, folder).customer_rfm(RFM_AS_OF)
 
 
 def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily payment amounts and status rates per payment method."""
     return _wh(spark, folder).payment_summary
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time units, revenue and return count of every product of both feeds."""
     return _wh(spark, folder).product_performance
 
 
 def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved returns per shop product with the most frequent reason."""
     return _wh(spark, folder).returns_by_product
 
 
 def returns_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every return with its original order and its customer's loyalty tier."""
     return _wh(spark, folder).returns_detail
 
 
 def fulfillment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Status milestones and hour lead times of every order seen as pending."""
     return _wh(spark, folder).fulfillment_times
 
 
 def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each shop category and its share of all category revenue."""
     return _wh(spark, folder).category_revenue_share
 
 
 def category_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per shop category."""
     return _wh(spark, folder).category_revenue_trend
 
 
 def fulfillment_by_warehouse_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly delivery speed per warehouse from the order milestones."""
     return marts.fulfillment_by_warehouse_month(_wh(spark, folder).fulfillment_times)
 
 
@@ -259,35 +299,43 @@ FRESHNESS_AS_OF = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the required columns of every source table."""
     return quality.not_null_violations(_wh(spark, folder).src)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that repeat where one row per key is promised."""
     return quality.duplicate_keys(_wh(spark, folder).src)
 
 
 def accepted_values_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside each declared domain, per table and column."""
     return quality.accepted_values_violations(_wh(spark, folder).src)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign keys without a parent row, across the shop schema and the basket feed."""
     return quality.orphan_references(_wh(spark, folder).src)
 
 
 def expression_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking the declared row rules, counted per table and rule."""
     return quality.expression_violations(_wh(spark, folder).src)
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with values outside inclusive bounds."""
     return quality.range_violations(_wh(spark, folder).src)
 
 
 def row_count_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every source table and the calendar against their bounds."""
     w = _wh(spark, folder)
     return quality.row_count_bounds(w.src, w.dim_date)
 
 
 def version_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty, inverted or overlapping versions in the four histories."""
     w = _wh(spark, folder)
     q = quality
     return q.version_overlaps(
@@ -296,10 +344,12 @@ def version_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaks of more than one day between neighbouring order dates."""
     return quality.order_date_gaps(_wh(spark, folder).src.order_extracts)
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Source against bronze row counts for the reconciled tables."""
     w = _wh(spark, folder)
     return quality.reconcile_counts(
         w.src,
@@ -314,20 +364,24 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop orders whose total misses the sum of their lines by more than 0.10."""
     w = _wh(spark, folder)
     return quality.order_total_mismatches(w.fact_orders, w.fact_order_items)
 
 
 def returns_not_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns whose order is not delivered."""
     w = _wh(spark, folder)
     return quality.returns_not_delivered(w.fact_returns, w.fact_orders)
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of each shop source's newest change, graded against its limits."""
     return quality.source_freshness(_wh(spark, folder).src, FRESHNESS_AS_OF)
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary and foreign key violations of the shop schema on current rows."""
     return quality.key_audit(_wh(spark, folder).src)
 
 
@@ -360,27 +414,33 @@ LOOKBACK = dt.timedelta(hours=2)
 
 
 def order_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest image of every shop order from the extract log."""
     return history.order_current_state(_wh(spark, folder).src.order_extracts)
 
 
 def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The version of every shop order valid at the end of 2025-06-30."""
     return history.orders_as_of(_wh(spark, folder).src.order_extracts, AS_OF_INSTANT)
 
 
 def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per status at the midnight ending each day of 2023-2025."""
     return history.daily_status_counts(_wh(spark, folder).order_snapshot, *STATUS_DAYS)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between consecutive order statuses, with the median hours they took."""
     return history.status_transitions(_wh(spark, folder).order_snapshot)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end movement of shop customers between RFM segments."""
     w = _wh(spark, folder)
     return history.segment_migration(spark, w.dim_customers, w.fact_orders, *MIGRATION_MONTHS)
 
 
 def late_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract rows that a strict change-time mark would miss."""
     src = _wh(spark, folder).src
     return history.late_extract_rows(
         {
@@ -393,6 +453,7 @@ def late_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookback_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Result of a run-by-run load with a two-hour lookback, flagging rows it still misses."""
     h = history
     ex = _wh(spark, folder).src.order_extracts
     loaded = h.lookback_incremental_load(ex, LOOKBACK)
@@ -400,6 +461,7 @@ def lookback_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that ended refunded or failed, with their order's status and total."""
     w = _wh(spark, folder)
     pay = current_versions(w.payment_snapshot).select(
         "payment_id", "order_id", trim_spaces("status").alias("payment_status"), "amount"
@@ -418,36 +480,43 @@ def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_basket_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty basket products in the most lines."""
     src = _wh(spark, folder).src
     return basket.top_basket_products(src.basket_lines, src.basket_products)
 
 
 def product_reorder_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of basket lines that were reorders, per product and department."""
     src = _wh(spark, folder).src
     return basket.product_reorder_rates(src.basket_lines, src.basket_products)
 
 
 def basket_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordering rhythm and basket size of every basket user."""
     src = _wh(spark, folder).src
     return basket.basket_user_profiles(src.basket_orders, src.basket_lines)
 
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct basket users per product (HLL sketches)."""
     src = _wh(spark, folder).src
     return basket.approx_product_reach(src.basket_lines, src.basket_orders)
 
 
 def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers ordering each day (HLL sketches)."""
     cur = history.order_current_state(_wh(spark, folder).src.order_extracts)
     return basket.approx_daily_customers(cur)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per month."""
     cur = history.order_current_state(_wh(spark, folder).src.order_extracts)
     return basket.approx_order_value_quantiles(cur)
 
 
 def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder scores for held-out train-set users from a model learned on the others."""
     src = _wh(spark, folder).src
     return basket.reorder_prediction(src.basket_orders, src.basket_lines)
 
@@ -468,29 +537,35 @@ def _store_fn(spark: SparkSession):
 
 
 def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Load mark of each bronze table after loading rows changed before 2025-07-01."""
     src = _wh(spark, folder).src
     tables = {t: src.table(t) for t in ("shop_customers", "shop_products", "order_lines", "shop_categories", "shop_suppliers")}
     return loads.load_marks(tables, MARK_LOADED_BEFORE)
 
 
 def changed_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer images changed after the 2025-07-01 mark, for the next load."""
     return loads.customer_changes(_wh(spark, folder).src.shop_customers, CUSTOMER_MARK)
 
 
 def products_to_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Products to rebuild because they, their category or their supplier changed after 2025-01-01."""
     src = _wh(spark, folder).src
     return pick_products(src.shop_products, src.shop_categories, src.shop_suppliers, PRODUCT_MARK)
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer images after 2025-01-01 merged into the table as of then, then replayed."""
     return loads.merge_customers(_store_fn(spark), _wh(spark, folder).src.shop_customers, UPSERT_SPLIT)
 
 
 def order_snapshot_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Order history built in two runs split at 2025-01-01, with the second run replayed."""
     return loads.resume_snapshot(_store_fn(spark), "orders", _wh(spark, folder).src.order_extracts, RESUME_STOP)
 
 
 def payment_snapshot_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment history built step by step from stored state, in run order."""
     return loads.snapshot_by_runs(_store_fn(spark), "payments", _wh(spark, folder).src.payment_extracts)
 
 
@@ -505,12 +580,15 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns per month and reason with the approved share."""
     return marts.return_reason_trend(_wh(spark, folder).fact_returns)
 
 
 def carrier_transit_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from in transit to delivered per delivering carrier and month."""
     return marts.carrier_transit_times(_wh(spark, folder).fact_shipment_history)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop customers by first-order month and how many order again later."""
     return marts.customer_cohort_retention(_wh(spark, folder).fact_orders)
