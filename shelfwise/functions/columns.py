@@ -154,6 +154,7 @@ def whole_units_between(unit: str, start: str | Column, end: str | Column) -> Co
 
 
 def money(c: str | Column) -> Column:
+    """Cast to the warehouse money type, decimal(18,2)."""
     return _col(c).cast(MONEY)
 
 

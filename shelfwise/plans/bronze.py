@@ -18,12 +18,14 @@ from shelfwise.operators.incremental import changed_since, latest_image, upsert
 
 
 def bronze_categories(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Shop categories as stored, with bronze audit columns."""
     return src.select("category_id", "category_name", "parent_category_id").withColumns(
         audit_columns("bronze", run_ts, SHOP)
     )
 
 
 def bronze_suppliers(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Shop suppliers as stored, with bronze audit columns."""
     return src.select(
         "supplier_id", "supplier_name", "contact_email", "contact_phone", "country"
     ).withColumns(audit_columns("bronze", run_ts, SHOP))
@@ -184,6 +186,7 @@ def load_versions(
 
 
 def bronze_basket_orders(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Basket orders as exported, with bronze audit columns."""
     return src.select(
         "order_id",
         "user_id",
@@ -196,6 +199,7 @@ def bronze_basket_orders(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def bronze_basket_products(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Basket products (ids and names) as exported, with bronze audit columns."""
     return src.select("product_id", "product_name", "aisle_id", "department_id").withColumns(
         audit_columns("bronze", run_ts, BASKET)
     )

@@ -84,10 +84,12 @@ def basket_order_items(basket_lines: DataFrame) -> DataFrame:
 
 
 def fact_order_items(bronze_lines: DataFrame, basket_lines: DataFrame) -> DataFrame:
+    """Order lines of both feeds in one fact."""
     return shop_order_items(bronze_lines).unionByName(basket_order_items(basket_lines))
 
 
 def fact_payments(bronze_payments: DataFrame) -> DataFrame:
+    """Current payments from the open payment versions."""
     return current_versions(bronze_payments).select(
         surrogate_key(SHOP, "payment_id").alias("payment_sk"),
         surrogate_key(SHOP, "order_id").alias("order_sk"),
@@ -102,6 +104,7 @@ def fact_payments(bronze_payments: DataFrame) -> DataFrame:
 
 
 def fact_shipments(bronze_shipments: DataFrame) -> DataFrame:
+    """Current shipments from the open shipment versions."""
     return current_versions(bronze_shipments).select(
         surrogate_key(SHOP, "shipment_id").alias("shipment_sk"),
         surrogate_key(SHOP, "order_id").alias("order_sk"),
@@ -117,6 +120,7 @@ def fact_shipments(bronze_shipments: DataFrame) -> DataFrame:
 
 
 def fact_returns(bronze_returns: DataFrame) -> DataFrame:
+    """Current returns from the open return versions."""
     return current_versions(bronze_returns).select(
         surrogate_key(SHOP, "return_id").alias("return_sk"),
         surrogate_key(SHOP, "order_id").alias("order_sk"),
@@ -142,6 +146,7 @@ def _history(bronze: DataFrame, key: str, *cols) -> DataFrame:
 
 
 def fact_orders_history(bronze_orders: DataFrame) -> DataFrame:
+    """Every order version with a closed interval end and an open flag."""
     return _history(
         bronze_orders,
         "order_id",
@@ -154,6 +159,7 @@ def fact_orders_history(bronze_orders: DataFrame) -> DataFrame:
 
 
 def fact_payment_history(bronze_payments: DataFrame) -> DataFrame:
+    """Every payment version with a closed interval end and an open flag."""
     return _history(
         bronze_payments,
         "payment_id",
@@ -167,6 +173,7 @@ def fact_payment_history(bronze_payments: DataFrame) -> DataFrame:
 
 
 def fact_shipment_history(bronze_shipments: DataFrame) -> DataFrame:
+    """Every shipment version with a closed interval end and an open flag."""
     return _history(
         bronze_shipments,
         "shipment_id",
@@ -180,6 +187,7 @@ def fact_shipment_history(bronze_shipments: DataFrame) -> DataFrame:
 
 
 def fact_returns_history(bronze_returns: DataFrame) -> DataFrame:
+    """Every return version with a closed interval end and an open flag."""
     return _history(
         bronze_returns,
         "return_id",

@@ -115,6 +115,7 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Last days of the months from ``first`` to ``last``, inclusive."""
     out = []
     y, m = first.year, first.month
     while True:

@@ -71,6 +71,7 @@ def resume_snapshot(store: Store, entity: str, extracts: DataFrame, stop: dt.dat
 
 
 def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
+    """First instants of the calendar months spanning ``first`` to ``last``."""
     y, m = first.year, first.month
     out = []
     while dt.datetime(y, m, 1) <= last:
@@ -102,10 +103,6 @@ def snapshot_by_runs(store: Store, entity: str, extracts: DataFrame) -> DataFram
     return store(snapshot_increment(entity, history, step), f"{entity}_replay")
 
 
-def restrict_to(df: DataFrame, column: str, until: dt.datetime | None) -> DataFrame:
-    return df if until is None else df.where(F.col(column) <= ts_lit(until))
-
-
 def stored(spark: SparkSession, new_dir: Callable[[str], str]) -> Store:
     """A ``store`` function writing each table to a fresh folder and reading it back."""
 

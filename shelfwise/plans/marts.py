@@ -233,6 +233,7 @@ def payment_summary(fact_payments: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def returns_per_order(fact_returns: DataFrame, approved_only: bool = False) -> DataFrame:
+    """Number of returns per order (approved ones only if asked)."""
     r = fact_returns.where(F.col("return_status") == "APPROVED") if approved_only else fact_returns
     return r.groupBy("order_sk").agg(F.count(F.lit(1)).alias("returns"))
 

@@ -75,6 +75,7 @@ def _key_text(cols: list[str]) -> F.Column:
 
 
 def duplicate_keys(src: Sources) -> DataFrame:
+    """Repeated keys where one row per key is promised (current rows for logs)."""
     cur = current_rows(src)
     specs = [
         ("shop_customers", cur["shop_customers"], ["customer_id"]),
@@ -108,6 +109,7 @@ DOMAINS = [
 
 
 def accepted_values_violations(src: Sources) -> DataFrame:
+    """Values outside each declared domain, counted per value."""
     parts = []
     for table, column, values in DOMAINS:
         bad = checks.accepted_values(src.table(table), column, values)
@@ -156,6 +158,7 @@ def foreign_keys(src: Sources, cur: dict[str, DataFrame] | None = None) -> list[
 
 
 def orphan_references(src: Sources) -> DataFrame:
+    """Non-NULL foreign keys without a parent, per relation and value."""
     rels = foreign_keys(src) + [
         ("basket_lines", src.basket_lines, "order_id", src.basket_orders, "order_id"),
         ("basket_lines", src.basket_lines, "product_id", src.basket_products, "product_id"),
@@ -186,6 +189,7 @@ ROW_RULES = [
 
 
 def expression_violations(src: Sources) -> DataFrame:
+    """Rows failing each declared row rule, one scan per table."""
     parts = []
     by_table: dict[str, list[tuple[str, str]]] = {}
     for table, rule, pred in ROW_RULES:
@@ -214,6 +218,7 @@ BOUNDS = [
 
 
 def range_violations(src: Sources) -> DataFrame:
+    """Rows with values outside inclusive bounds, one row per offending row."""
     parts = []
     for table, column, low, high, keys in BOUNDS:
         bad = checks.values_between(src.table(table), column, low, high)
@@ -232,6 +237,7 @@ CALENDAR_DAYS = 3653
 
 
 def row_count_bounds(src: Sources, calendar: DataFrame) -> DataFrame:
+    """Row count of each source table (at least one) and the calendar (exactly 3,653)."""
     parts = [
         checks.row_count_between(src.table(t), low=1).select(F.lit(t).alias("table_name"), "row_count", "passed")
         for t in SOURCE_TABLES
@@ -261,6 +267,7 @@ def version_overlaps(histories: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def order_date_gaps(order_extracts: DataFrame) -> DataFrame:
+    """Breaks of more than a day between neighbouring order dates."""
     return checks.date_gaps(order_extracts, "order_date")
 
 
@@ -311,6 +318,7 @@ def order_total_mismatches(fact_orders: DataFrame, fact_order_items: DataFrame,
 
 
 def returns_not_delivered(fact_returns: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Returns whose order's current status is not DELIVERED."""
     j = fact_returns.select("return_sk", "natural_return_id", "order_sk").join(
         fact_orders.select("order_sk", "natural_order_id", "order_status"), "order_sk"
     )
@@ -330,6 +338,7 @@ FRESHNESS_LIMITS = {
 
 
 def source_freshness(src: Sources, as_of: dt.datetime) -> DataFrame:
+    """Age of each shop source's newest change, graded against its limits."""
     parts = [
         checks.freshness(src.table(t), "updated_at", warn, err, as_of).select(
             F.lit(t).alias("table_name"), "newest", F.col("age_hours").cast("bigint"), "status"
@@ -378,6 +387,7 @@ def key_audit(src: Sources) -> DataFrame:
 
 
 def snapshot_histories(order_h: DataFrame, payment_h: DataFrame, shipment_h: DataFrame, return_h: DataFrame) -> dict:
+    """The four histories keyed by name, with their entity key."""
     return {
         "order_snapshot": (order_h, "order_id"),
         "payment_snapshot": (payment_h, "payment_id"),

@@ -43,6 +43,7 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
 
 
 def run_name(run_ts: dt.datetime) -> str:
+    """Folder name of the run at ``run_ts``."""
     return "run=" + run_ts.strftime("%Y%m%d%H%M%S")
 
 

@@ -12,6 +12,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
