@@ -285,3 +285,30 @@ def test_date_key(spark):
     df = spark.createDataFrame([(T(2024, 2, 29, 23, 59),)], "t timestamp_ntz")
     assert df.select(date_key("t")).first()[0] == 20240229
     assert df.select(ts_lit("2024-02-29 23:59:00") == F.col("t")).first()[0]
+
+
+def test_exclusive_range_gap_modes(spark):
+    df = spark.createDataFrame(
+        [(1, T(2024, 1, 1), T(2024, 1, 2)), (1, T(2024, 1, 2), T(2024, 1, 3)),  # touching
+         (2, T(2024, 1, 1), T(2024, 1, 2)), (2, T(2024, 1, 5), T(2024, 1, 6))],  # a gap
+        "k int, lo timestamp_ntz, hi timestamp_ntz",
+    )
+    assert checks.exclusive_ranges(df, "lo", "hi", ["k"], gaps="allowed").count() == 0
+    assert [r.k for r in checks.exclusive_ranges(df, "lo", "hi", ["k"], gaps="not_allowed").collect()] == [2]
+    assert [r.k for r in checks.exclusive_ranges(df, "lo", "hi", ["k"], gaps="required").collect()] == [1]
+
+
+def test_products_to_reprocess_ignores_missing_lookups_and_null_times(spark):
+    products = spark.createDataFrame(
+        [(1, 10, 100, T(2024, 6, 1)), (2, 11, 101, T(2024, 6, 1)), (3, 99, None, T(2025, 2, 1)),
+         (4, 10, 100, None)],
+        "product_id bigint, category_id bigint, supplier_id bigint, updated_at timestamp_ntz",
+    )
+    categories = spark.createDataFrame([(10, "A", T(2025, 3, 1)), (11, "B", None)],
+                                       "category_id bigint, category_name string, updated_at timestamp_ntz")
+    suppliers = spark.createDataFrame([(100, "S", T(2024, 1, 1)), (101, "R", T(2024, 1, 1))],
+                                      "supplier_id bigint, supplier_name string, updated_at timestamp_ntz")
+    out = {r.product_id: r.changed_at for r in
+           dimensions.products_to_reprocess(products, categories, suppliers, T(2025, 1, 1)).collect()}
+    # 1 and 4 through their renamed category, 3 on its own change; 2 is untouched
+    assert out == {1: T(2025, 3, 1), 3: T(2025, 2, 1), 4: T(2025, 3, 1)}
