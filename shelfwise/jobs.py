@@ -425,7 +425,7 @@ def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per status at the midnight ending each day of 2023-2025."""
-    return history.daily_status_counts(_wh(spark, folder).order_snapshot, *STATUS_DAYS)
+    return history.daily_status_counts_from_log(_wh(spark, folder).src.order_extracts, *STATUS_DAYS)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:

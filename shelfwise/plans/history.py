@@ -86,6 +86,18 @@ def daily_status_counts(order_history: DataFrame, first_day: dt.date, last_day:
     return counts.where(F.col("order_count") > 0)
 
 
+def daily_status_counts_from_log(order_extracts: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Daily status counts straight from the extract log.
+
+    The counts at the last midnight only depend on images extracted by then,
+    so the log is cut there first (a filter the scan receives) before the
+    history is built.
+    """
+    last_midnight = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
+    seen = order_extracts.where(F.col("extracted_at") <= ts_lit(last_midnight))
+    return daily_status_counts(snapshot("orders", seen), first_day, last_day)
+
+
 def status_transitions(order_history: DataFrame) -> DataFrame:
     """Transitions between consecutive versions of each order, with median hours.
 
