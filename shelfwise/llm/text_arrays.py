@@ -87,15 +87,18 @@ def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: i
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(U))
 
 
-def window_hashes(values: np.ndarray, k: int, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each run of k consecutive values."""
-    if len(values) < k:
-        return np.zeros(0, U)
+def run_hashes(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each run of ``lengths`` consecutive values from ``starts`` on, whatever its place."""
     up, down = powers(WINDOW_BASES[seed], len(values) + 1)
     total = np.zeros(len(values) + 1, U)
     np.cumsum(values * up[:-1], out=total[1:])
-    n = len(values) - k + 1
-    return mix((total[k:] - total[:n]) * down[:n] + U(k))
+    return mix((total[starts + lengths] - total[starts]) * down[starts] + lengths.astype(U))
+
+
+def window_hashes(values: np.ndarray, k: int, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each run of k consecutive values."""
+    starts = np.arange(max(0, len(values) - k + 1))
+    return run_hashes(values, starts, np.full(len(starts), k), seed)
 
 
 @cache
