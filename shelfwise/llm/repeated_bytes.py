@@ -24,7 +24,7 @@ from shelfwise.llm.text_arrays import Texts, U, mix, piece_hashes, texts
 
 LENGTH = 400
 ANCHOR = 64
-SHARD_BYTES = 2_000_000  # in one suffix array
+SHARD_BYTES = 1_000_000  # in one suffix array
 PART_BYTES = 8_000_000  # of the corpus for each shuffle partition
 
 
@@ -120,17 +120,16 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return _induce(text, smaller, left, bounds)
 
 
-def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """How many symbols the suffixes a and b have in common, counted up to ``most``."""
-    text = np.concatenate([text, np.zeros(most, text.dtype)])
-    out, step = np.zeros(len(a), np.int64), 1 << (most.bit_length() - 1)
-    hashed = np.zeros(0, U)
-    while step:
-        at = np.arange(len(text) - step + 1)
-        hashed = piece_hashes(text, at, at + step)
-        same = (out + step <= most) & (hashed[np.minimum(a + out, len(at) - 1)] == hashed[np.minimum(b + out, len(at) - 1)])
-        out += step * same
-        step //= 2
+def common_prefixes(text: np.ndarray, array: np.ndarray, length: int) -> np.ndarray:
+    """For each place of the text, whether its suffix has the first ``length`` symbols in common with a neighbour.
+
+    Common prefixes are longest between neighbours in the array; they are noted
+    in the order of the text, and no further than they matter.
+    """
+    head = piece_hashes(text, array, array + length)
+    shared = head[1:] == head[:-1]
+    out = np.zeros(len(text), bool)
+    out[array[:-1][shared]] = out[array[1:][shared]] = True
     return out
 
 
@@ -145,9 +144,7 @@ def repeated_starts(pieces: list[np.ndarray], length: int = LENGTH) -> list[np.n
     array = suffix_array(text, length)
     rest = np.repeat(ends, sizes + 1) - 1 - np.arange(len(text))  # symbols before the piece ends
     array = array[rest[array] >= length]
-    shared = common_prefixes(text, array[:-1], array[1:], length) >= length
-    found = np.zeros(len(text), bool)
-    found[array[:-1][shared]] = found[array[1:][shared]] = True
+    found = common_prefixes(text, array, length)
     return [np.flatnonzero(found[end - 1 - size : end]) for size, end in zip(sizes, ends, strict=True)]
 
 
@@ -180,7 +177,7 @@ class Stretches:
 ANCHOR_SCHEMA = ["part", "keys", "owners", "times"]
 
 
-def _anchors(parts: int):  # type: ignore[no-untyped-def]
+def _anchors(parts: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in texts(batch.column("text")).slices():
@@ -204,7 +201,7 @@ def _repeated_anchors(rows: pa.Table) -> pa.Table:
 STRETCH_SCHEMA = ["part", "keys", "digests", "starts", "lengths", "bytes", "owners", "times"]
 
 
-def _stretches(parts: int):  # type: ignore[no-untyped-def]
+def _stretches(parts: int):
     """The stretches whose anchors repeat. Of equal ones in a slice, the bytes go along twice: more add nothing."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 U = np.uint64
-SLICE_BYTES = 4_000_000  # of text worked on at a time; a longer text is a slice of its own
+SLICE_BYTES = 2_000_000  # of text worked on at a time; a longer text is a slice of its own
 
 
 class Texts:
