@@ -34,7 +34,7 @@ from shelfwise.llm.text_arrays import Texts, U, lower_ascii, mix, piece_hashes,
 
 SHINGLE = 5
 CELL_BITS, SEGMENTS = 20, 64  # of the table of counts
-PART_ENTRIES = 1_000_000  # shingles that one task groups
+PART_ENTRIES = 2_000_000  # shingles that one task groups
 REGION_SHINGLES, REGION_SETS = 2_000_000, 2000  # that one task joins; larger regions are dealt out in blocks
 LEAF_SETS, PIVOTS = 128, 8
 
@@ -111,23 +111,47 @@ def _rare_shingles(levels: np.ndarray, parts: int) -> Callable[[Iterator[pa.Reco
                 order = np.lexsort((key, doc))
                 place = np.arange(len(doc)) - (np.cumsum(n) - n)[doc]
                 rare = place < (n - (3 * n + 3) // 4 + 1)[doc]
-                key, owner = key[order][rare], ids[doc[rare]]
-                rows = packed((mix(key) % U(parts)).astype(np.int32), keys=key, sets=owner)
-                yield pa.RecordBatch.from_arrays(list(rows.values()), ["part", "keys", "sets"])
+                key, doc, place = key[order][rare], doc[rare], place[rare]
+                size = (n[doc].astype(U) << U(32)) | place.astype(U)
+                rows = packed((mix(key) % U(parts)).astype(np.int32), keys=key, sets=ids[doc], sizes=size)
+                yield pa.RecordBatch.from_arrays(list(rows.values()), ["part", "keys", "sets", "sizes"])
 
     return emit
 
 
 def _regions(rows: pa.Table) -> pa.Table:
-    """``(pivot, member)``: the sets that share a shingle with the first set that has it."""
-    key, owner = distinct(unpacked(rows["keys"], U), unpacked(rows["sets"], np.int64))
-    start = runs(key)
-    size = np.diff(np.append(start, len(key)))
-    shared = np.repeat(size > 1, size)
-    pivot, member = distinct(np.repeat(owner[start], size)[shared], owner[shared])
+    """``(pivot, member)``: the sets that share a shingle with the first set that has it.
+
+    Sets are kept apart where their sizes alone rule out a link. So are two
+    sets that have too little left, from their first common shingle on.
+    """
+    key, owner, size = unpacked(rows["keys"], U), unpacked(rows["sets"], np.int64), unpacked(rows["sizes"], U)
+    order = np.lexsort((size, key))
+    key, owner, n, place = key[order], owner[order], (size[order] >> U(32)).astype(int), (size[order] & U(0xFFFFFFFF)).astype(int)
+    group = np.cumsum(np.append(True, (key[1:] != key[:-1]) | (4 * n[:-1] < 3 * n[1:]))[: len(key)])
+    order = np.lexsort((owner, group))
+    group, owner, n, left = group[order], owner[order], n[order], (n - place)[order]
+    new = np.append(True, (group[1:] != group[:-1]) | (owner[1:] != owner[:-1]))[: len(group)]
+    group, owner, n, left = group[new], owner[new], n[new], left[new]
+    start = runs(group)
+    size = np.diff(np.append(start, len(group)))
+    pair = start[size == 2]
+    size[size == 2] = np.where(7 * np.minimum(left[pair], left[pair + 1]) >= 3 * (n[pair] + n[pair + 1]), 2, 0)
+    count = np.diff(np.append(start, len(group)))
+    shared = np.repeat(size > 1, count)
+    pivot, member = distinct(np.repeat(owner[start], count)[shared], owner[shared])
     return pa.table({"pivot": pivot, "member": member})
 
 
+def _without_inner(regions: DataFrame) -> DataFrame:
+    """Leaves out regions that lie wholly within that of the first pivot which has their own pivot as a member."""
+    outer = regions.where("pivot != member").groupBy(F.col("member").alias("pivot")).agg(F.min("pivot").alias("outer"))
+    asked = regions.join(outer, "pivot")
+    held = regions.select(F.col("pivot").alias("outer"), "member", F.lit(1).alias("held"))
+    inner = asked.join(held, ["outer", "member"], "left").groupBy("pivot").agg(F.count("*").alias("n"), F.count("held").alias("m"))
+    return regions.join(inner.where("n = m").select("pivot"), "pivot", "left_anti")
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for t in texts(batch.column("text")).slices():
@@ -245,10 +269,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     levels = np.minimum(255, 6 * np.log2(1 + counts.ravel())).astype(U)
 
     total = known.agg(F.sum("n")).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // (4 * PART_ENTRIES)))
-    rare = docs.mapInArrow(_rare_shingles(levels, parts), "part int, keys binary, sets binary")
+    parts = max(1, -(-total // (4 * PART_ENTRIES)))
+    rare = docs.mapInArrow(_rare_shingles(levels, parts), "part int, keys binary, sets binary, sizes binary")
     regions = rare.groupBy("part").applyInArrow(_regions, "pivot long, member long").distinct()
-    regions = stages.store(regions, "regions")
+    regions = stages.store(_without_inner(stages.store(regions, "all-regions")), "regions")
 
     wanted = regions.select("member").distinct().join(classes.withColumnRenamed("set", "member"), "member")
     wanted = wanted.select("member", F.col("doc_id").alias("_id"))
