@@ -78,7 +78,7 @@ def _each(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
 
-def _search(k: int):  # type: ignore[no-untyped-def]
+def _search(k: int):
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(queries) or not len(shard):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})

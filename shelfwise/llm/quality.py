@@ -186,7 +186,7 @@ def _calibrated(odds: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(beta[0])), float(beta[1])
 
 
-def _line_tables(batches):  # type: ignore[no-untyped-def]
+def _line_tables(batches):
     for batch in batches:
         for t in texts(batch.column("text")).slices():
             x, size, doc = line_features(t)

@@ -59,7 +59,7 @@ def record_batch(columns: dict[str, pa.Array], schema: list[str]) -> pa.RecordBa
 PROBE_SCHEMA = ["part", "keys", "owners", "times", "group", "hits"]
 
 
-def _probes(parts: int):  # type: ignore[no-untyped-def]
+def _probes(parts: int):
     """Every rolling window's hash, with its lowest bit saying whether it is a block of the index.
 
     Windows that some texts of one slice share are hits at once; one of them still tells the other slices.
@@ -105,7 +105,7 @@ def _hits(rows: pa.Table) -> pa.Table:
 PASSAGE_SCHEMA = ["part", "keys", "more", "starts", "owners", "times", "group", "removed"]
 
 
-def _extended(parts: int):  # type: ignore[no-untyped-def]
+def _extended(parts: int):
     """The passages around each text's hits: those that the slice has had before are repeats, the others are sent on."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
 
 
-def _both(sent: DataFrame, compare, name: str) -> DataFrame:  # type: ignore[no-untyped-def]
+def _both(sent: DataFrame, compare, name: str) -> DataFrame:
     """What one slice found by itself, and what comparing the slices finds; every row goes to its part once."""
 
     def either(rows: pa.Table) -> pa.Table:
