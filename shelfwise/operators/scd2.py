@@ -38,18 +38,16 @@ def snapshot_versions(
 ) -> DataFrame:
     """All versions of every key from a log of extract images.
 
-    Images of one key at one run are identical and count once. They are
-    collapsed first with a grouped de-duplication, whose map-side partial
-    aggregation merges repeated runs and re-reads before anything is
-    shuffled; after it a key holds at most one image per extract run, so the
-    window over a key is bounded by the run schedule, not by the copies.
+    Images of one key at one run are identical and count once: copies sort next
+    to each other, and one that follows its like opens no version. So the log
+    is shuffled once, on the key.
     """
     w = Window.partitionBy(key).orderBy(F.col(run_column))
     first = F.row_number().over(w) == 1
     changed = F.lit(False)
     for c in checked:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    once = images.select(*columns, run_column).distinct()
+    once = images.select(*columns, run_column)
     opened = once.withColumn("_opens", first | changed)
     versions = opened.where("_opens").drop("_opens")
     wv = Window.partitionBy(key).orderBy(F.col(run_column))

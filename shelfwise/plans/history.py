@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import date_from_key, trim_spaces, ts_lit, whole_units_between
@@ -289,11 +289,17 @@ def lookback_missed(loaded_state: DataFrame, current_state: DataFrame) -> DataFr
         lambda a, b: a & b,
         [loaded_state[c].eqNullSafe(F.col(f"cur_{c}")) for c in ["status", "total_amount", "updated_at", "extracted_at"]],
     )
+    # A loaded row is reported as it was loaded, NULLs included.
+    loaded = loaded_state["extracted_at"].isNotNull()
+
+    def reported(c: str) -> Column:
+        return F.when(loaded, loaded_state[c]).otherwise(F.col(f"cur_{c}"))
+
     return j.select(
         "order_id",
-        F.coalesce(loaded_state["status"], F.col("cur_status")).alias("status"),
-        F.coalesce(loaded_state["total_amount"], F.col("cur_total_amount")).cast("decimal(18,2)").alias("total_amount"),
-        F.coalesce(loaded_state["updated_at"], F.col("cur_updated_at")).alias("updated_at"),
-        F.coalesce(loaded_state["extracted_at"], F.col("cur_extracted_at")).alias("extracted_at"),
+        reported("status").alias("status"),
+        reported("total_amount").cast("decimal(18,2)").alias("total_amount"),
+        reported("updated_at").alias("updated_at"),
+        reported("extracted_at").alias("extracted_at"),
         (~same).alias("missed"),
     )

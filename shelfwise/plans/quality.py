@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import checks
+from shelfwise.plans import suite
 from shelfwise.sources.tables import SCHEMAS, SOURCE_TABLES, Sources
 
 
@@ -396,99 +397,26 @@ def snapshot_histories(order_h: DataFrame, payment_h: DataFrame, shipment_h: Dat
     }
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def quality_report(src: Sources, warehouse) -> DataFrame:
+    """Every check of the suite with its failures, severity and status.
 
-
-def quality_report(src: Sources, warehouse, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """Run the declared suite and summarise failures per table and check.
-
-    Each declared check has a severity (``error`` fails the run, ``warn`` only
-    reports), an optional ``where`` scope that limits the rows it sees, and an
-    optional row limit on the failures it keeps. Row-level checks on the same
-    table are fused into one aggregate, so each table is scanned once for all
-    of them; key, relationship and interval checks run as their own joins and
-    windows. Only one summary row per check leaves the executors.
-    """
-    suite = declared_suite(src, warehouse, as_of)
-    parts = []
-    by_table: dict[str, tuple[DataFrame, list]] = {}
-    for table, check, severity, kind, payload, scope, limit in suite:
-        if kind == "row":
-            df, predicate = payload
-            by_table.setdefault(table, (df, []))[1].append((check, severity, predicate, scope, limit))
-            continue
-        counted = payload.limit(limit) if limit else payload
-        parts.append(
-            counted.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-                F.lit(table).alias("table_name"),
-                F.lit(check).alias("check_name"),
-                F.lit(severity).alias("severity"),
-                F.lit(scope).cast("string").alias("scope"),
-                F.lit(limit).cast("int").alias("row_limit"),
-                "failures",
-            )
-        )
-    for table, (df, row_checks) in by_table.items():
-        aggs = []
-        for i, (_, _, predicate, scope, limit) in enumerate(row_checks):
-            hit = predicate if scope is None else (predicate & F.expr(scope))
-            n = F.count_if(F.coalesce(hit, F.lit(False)))
-            aggs.append((F.least(n, F.lit(limit)) if limit else n).cast("bigint").alias(f"c{i}"))
-        stack = ", ".join(
-            f"{_quote(check)}, {_quote(sev)}, {_quote(scope) if scope else 'CAST(NULL AS STRING)'}, "
-            f"{limit if limit else 'CAST(NULL AS INT)'}, c{i}"
-            for i, (check, sev, _, scope, limit) in enumerate(row_checks)
-        )
-        parts.append(
-            df.agg(*aggs).select(
-                F.lit(table).alias("table_name"),
-                F.expr(f"stack({len(row_checks)}, {stack}) AS (check_name, severity, scope, row_limit, failures)"),
-            )
-        )
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    )
-
-
-# Tables of a full build that the declared suite checks.
-CHECKED_TABLES = (
-    "bronze_categories", "bronze_customers", "bronze_order_lines", "bronze_orders", "bronze_payments",
-    "bronze_products", "bronze_returns", "bronze_shipments", "bronze_suppliers", "bronze_basket_orders",
-    "bronze_basket_products", "bronze_basket_departments", "bronze_basket_aisles", "bronze_basket_lines",
-    "dim_date", "dim_customers", "dim_products", "dim_suppliers", "dim_warehouses", "fact_orders",
-    "fact_order_items", "fact_payments", "fact_shipments", "fact_returns", "fact_orders_history",
-    "fact_payment_history", "fact_shipment_history", "fact_returns_history", "sales_daily", "sales_by_category",
-    "payment_summary", "product_performance", "returns_by_product", "returns_detail", "fulfillment_times",
-)
-
-
-def declared_suite(src: Sources, wh, as_of: dt.date = dt.date(2026, 1, 1)) -> list[tuple]:
-    """Every declared check, ready to run: (table, check, severity, kind, payload, where, limit).
-
-    The model declarations of :mod:`shelfwise.plans.suite`, the value domains
-    of the source tables, and the hand-written checks: order totals against
-    their lines, returns on undelivered orders, and source against bronze
-    counts.
+    ``error`` fails a run, ``warn`` only reports; ``scope`` says which rows a
+    check sees. ``failures`` counts all of them, and ``example`` keeps as many
+    failing rows as ``row_limit`` says. Beside the suite's checks by rule, order
+    totals are held against their lines, returns against delivered orders, and
+    bronze row counts against the sources.
     """
-    from shelfwise.plans import suite as declared
-
-    tables = {name: getattr(wh, name) for name in CHECKED_TABLES}
-    tables["customer_rfm"] = wh.customer_rfm(as_of)
-    checks_out = declared.build(declared.declarations(as_of), tables)
-    for table, column, values in DOMAINS:
-        df = getattr(src, table)
-        checks_out.append((table, f"accepted_values({column})", "warn", "row",
-                           (df, F.col(column).isNotNull() & ~F.col(column).isin(*values)), None, None))
-    checks_out.append(("fact_orders", "order_total_matches_lines", "warn", "set",
-                       order_total_mismatches(wh.fact_orders, wh.fact_order_items), None, None))
-    checks_out.append(("fact_returns", "returned_orders_are_delivered", "warn", "set",
-                       returns_not_delivered(wh.fact_returns, wh.fact_orders), None, None))
     reconciled = reconcile_counts(src, {
-        "order_lines": wh.bronze_order_lines, "customers": wh.bronze_customers, "products": wh.bronze_products,
-        "orders": wh.bronze_orders, "payments": wh.bronze_payments,
+        "order_lines": warehouse.bronze_order_lines, "customers": warehouse.bronze_customers,
+        "products": warehouse.bronze_products, "orders": warehouse.bronze_orders, "payments": warehouse.bronze_payments,
     })
-    checks_out.append(("bronze", "row_counts_match_source", "error", "set", reconciled.where(~F.col("passed")),
-                       None, None))
-    return checks_out
+    totals = order_total_mismatches(warehouse.fact_orders, warehouse.fact_order_items)
+    returned = returns_not_delivered(warehouse.fact_returns, warehouse.fact_orders)
+    checked = [
+        *suite.warehouse_checks(warehouse),
+        *suite.source_checks(DOMAINS, BOUNDS, ROW_RULES),
+        suite.Check("fact_orders", "order_total_matches_lines", "warn", totals),
+        suite.Check("fact_returns", "returned_orders_are_delivered", "warn", returned),
+        suite.Check("bronze", "row_counts_match_source", "error", reconciled.where(~F.col("passed"))),
+    ]
+    return suite.run(checked, lambda name: src.table(name) if name in SCHEMAS else getattr(warehouse, name))

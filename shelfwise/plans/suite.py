@@ -1,260 +1,136 @@
-"""The declared data-quality suite: which checks apply to which table.
+"""The quality suite over a full build: what the warehouse promises, as checks.
 
-Each declaration names a table, a check and its options, the way a model's
-schema file would:
+The promises are few and general, so the checks follow from them by rule:
 
-* ``not_null``, ``accepted_values`` (``values``), ``expression`` (a predicate
-  that must hold) and ``range`` (``low`` / ``high``) are decided row by row;
-* ``unique`` and ``unique_combination`` (``columns``), ``relationships``
-  (``to``, ``field``), ``exclusive_ranges`` (``partition``, ``lower``,
-  ``upper``), ``row_count`` (``equals``) and ``date_gaps`` need keys, joins or
-  windows.
+* a table with one row per key has no NULL and no repeated key (``KEYS``);
+* a fact's surrogate key leads to a row of its dimension (``REFERENCES``);
+* versions of one entity don't overlap (``HISTORIES``);
+* a rate lies between 0 and 1 (``RATES``);
+* source columns keep their domains, bounds and row rules, which
+  :mod:`shelfwise.plans.quality` declares for its own reports as well.
 
-Every declaration may carry ``severity`` (``error`` by default, or ``warn``),
-``where`` (a scope applied to the checked rows) and ``limit`` (a cap on the
-failures kept). :func:`build` turns the declarations into the checks that
-:func:`shelfwise.plans.quality.quality_report` runs.
+Every failure is counted; one failing row is kept as an example.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import checks
 
+# Key column of each table with one row per key, and how grave a repeated key is.
+# Shop lines have no key of their own: a line that was sent twice repeats its key.
+KEYS = [
+    ("dim_date", "date_id", "error"),
+    ("dim_customers", "customer_sk", "error"),
+    ("dim_products", "product_sk", "error"),
+    ("dim_suppliers", "supplier_sk", "error"),
+    ("dim_warehouses", "warehouse_sk", "error"),
+    ("fact_orders", "order_sk", "error"),
+    ("fact_order_items", "order_item_sk", "warn"),
+    ("fact_payments", "payment_sk", "error"),
+    ("fact_shipments", "shipment_sk", "error"),
+    ("fact_returns", "return_sk", "error"),
+    ("sales_daily", "date_id", "error"),
+    ("product_performance", "product_sk", "error"),
+]
+
+# (fact, key, table that holds the key). Sources name customers, orders and products that never existed.
+REFERENCES = [
+    ("fact_orders", "customer_sk", "dim_customers"),
+    ("fact_order_items", "order_sk", "fact_orders"),
+    ("fact_order_items", "product_sk", "dim_products"),
+    ("fact_payments", "order_sk", "fact_orders"),
+    ("fact_shipments", "order_sk", "fact_orders"),
+    ("fact_returns", "order_sk", "fact_orders"),
+]
+
+HISTORIES = [
+    ("order_snapshot", "order_id"),
+    ("payment_snapshot", "payment_id"),
+    ("shipment_snapshot", "shipment_id"),
+    ("return_snapshot", "return_id"),
+]
+
+RATES = [
+    ("sales_by_category", "return_rate"),
+    ("payment_summary", "success_rate"),
+    ("payment_summary", "failure_rate"),
+    ("returns_by_product", "return_rate"),
+]
+
 
 @dataclass(frozen=True)
 class Check:
-    table: str
-    kind: str
-    column: str | None = None
-    options: dict = field(default_factory=dict)
-    severity: str = "error"
-    where: str | None = None
-    limit: int | None = None
-
-    @property
-    def name(self) -> str:
-        target = self.column or ",".join(self.options.get("columns", ())) or ""
-        if self.where:
-            target += f" where {self.where}"
-        detail = ""
-        if self.kind == "expression":
-            detail = f" {self.options['expr']}"
-        if self.kind == "relationships":
-            detail = f" -> {self.options['to']}.{self.options['field']}"
-        if self.kind == "row_count":
-            detail = f" = {self.options['equals']}" if "equals" in self.options else f" >= {self.options['low']}"
-        return f"{self.kind}({target}){detail}"
-
-
-def _c(table, kind, column=None, severity="error", where=None, limit=None, **options) -> Check:
-    return Check(table, kind, column, options, severity, where, limit)
+    """``failing`` is either the failing rows themselves or a predicate on the rows of ``table``."""
 
+    table: str
+    name: str
+    severity: str
+    failing: DataFrame | Column
+    scope: str | None = None
 
-SHOP = "_source_system = 'shop'"
-ORDER_STATUSES = ["PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED"]
-PAYMENT_METHODS = ["CREDIT_CARD", "PAYPAL", "BANK_TRANSFER", "COD"]
-CARRIERS = ["FedEx", "UPS", "DHL", "USPS"]
-RETURN_REASONS = ["DEFECTIVE", "WRONG_ITEM", "NOT_AS_EXPECTED", "CHANGED_MIND"]
-TIERS = ["Bronze", "Silver", "Gold", "Platinum", "Unknown"]
 
+def warehouse_checks(wh) -> list[Check]:
+    """The promises about built tables; ``wh`` has each table as an attribute."""
+    out = []
+    for table, key, severity in KEYS:
+        out.append(Check(table, f"not_null({key})", "error", F.col(key).isNull()))
+        out.append(Check(table, f"unique({key})", severity, checks.unique(getattr(wh, table), [key])))
+    for table, key, parent in REFERENCES:
+        # Few distinct keys are joined, not every row; each orphan counts with all its rows.
+        held = getattr(wh, table).groupBy(key).agg(F.count("*").alias("rows"))
+        orphans = checks.relationships(held, key, getattr(wh, parent).select(key).distinct(), key)
+        out.append(Check(table, f"has_parent({key})", "warn", orphans))
+    for table, key in HISTORIES:
+        out.append(Check(table, "versions_apart", "error", checks.exclusive_ranges(getattr(wh, table), "valid_from", "valid_to", [key])))
+    for table, rate in RATES:
+        out.append(Check(table, f"between_0_and_1({rate})", "error", ~F.col(rate).between(0, 1)))
+    return out
 
-def declarations(as_of: dt.date) -> list[Check]:
-    """The declared checks; ``as_of`` stands for "today" in no-future-date rules."""
-    today_key = as_of.year * 10000 + as_of.month * 100 + as_of.day
-    d: list[Check] = []
-    # bronze
-    def required(table, *cols):
-        return [_c(table, "not_null", c) for c in cols]
 
-    d += required("bronze_categories", "category_id", "category_name") + [_c("bronze_categories", "unique", "category_id")]
-    d += required("bronze_customers", "customer_id", "customer_email", "loyalty_tier", "valid_from", "is_current")
-    d += [_c("bronze_customers", "accepted_values", "loyalty_tier", values=TIERS[:-1])]
-    d += required("bronze_order_lines", "order_id", "product_id", "quantity")
-    d += required("bronze_orders", "order_id", "customer_id", "order_created_at", "order_status", "scd_id", "valid_from")
-    d += [_c("bronze_orders", "accepted_values", "order_status", values=ORDER_STATUSES),
-          _c("bronze_orders", "unique", "scd_id")]
-    d += required("bronze_payments", "payment_id", "order_id", "payment_method", "payment_status", "scd_id", "valid_from")
-    d += [_c("bronze_payments", "accepted_values", "payment_method", values=PAYMENT_METHODS),
-          _c("bronze_payments", "accepted_values", "payment_status", values=["SUCCESS", "FAILED", "REFUNDED"]),
-          _c("bronze_payments", "unique", "scd_id")]
-    d += required("bronze_products", "product_id", "product_name", "valid_from", "is_current")
-    d += required("bronze_returns", "return_id", "order_id", "return_reason", "return_status", "scd_id")
-    d += [_c("bronze_returns", "accepted_values", "return_reason", values=RETURN_REASONS),
-          _c("bronze_returns", "accepted_values", "return_status", values=["PENDING", "APPROVED", "REJECTED"]),
-          _c("bronze_returns", "unique", "scd_id")]
-    d += required("bronze_shipments", "shipment_id", "order_id", "carrier", "shipment_status", "scd_id")
-    d += [_c("bronze_shipments", "accepted_values", "carrier", values=CARRIERS),
-          _c("bronze_shipments", "accepted_values", "shipment_status", values=["IN_TRANSIT", "DELIVERED"]),
-          _c("bronze_shipments", "unique", "scd_id")]
-    d += required("bronze_suppliers", "supplier_id", "supplier_name", "contact_email", "country")
-    d += [_c("bronze_suppliers", "unique", "supplier_id")]
-    d += required("bronze_basket_orders", "order_id", "user_id", "eval_set", "_source_system")
-    d += [_c("bronze_basket_orders", "row_count", low=1), _c("bronze_basket_orders", "unique", "order_id"),
-          _c("bronze_basket_orders", "accepted_values", "eval_set", values=["prior", "train", "test"])]
-    d += required("bronze_basket_products", "product_id", "product_name", "aisle_id", "department_id")
-    d += [_c("bronze_basket_products", "row_count", low=1), _c("bronze_basket_products", "unique", "product_id")]
-    d += required("bronze_basket_departments", "department_id", "department_name")
-    d += [_c("bronze_basket_departments", "row_count", low=1), _c("bronze_basket_departments", "unique", "department_id"),
-          _c("bronze_basket_departments", "expression", "department_name", expr="department_name != ''")]
-    d += required("bronze_basket_aisles", "aisle_id", "aisle_name")
-    d += [_c("bronze_basket_aisles", "row_count", low=1), _c("bronze_basket_aisles", "unique", "aisle_id"),
-          _c("bronze_basket_aisles", "expression", "aisle_name", expr="aisle_name != ''")]
-    for split in ("prior", "train"):
-        scope = f"split_name = '{split}'"
-        d += [_c("bronze_basket_lines", "row_count", where=scope, low=1)]
-        d += [_c("bronze_basket_lines", "not_null", c, where=scope)
-              for c in ("order_id", "product_id", "add_to_cart_order", "reordered")]
-        d += [_c("bronze_basket_lines", "accepted_values", "reordered", where=scope, values=[0, 1])]
-    # calendar
-    d += [_c("dim_date", "row_count", equals=3653), _c("dim_date", "date_gaps", "full_date"),
-          _c("dim_date", "unique", "date_id"), _c("dim_date", "not_null", "date_id"),
-          _c("dim_date", "range", "date_id", low=20200101, high=20291231),
-          _c("dim_date", "range", "year", low=2020, high=2029),
-          _c("dim_date", "accepted_values", "quarter", values=[1, 2, 3, 4]),
-          _c("dim_date", "range", "month", low=1, high=12),
-          _c("dim_date", "range", "day_of_month", low=1, high=31),
-          _c("dim_date", "accepted_values", "day_of_week", values=[1, 2, 3, 4, 5, 6, 7]),
-          _c("dim_date", "accepted_values", "is_weekend", values=[0, 1])]
-    for col in ("year", "quarter", "month", "day_of_month", "day_of_week", "is_weekend"):
-        d.append(_c("dim_date", "not_null", col))
-    # dimensions
-    d += [_c("dim_customers", "unique_combination", columns=["natural_customer_id", "_source_system"]),
-          _c("dim_customers", "unique", "customer_sk"), _c("dim_customers", "not_null", "customer_sk"),
-          _c("dim_customers", "not_null", "natural_customer_id"),
-          _c("dim_customers", "unique", "email", severity="warn", where="email != 'Unknown'"),
-          _c("dim_customers", "not_null", "phone"),
-          _c("dim_customers", "accepted_values", "loyalty_tier", values=TIERS),
-          _c("dim_products", "unique_combination", columns=["natural_product_id", "_source_system"]),
-          _c("dim_products", "unique", "product_sk"), _c("dim_products", "not_null", "product_sk"),
-          _c("dim_products", "accepted_values", "_source_system", values=["shop", "basket"]),
-          _c("dim_products", "range", "current_price", low=0)]
-    for col in ("natural_product_id", "product_name", "category_name", "sub_category_name"):
-        d.append(_c("dim_products", "not_null", col))
-    d += [_c("dim_suppliers", "unique_combination", columns=["natural_supplier_id"]),
-          _c("dim_suppliers", "unique", "supplier_sk"), _c("dim_suppliers", "unique", "supplier_email"),
-          _c("dim_suppliers", "unique", "supplier_phone")]
-    for col in ("supplier_sk", "natural_supplier_id", "supplier_name", "supplier_email", "supplier_phone",
-                "supplier_country"):
-        d.append(_c("dim_suppliers", "not_null", col))
-    d += [_c("dim_warehouses", "unique", "warehouse_sk"), _c("dim_warehouses", "range", "capacity", low=100)]
-    for col in ("warehouse_sk", "natural_warehouse_id", "warehouse_name", "warehouse_location", "capacity"):
-        d.append(_c("dim_warehouses", "not_null", col))
-    # facts
-    d += [_c("fact_orders", "unique", "order_sk"), _c("fact_orders", "not_null", "order_sk"),
-          _c("fact_orders", "not_null", "customer_sk"),
-          _c("fact_orders", "expression", "total_amount", expr="total_amount >= 0"),
-          _c("fact_orders", "accepted_values", "order_status", values=ORDER_STATUSES + ["N/A"]),
-          _c("fact_orders", "relationships", "date_id", severity="warn", where=SHOP, to="dim_date", field="date_id"),
-          _c("fact_orders", "expression", "date_id", severity="warn", where="date_id != 0",
-             expr=f"date_id <= {today_key}"),
-          _c("fact_order_items", "unique", "order_item_sk", severity="warn", where=SHOP, limit=1),
-          _c("fact_order_items", "not_null", "order_item_sk"), _c("fact_order_items", "not_null", "order_sk"),
-          _c("fact_order_items", "not_null", "product_sk"),
-          _c("fact_order_items", "relationships", "order_sk", severity="warn", where=SHOP, limit=1,
-             to="fact_orders", field="order_sk"),
-          _c("fact_order_items", "relationships", "product_sk", severity="warn", where=SHOP, limit=1,
-             to="dim_products", field="product_sk"),
-          _c("fact_payments", "unique", "payment_sk"), _c("fact_payments", "not_null", "payment_sk"),
-          _c("fact_payments", "not_null", "order_sk"),
-          _c("fact_payments", "relationships", "order_sk", severity="warn", to="fact_orders", field="order_sk"),
-          _c("fact_payments", "accepted_values", "payment_status", values=["SUCCESS", "FAILED", "REFUNDED"]),
-          _c("fact_payments", "accepted_values", "payment_method", values=PAYMENT_METHODS),
-          _c("fact_shipments", "unique", "shipment_sk"), _c("fact_shipments", "not_null", "shipment_sk"),
-          _c("fact_shipments", "not_null", "order_sk"), _c("fact_shipments", "not_null", "warehouse_sk"),
-          _c("fact_shipments", "relationships", "order_sk", severity="warn", to="fact_orders", field="order_sk"),
-          _c("fact_shipments", "relationships", "warehouse_sk", to="dim_warehouses", field="warehouse_sk"),
-          _c("fact_shipments", "accepted_values", "shipment_status", values=["IN_TRANSIT", "DELIVERED"]),
-          _c("fact_shipments", "accepted_values", "carrier", values=CARRIERS),
-          _c("fact_returns", "unique", "return_sk"), _c("fact_returns", "not_null", "return_sk"),
-          _c("fact_returns", "not_null", "order_sk"),
-          _c("fact_returns", "relationships", "order_sk", to="fact_orders", field="order_sk"),
-          _c("fact_returns", "accepted_values", "return_status", values=["PENDING", "APPROVED", "REJECTED"]),
-          _c("fact_returns", "accepted_values", "return_reason", values=RETURN_REASONS)]
-    for table, entity_key, own_key in (("fact_orders_history", "natural_order_id", "order_sk"),
-                                       ("fact_payment_history", "natural_payment_id", "payment_sk"),
-                                       ("fact_shipment_history", "natural_shipment_id", "shipment_sk"),
-                                       ("fact_returns_history", "natural_return_id", "return_sk")):
-        d += [_c(table, "exclusive_ranges", partition=[entity_key], lower="valid_from", upper="valid_to_ts"),
-              _c(table, "expression", "valid_to_ts", expr="valid_to_ts >= valid_from"),
-              _c(table, "unique", "event_sk"), _c(table, "not_null", "event_sk"), _c(table, "not_null", own_key)]
-    # marts
-    d += [_c("customer_rfm", "unique", "customer_sk"), _c("customer_rfm", "not_null", "customer_sk"),
-          _c("customer_rfm", "accepted_values", "rfm_segment", values=["VIP", "Churned", "New", "Regular"]),
-          _c("returns_detail", "unique", "return_sk"), _c("returns_detail", "not_null", "return_sk"),
-          _c("returns_detail", "not_null", "order_sk"), _c("returns_detail", "not_null", "return_status"),
-          _c("fulfillment_times", "unique", "order_sk"), _c("fulfillment_times", "not_null", "order_sk"),
-          _c("sales_daily", "unique", "date_id"), _c("sales_daily", "not_null", "date_id"),
-          _c("product_performance", "unique", "product_sk"), _c("product_performance", "not_null", "product_sk"),
-          _c("sales_by_category", "not_null", "category_name"), _c("sales_by_category", "not_null", "year"),
-          _c("sales_by_category", "not_null", "month"),
-          _c("sales_by_category", "expression", "total_revenue", expr="total_revenue >= 0"),
-          _c("sales_by_category", "expression", "return_rate", expr="return_rate >= 0 AND return_rate <= 1"),
-          _c("payment_summary", "not_null", "date_id"), _c("payment_summary", "not_null", "payment_method"),
-          _c("payment_summary", "accepted_values", "payment_method", values=PAYMENT_METHODS),
-          _c("payment_summary", "expression", "success_rate", expr="success_rate >= 0 AND success_rate <= 1"),
-          _c("payment_summary", "expression", "failure_rate", expr="failure_rate >= 0 AND failure_rate <= 1"),
-          _c("returns_by_product", "unique", "product_sk"), _c("returns_by_product", "not_null", "product_sk"),
-          _c("returns_by_product", "expression", "return_rate", expr="return_rate >= 0 AND return_rate <= 1")]
-    return d
+def source_checks(domains: list, bounds: list, rules: list) -> list[Check]:
+    """The promises about source columns; faults there are known and only reported. A NULL passes."""
+    out = [Check(t, f"accepted_values({c})", "warn", ~F.col(c).isin(*values)) for t, c, values in domains]
+    for table, column, low, high, _ in bounds:
+        outside = F.col(column) < low if high is None else ~F.col(column).between(low, high)
+        out.append(Check(table, f"range({column})", "warn", outside, f"{column} IS NOT NULL"))
+    return out + [Check(t, f"holds({rule})", "warn", ~F.expr(predicate)) for t, rule, predicate in rules]
 
 
-def build(decls: list[Check], tables: dict[str, DataFrame]) -> list[tuple]:
-    """Checks ready to run: (table, check, severity, kind, payload, where, limit).
+def run(suite: list[Check], tables) -> DataFrame:
+    """One row per check with its failures and status; ``tables(name)`` gives a table's rows.
 
-    ``kind`` is ``row`` with payload (rows, predicate true on a failing row),
-    or ``set`` with the failing rows, already scoped by ``where``.
+    All predicates on one table are tested in a single scan of it.
     """
-    out = []
-    for c in decls:
-        df = tables[c.table]
-        scoped = df.where(c.where) if (c.where and c.kind not in ROW_KINDS) else df
-        if c.kind in ROW_KINDS:
-            out.append((c.table, c.name, c.severity, "row", (df, _failing(c)), c.where, c.limit))
+    parts, by_table = [], {}
+    for c in suite:
+        if isinstance(c.failing, Column):
+            by_table.setdefault(c.table, []).append(c)
             continue
-        if c.kind == "unique":
-            failing = checks.unique(scoped, [c.column])
-        elif c.kind == "unique_combination":
-            failing = checks.unique(scoped, list(c.options["columns"]))
-        elif c.kind == "relationships":
-            failing = checks.relationships(scoped, c.column, tables[c.options["to"]], c.options["field"])
-        elif c.kind == "exclusive_ranges":
-            failing = checks.exclusive_ranges(
-                scoped, c.options["lower"], c.options["upper"], list(c.options["partition"])
-            )
-        elif c.kind == "row_count":
-            low = c.options.get("equals", c.options.get("low"))
-            high = c.options.get("equals", c.options.get("high"))
-            failing = checks.row_count_between(scoped, low, high).where(~F.col("passed"))
-        elif c.kind == "date_gaps":
-            failing = checks.date_gaps(scoped, c.column)
-        else:
-            raise ValueError(f"unknown check kind {c.kind!r}")
-        out.append((c.table, c.name, c.severity, "set", failing, c.where, c.limit))
-    return out
-
-
-ROW_KINDS = {"not_null", "accepted_values", "expression", "range"}
-
-
-def _failing(c: Check) -> Column:
-    col = F.col(c.column)
-    if c.kind == "not_null":
-        return col.isNull()
-    if c.kind == "accepted_values":
-        return col.isNotNull() & ~col.isin(*c.options["values"])
-    if c.kind == "expression":
-        return F.coalesce(~F.expr(c.options["expr"]), F.lit(False))
-    if c.kind == "range":
-        bad = F.lit(False)
-        if c.options.get("low") is not None:
-            bad = bad | (col < F.lit(c.options["low"]))
-        if c.options.get("high") is not None:
-            bad = bad | (col > F.lit(c.options["high"]))
-        return col.isNotNull() & bad
-    raise ValueError(c.kind)
+        times = F.col("rows") if "rows" in c.failing.columns else F.lit(1)
+        counted = c.failing.agg(F.coalesce(F.sum(times), F.lit(0)).alias("failures"), F.min(F.to_json(F.struct("*"))).alias("example"))
+        parts.append(_summary(counted.select(F.struct(*_labels(c), "failures", "example").alias("r"))))
+    for table, held in by_table.items():
+        sums = []
+        for i, c in enumerate(held):
+            hit = F.coalesce(c.failing & F.expr(c.scope or "true"), F.lit(False))
+            sums += [F.count_if(hit).alias(f"n{i}"), F.min(F.when(hit, F.to_json(F.struct("*")))).alias(f"e{i}")]
+        rows = [F.struct(*_labels(c), F.col(f"n{i}").alias("failures"), F.col(f"e{i}").alias("example")) for i, c in enumerate(held)]
+        parts.append(_summary(tables(table).agg(*sums).select(F.explode(F.array(*rows)).alias("r"))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+
+
+def _labels(c: Check) -> list[Column]:
+    named = {"table_name": c.table, "check_name": c.name, "severity": c.severity, "scope": c.scope}
+    return [F.lit(v).cast("string").alias(k) for k, v in named.items()] + [F.lit(1).alias("row_limit")]
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    return rows.select("r.*").withColumn("failures", F.col("failures").cast("bigint"))

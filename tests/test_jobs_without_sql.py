@@ -116,21 +116,27 @@ def test_refresh_equals_full_rebuild_and_restarts(spark, small):
 def test_quality_report_flags_planted_faults(spark, small):
     wh = Warehouse(spark, small)
     report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh).collect()}
-    assert report[("dim_date", "row_count() = 3653")].status == "pass"
-    assert report[("fact_orders_history", "exclusive_ranges()")].failures == 0
-    assert report[("bronze", "row_counts_match_source")].status == "pass"
-    # Made up for the test: a customer dimension with a repeated key, a NULL
-    # phone and a tier outside the declared values.
-    bad = wh.dim_customers.unionByName(
-        wh.dim_customers.limit(1).withColumn("phone", F.lit(None).cast("string")).withColumn("loyalty_tier", F.lit("Diamond"))
-    )
-    wh.__dict__["dim_customers"] = bad
+    assert {r.status for r in report.values() if r.severity == "error"} == {"pass"}
+    before = report[("fact_order_items", "has_parent(order_sk)")].failures
+    # Made up for the test: a repeated customer, and three lines of an order that doesn't exist.
+    wh.__dict__["dim_customers"] = wh.dim_customers.unionByName(wh.dim_customers.limit(1))
+    lost = wh.fact_order_items.limit(3).withColumn("order_sk", F.lit("no such order"))
+    wh.__dict__["fact_order_items"] = wh.fact_order_items.unionByName(lost)
     report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh).collect()}
     assert report[("dim_customers", "unique(customer_sk)")].status == "error"
-    assert report[("dim_customers", "not_null(phone)")].failures == 1
-    assert report[("dim_customers", "accepted_values(loyalty_tier)")].failures == 1
-    scoped = report[("fact_order_items", "relationships(order_sk where _source_system = 'shop') -> fact_orders.order_sk")]
-    assert scoped.row_limit == 1 and scoped.failures <= 1
+    orphans = report[("fact_order_items", "has_parent(order_sk)")]
+    assert orphans.failures == before + 3 and orphans.example and orphans.status == "warn"
+
+
+def test_a_loaded_null_is_reported_as_loaded(spark):
+    from shelfwise.plans import history
+
+    at = dt.datetime(2025, 1, 1)
+    schema = "order_id long, status string, total_amount decimal(12,2), updated_at timestamp_ntz, extracted_at timestamp_ntz"
+    loaded = spark.createDataFrame([(1, None, None, at, at)], schema)
+    current = spark.createDataFrame([(1, "DELIVERED", None, at, at), (2, "SHIPPED", None, at, at)], schema)
+    got = {r.order_id: (r.status, r.missed) for r in history.lookback_missed(loaded, current).collect()}
+    assert got[1] == (None, True) and got[2][0] == "SHIPPED"
 
 
 def test_not_null_and_key_audit_on_built_rows(spark):
