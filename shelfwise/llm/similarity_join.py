@@ -9,7 +9,11 @@ from large regions to small ones:
    always share one of their rarest shingles. For each such shingle, the first
    set that has it is a pivot, and the sets around it form the pivot's region.
    Every linked pair meets in a region.
-2. Within a region, a few of its sets serve as pivots again. Each set belongs to
+2. Each set is first joined in one region only, its home. That already connects
+   most groups of near copies. A region that was home to all its sets, or whose
+   sets are all connected by then, has nothing to add; only the others are joined
+   whole, with the sets at their borders copied in.
+3. Within a region, a few of its sets serve as pivots again. Each set belongs to
    the cell of its nearest pivot; by the triangle inequality, partners of a cell's
    sets lie in a window of distances around them, so only those are copied in.
    Cells are split again until they are small, and then compared exactly.
@@ -24,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -120,7 +124,7 @@ def _rare_shingles(levels: np.ndarray, parts: int) -> Callable[[Iterator[pa.Reco
 
 
 def _regions(rows: pa.Table) -> pa.Table:
-    """``(pivot, member)``: the sets that share a shingle with the first set that has it.
+    """``(pivot, member, n)``: the sets, of n shingles, that share a shingle with the first set that has it.
 
     Sets are kept apart where their sizes alone rule out a link. So are two
     sets that have too little left, from their first common shingle on.
@@ -139,8 +143,11 @@ def _regions(rows: pa.Table) -> pa.Table:
     size[size == 2] = np.where(7 * np.minimum(left[pair], left[pair + 1]) >= 3 * (n[pair] + n[pair + 1]), 2, 0)
     count = np.diff(np.append(start, len(group)))
     shared = np.repeat(size > 1, count)
-    pivot, member = distinct(np.repeat(owner[start], count)[shared], owner[shared])
-    return pa.table({"pivot": pivot, "member": member})
+    pivot, member, n = np.repeat(owner[start], count)[shared], owner[shared], n[shared]
+    order = np.lexsort((member, pivot))
+    pivot, member, n = pivot[order], member[order], n[order]
+    new = np.append(True, (pivot[1:] != pivot[:-1]) | (member[1:] != member[:-1]))[: len(pivot)]
+    return pa.table({"pivot": pivot[new], "member": member[new], "n": n[new]})
 
 
 def _without_inner(regions: DataFrame) -> DataFrame:
@@ -161,7 +168,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = batch.column("member").slice(t.first, len(t)).to_numpy(zero_copy_only=False)
             mine = np.flatnonzero(ids == wanted)  # a doc_id may stand on several texts
             packed = [value[ends[i] - n[i] : ends[i]].tobytes() for i in mine]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[mine]), pa.array(packed, pa.binary())], ["member", "shingles"])
+            cells = batch.column("cells").take(pa.array(mine + t.first))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[mine]), pa.array(packed, pa.binary()), cells], ["member", "shingles", "cells"])
 
 
 class Region:
@@ -247,6 +255,53 @@ def _links(rows: pa.Table) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
 
+CELL = ["pivot", "low", "high"]  # a region, and the two of its blocks that are joined
+
+
+def _blocks() -> Column:
+    """Into how many blocks a region is cut, so that a task can join two of them."""
+    return F.greatest(F.ceil(F.sum("n") / REGION_SHINGLES), F.ceil(F.count("*") / REGION_SETS)).cast("int").alias("blocks")
+
+
+def _home_cells(regions: DataFrame) -> DataFrame:
+    """Every set in its home; the pivot itself is in each block of its region."""
+    others = regions.where("pivot = home AND member != pivot")
+    sizes = others.groupBy("pivot").agg(_blocks())
+    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    around = others.join(sizes, "pivot").select("pivot", block.alias("low"), block.alias("high"), "member")
+    pivots = sizes.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))
+    return around.union(pivots.select("pivot", "low", F.col("low").alias("high"), F.col("pivot").alias("member")))
+
+
+def _whole_cells(regions: DataFrame) -> DataFrame:
+    """Every set in all of its regions; of a region in several blocks, each pair of blocks is a cell."""
+    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    dealt = regions.join(regions.groupBy("pivot").agg(_blocks()), "pivot").select(
+        "pivot", "member", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    )
+    return dealt.select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "member")
+
+
+def _unconnected(regions: DataFrame, roots: DataFrame) -> DataFrame:
+    """The regions that may hold links between components: not all their sets are connected, nor were joined at home."""
+    root = F.coalesce("root", "member")
+    known = regions.join(roots, regions["member"] == roots["node"], "left").groupBy("pivot")
+    known = known.agg(
+        F.min(root).alias("a"), F.max(root).alias("b"), F.max(F.expr("home != pivot AND member != pivot")).alias("guests"), _blocks()
+    )
+    return regions.join(known.where("a != b AND (guests OR blocks > 1)").select("pivot"), "pivot", "left_semi")
+
+
+def _joined(docs: DataFrame, classes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The links ``(a, b)`` within each cell. The shingles of a set go straight from its text to its cells."""
+    places = cells.groupBy("member").agg(F.collect_list(F.struct(*CELL)).alias("cells"))
+    places = places.join(classes.select(F.col("set").alias("member"), F.col("doc_id").alias("_id")), "member")
+    sets = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).select("member", "text", "cells")
+    kinds = "member long, shingles binary, cells array<struct<pivot: long, low: int, high: int>>"
+    sets = sets.mapInArrow(_full_sets, kinds).select("member", "shingles", F.explode("cells").alias("cell"))
+    return sets.select("cell.*", "member", "shingles").groupBy(*CELL).applyInArrow(_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -271,25 +326,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     total = known.agg(F.sum("n")).first()[0] or 0
     parts = max(1, -(-total // (4 * PART_ENTRIES)))
     rare = docs.mapInArrow(_rare_shingles(levels, parts), "part int, keys binary, sets binary, sizes binary")
-    regions = rare.groupBy("part").applyInArrow(_regions, "pivot long, member long").distinct()
-    regions = stages.store(_without_inner(stages.store(regions, "all-regions")), "regions")
-
-    wanted = regions.select("member").distinct().join(classes.withColumnRenamed("set", "member"), "member")
-    wanted = wanted.select("member", F.col("doc_id").alias("_id"))
-    sets = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("member", "text")
-    sets = stages.store(sets.mapInArrow(_full_sets, "member long, shingles binary"), "sets")
-
-    # A region beyond one task's share is cut into blocks, and each pair of blocks is joined by itself.
-    sizes = regions.join(classes.select(F.col("set").alias("member"), "n"), "member").groupBy("pivot")
-    sizes = sizes.agg(
-        F.greatest(F.ceil(F.sum("n") / REGION_SHINGLES), F.ceil(F.count("*") / REGION_SETS)).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    dealt = regions.join(sizes, "pivot").select(
-        "pivot", "member", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    dealt = dealt.select("pivot", "member", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = dealt.join(sets, "member").groupBy("pivot", "low", "high").applyInArrow(_links, "a long, b long")
+    regions = rare.groupBy("part").applyInArrow(_regions, "pivot long, member long, n long").distinct()
+    regions = regions.withColumn("home", F.min("pivot").over(Window.partitionBy("member")))
+    regions = stages.store(regions, "regions")
+
+    roots = connected_components(_joined(docs, classes, _home_cells(regions)), Stages(spark, "similarity-homes"))
+    regions = stages.store(_unconnected(regions, roots), "unconnected-regions")
+    regions = stages.store(_without_inner(regions), "outer-regions")
+    links = _joined(docs, classes, _whole_cells(regions)).union(roots)
     roots = connected_components(links, stages)
 
     found = known.join(roots, known["set"] == roots["node"], "left")
