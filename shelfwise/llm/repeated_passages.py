@@ -56,6 +56,11 @@ def record_batch(columns: dict[str, pa.Array], schema: list[str]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(arrays, schema)
 
 
+def findings(owner: np.ndarray, parts: int, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Entries packed for groups of documents: a row for each document would be far more rows than there is to say."""
+    return packed_by_owner((mix(owner.astype(U)) % U(parts)).astype(np.int64), owner, **columns)
+
+
 PROBE_SCHEMA = ["part", "keys", "owners", "times", "group", "hits"]
 
 
@@ -79,7 +84,7 @@ def _probes(parts: int):
                 if often.any():
                     local = order[often]
                     low = value[local].astype(np.uint32)
-                    yield record_batch({k if k == "group" else "hits": x for k, x in packed(ids[w.doc[at[local]]], hits=low).items()}, PROBE_SCHEMA)
+                    yield record_batch(findings(ids[w.doc[at[local]]], parts, hits=low), PROBE_SCHEMA)
                 one = order[first]
                 key = value[one] | np.bitwise_or.reduceat(indexed[order], first) if len(order) else value
                 key, owner = key.copy(), ids[w.doc[at[one]]]
@@ -89,7 +94,7 @@ def _probes(parts: int):
     return emit
 
 
-def _hits(rows: pa.Table) -> pa.Table:
+def _hits(rows: pa.Table, parts: int) -> pa.RecordBatch:
     """The windows of each text that are a block of another place, or the other way round."""
     key, owner = unpacked(rows["keys"], U), owners(rows)
     order = np.argsort(key, kind="stable")
@@ -98,8 +103,8 @@ def _hits(rows: pa.Table) -> pa.Table:
     size = np.diff(np.append(start, len(key)))
     indexed = np.bitwise_or.reduceat(key & U(1), start) if len(key) else key
     hit = np.repeat((size > 1) & (indexed == 1), size)
-    out = packed(owner[hit], hits=(key[hit] & ~U(1)).astype(np.uint32))
-    return pa.table({"group": out["group"].cast(pa.int64()), "hits": out["hits"]})
+    found = findings(owner[hit], parts, hits=(key[hit] & ~U(1)).astype(np.uint32))
+    return record_batch(found, ["group", "owners", "times", "hits"])
 
 
 PASSAGE_SCHEMA = ["part", "keys", "more", "starts", "owners", "times", "group", "removed"]
@@ -129,7 +134,7 @@ def _extended(parts: int):
                 # A passage at the place of the first one is the same place: its row is repeated.
                 first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
                 old = (owner != owner[first]) | (start != start[first])
-                yield _removed(owner[old], start[old], value[old], PASSAGE_SCHEMA)
+                yield record_batch(_removed(owner[old], start[old], value[old], parts), PASSAGE_SCHEMA)
                 value, more, owner, start = value[new], more[new], owner[new], start[new]
                 part = (mix(value) % U(parts)).astype(np.int32)
                 sent = packed_by_owner(part, owner, keys=value, more=more, starts=start)
@@ -138,13 +143,12 @@ def _extended(parts: int):
     return emit
 
 
-def _removed(owner: np.ndarray, start: np.ndarray, value: np.ndarray, schema: list[str]) -> pa.RecordBatch:
+def _removed(owner: np.ndarray, start: np.ndarray, value: np.ndarray, parts: int) -> dict[str, pa.Array]:
     """Repeated passages by text: the place and, since a doc_id may stand on several texts, half of the hash."""
-    out = packed(owner, removed=(start.astype(U) << U(32)) | (value & U(0xFFFFFFFF)))
-    return record_batch({"group": out["group"].cast(pa.int64()), "removed": out["removed"]}, schema)
+    return findings(owner, parts, removed=(start.astype(U) << U(32)) | (value & U(0xFFFFFFFF)))
 
 
-def _later(rows: pa.Table) -> pa.Table:
+def _later(rows: pa.Table, parts: int) -> pa.RecordBatch:
     """All passages but the first of each, by doc_id and place."""
     value, more = unpacked(rows["keys"], U), unpacked(rows["more"], np.uint32)
     start, owner = unpacked(rows["starts"], np.uint32), owners(rows)
@@ -154,7 +158,7 @@ def _later(rows: pa.Table) -> pa.Table:
     new[1:] = (value[1:] != value[:-1]) | (more[1:] != more[:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     old = (owner != owner[first]) | (start != start[first])
-    return pa.Table.from_batches([_removed(owner[old], start[old], value[old], ["group", "removed"])])
+    return record_batch(_removed(owner[old], start[old], value[old], parts), ["group", "owners", "times", "removed"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,27 +217,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     kinds = "part int, keys binary, owners binary, times binary, group long, hits binary"
     probes = docs.mapInArrow(_probes(parts), kinds)
-    found = _both(probes, _hits, "hits")
-    found = stages.store(found, "hits")
+    found = _by_document(stages.store(_both(probes, _hits, "hits", parts), "hits"), "hits", np.uint32)
 
     kinds = "part int, keys binary, more binary, starts binary, owners binary, times binary, group long, removed binary"
     passages = with_entries(docs, found, "hits", "inner").mapInArrow(_extended(parts), kinds)
-    repeats = stages.store(_both(passages, _later, "removed"), "repeats")
+    repeats = _by_document(stages.store(_both(passages, _later, "removed", parts), "repeats"), "removed", U)
     return with_entries(docs, repeats, "removed", "left").mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, kept string"
     )
 
 
-def _both(sent: DataFrame, compare, name: str) -> DataFrame:
+def _both(sent: DataFrame, compare, name: str, parts: int) -> DataFrame:
     """What one slice found by itself, and what comparing the slices finds; every row goes to its part once."""
 
     def either(rows: pa.Table) -> pa.Table:
-        known = rows.filter(pa.compute.is_null(rows["part"])).select(["group", name])
-        return pa.concat_tables([known, compare(rows.filter(pa.compute.is_valid(rows["part"])))])
+        known = rows.filter(pa.compute.is_null(rows["part"])).select(["group", "owners", "times", name])
+        found = compare(rows.filter(pa.compute.is_valid(rows["part"])), parts)
+        return pa.concat_tables([known, pa.Table.from_batches([found])])
+
+    # Known findings only pass through, spread as evenly as their documents.
+    to = F.coalesce(F.col("part").cast("long"), F.col("group"))
+    kinds = f"group long, owners binary, times binary, {name} binary"
+    return sent.groupBy(to.alias("to")).applyInArrow(lambda rows: either(rows), kinds)
+
+
+def _by_document(found: DataFrame, name: str, dtype: type) -> DataFrame:
+    """Findings of groups of documents as a row for each document, ``group`` being its doc_id."""
+
+    def regroup(rows: pa.Table) -> pa.Table:
+        out = packed(owners(rows), **{name: unpacked(rows[name], dtype)})
+        return pa.table({"group": out["group"].cast(pa.int64()), name: out[name]})
 
-    # Known findings only pass through: they are spread evenly.
-    to = F.coalesce(F.col("part"), F.pmod(F.xxhash64("group"), F.lit(1 << 20)).cast("int") % 64)
-    return sent.groupBy(to.alias("to")).applyInArrow(lambda rows: either(rows), f"group long, {name} binary")
+    return found.groupBy("group").applyInArrow(lambda rows: regroup(rows), f"group long, {name} binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
