@@ -60,33 +60,26 @@ def snapshot_versions(
     )
 
 
-def history_mark(history: DataFrame) -> dt.datetime | None:
-    """Latest run already reflected in a stored history (one row to the driver)."""
-    row = history.agg(F.max("scd_updated_at").alias("m")).first()
-    return None if row is None else row["m"]
-
-
 def snapshot_apply(
     history: DataFrame | None,
     images: DataFrame,
     key: str,
     checked: Sequence[str],
     columns: Sequence[str],
+    mark: dt.datetime | None,
     run_column: str = "extracted_at",
-    mark: dt.datetime | None = None,
 ) -> DataFrame:
     """Apply extract runs newer than the stored history to that history.
 
-    Runs at or before ``mark`` (by default the latest version time stored) are
-    already reflected in the history and are rejected, which makes replaying a
-    run a no-op. Closed versions and open versions of keys absent from the new
+    ``mark`` is the last run applied to the history, None before the first. It
+    can't be read off the versions, since a run without changes opens none. Runs
+    at or before it are rejected: a replayed run is a no-op, and an older one
+    can't become the current state. Closed versions and open versions of keys absent from the new
     runs pass through untouched; each touched key's open version is re-derived
     together with its new images, so its ``scd_id`` and ``valid_from`` stay.
     """
     if history is None:
         return snapshot_versions(images, key, checked, columns, run_column)
-    if mark is None:
-        mark = history_mark(history)
     fresh = images if mark is None else images.where(F.col(run_column) > ts_lit(mark))
     touched = fresh.select(key).distinct()
     is_open = F.col("valid_to").isNull()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ts_lit
-from shelfwise.operators.incremental import changed_since, latest_image, upsert
+from shelfwise.operators.incremental import changed_since, high_watermark, latest_image, upsert
 from shelfwise.plans.snapshots import snapshot_increment
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -65,9 +65,11 @@ def resume_snapshot(store: Store, entity: str, extracts: DataFrame, stop: dt.dat
     """
     before = extracts.where(F.col("extracted_at") < ts_lit(stop))
     after = extracts.where(F.col("extracted_at") >= ts_lit(stop))
-    first = store(snapshot_increment(entity, None, before), f"{entity}_run1")
-    second = store(snapshot_increment(entity, first, after), f"{entity}_run2")
-    return store(snapshot_increment(entity, second, after), f"{entity}_rerun2")
+    first = store(snapshot_increment(entity, None, before, None), f"{entity}_run1")
+    mark = high_watermark(before, "extracted_at")
+    second = store(snapshot_increment(entity, first, after, mark), f"{entity}_run2")
+    mark = high_watermark(after, "extracted_at") or mark
+    return store(snapshot_increment(entity, second, after, mark), f"{entity}_rerun2")
 
 
 def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
@@ -90,17 +92,18 @@ def snapshot_by_runs(store: Store, entity: str, extracts: DataFrame) -> DataFram
     """
     bounds = extracts.agg(F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi")).first()
     if bounds["lo"] is None:
-        return snapshot_increment(entity, None, extracts)
+        return snapshot_increment(entity, None, extracts, None)
     starts = month_starts(bounds["lo"], bounds["hi"])
-    history = None
+    history = mark = None
     step = extracts
     for i, start in enumerate(starts):
         end = starts[i + 1] if i + 1 < len(starts) else None
         step = extracts.where(F.col("extracted_at") >= ts_lit(start))
         if end is not None:
             step = step.where(F.col("extracted_at") < ts_lit(end))
-        history = store(snapshot_increment(entity, history, step), f"{entity}_step{i:03d}")
-    return store(snapshot_increment(entity, history, step), f"{entity}_replay")
+        history = store(snapshot_increment(entity, history, step, mark), f"{entity}_step{i:03d}")
+        mark = high_watermark(step, "extracted_at") or mark
+    return store(snapshot_increment(entity, history, step, mark), f"{entity}_replay")
 
 
 def stored(spark: SparkSession, new_dir: Callable[[str], str]) -> Store:

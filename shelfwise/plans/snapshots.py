@@ -76,9 +76,9 @@ def snapshot_increment(
     entity: str,
     history: DataFrame | None,
     extracts: DataFrame,
-    mark: dt.datetime | None = None,
+    mark: dt.datetime | None,
 ) -> DataFrame:
-    """Stored history advanced by the extract runs it has not seen yet."""
+    """Stored history advanced by the extract runs after ``mark``, the last one applied to it."""
     spec = SNAPSHOTS[entity]
-    out = snapshot_apply(history, extracts, spec.key, spec.checked, spec.columns, mark=mark)
+    out = snapshot_apply(history, extracts, spec.key, spec.checked, spec.columns, mark)
     return _typed(spec, out)

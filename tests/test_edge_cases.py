@@ -108,19 +108,28 @@ def test_scd2_incremental_equals_bulk_and_replay(spark):
         (1, 10, "DELIVERED", Decimal("5.00"), T(2024, 1, 4)),
     ])
     bulk = snapshot_versions(ex, "order_id", ["status", "total_amount"], COLS)
-    hist = None
+    hist = mark = None
     for day in (1, 2, 3, 4):
         run = ex.where(F.col("extracted_at") == T(2024, 1, day))
-        applied = snapshot_apply(hist, run, "order_id", ["status", "total_amount"], COLS)
+        applied = snapshot_apply(hist, run, "order_id", ["status", "total_amount"], COLS, mark)
         hist = spark.createDataFrame(applied.collect(), applied.schema)
+        mark = T(2024, 1, day)
     assert set(map(tuple, hist.collect())) == set(map(tuple, bulk.collect()))
     replay = snapshot_apply(hist, ex.where(F.col("extracted_at") == T(2024, 1, 2)), "order_id",
-                            ["status", "total_amount"], COLS)
+                            ["status", "total_amount"], COLS, mark)
     assert set(map(tuple, replay.collect())) == set(map(tuple, bulk.collect()))
     # order 2 never reappears and stays open
     assert bulk.where((F.col("order_id") == 2) & F.col("valid_to").isNull()).count() == 1
 
 
+def test_scd2_rejects_a_run_older_than_the_last_one_applied(spark):
+    run = lambda day, status: _extracts(spark, [(1, 10, status, Decimal("5.00"), T(2024, 1, day))])
+    apply = lambda hist, images, mark: snapshot_apply(hist, images, "order_id", ["status", "total_amount"], COLS, mark)
+    hist = apply(apply(None, run(1, "PENDING"), None), run(3, "PENDING"), T(2024, 1, 1))
+    late = apply(hist, run(2, "SHIPPED"), T(2024, 1, 3))
+    assert _versions(late) == {(1, "PENDING", T(2024, 1, 1), None)}
+
+
 def test_changed_since_and_mark(spark):
     df = spark.createDataFrame(
         [(1, T(2025, 6, 30, 23, 59, 59)), (2, T(2025, 7, 1)), (3, T(2025, 7, 1, 0, 0, 1))], "id int, updated_at timestamp_ntz"
