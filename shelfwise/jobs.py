@@ -180,6 +180,11 @@ def dim_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).dim_warehouses
 
 
+def dim_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees with trimmed names and email, and the key of their warehouse."""
+    return _wh(spark, folder).dim_employees
+
+
 def normalize_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Latest tier spelling per customer next to its standard form."""
     latest = latest_image(_wh(spark, folder).src.shop_customers, ["customer_id"], "updated_at")

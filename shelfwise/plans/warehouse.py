@@ -123,6 +123,10 @@ class Warehouse:
     def dim_warehouses(self) -> DataFrame:
         return dimensions.dim_warehouses(dimensions.warehouses_from_shipments(self.src.shipment_extracts))
 
+    @cached_property
+    def dim_employees(self) -> DataFrame:
+        return dimensions.dim_employees(self.src.shop_employees)
+
     # facts -------------------------------------------------------------------
     @cached_property
     def fact_orders(self) -> DataFrame:

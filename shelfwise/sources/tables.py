@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -117,6 +118,15 @@ SCHEMAS: dict[str, StructType] = {
         ("updated_at", TS),
         ("extracted_at", TS),
     ),
+    "shop_employees": _schema(
+        ("employee_id", LongType()),
+        ("first_name", StringType()),
+        ("last_name", StringType()),
+        ("email", StringType()),
+        ("hire_date", DateType()),
+        ("warehouse_id", LongType()),
+        ("updated_at", TS),
+    ),
     "basket_orders": _schema(
         ("order_id", LongType()),
         ("user_id", LongType()),

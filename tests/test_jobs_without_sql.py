@@ -149,6 +149,17 @@ def test_not_null_and_key_audit_on_built_rows(spark):
     assert checks.unique(df, ["id"]).first().occurrences == 2
 
 
+def test_dim_employees_keeps_every_employee_with_trimmed_text(spark, small):
+    rows = {r["natural_employee_id"]: r for r in jobs.dim_employees(spark, small).collect()}
+    source = spark.read.parquet(f"{small}/shop_employees.parquet").collect()
+    assert len(rows) == len(source)
+    for e in source:
+        row = rows[str(e["employee_id"])]
+        assert row["hire_date"] == e["hire_date"]
+        for c in ("first_name", "last_name", "email"):
+            assert row[c] == (e[c] if e[c] is None else e[c].strip(" "))
+
+
 def test_dim_warehouses_from_shipments(spark, small):
     out = jobs.dim_warehouses(spark, small)
     ids = {r.natural_warehouse_id for r in out.collect()}
