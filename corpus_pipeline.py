@@ -35,8 +35,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Says how many words of each document the mix of sources takes; those it leaves out go."""
-    return mixing.mix(docs).where("taken > 0")
+    """Takes blocks of words from each source up to its target, repeated where a source is too small."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,11 +24,12 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
 MOST_SHARDS = 4096  # of one source; beyond it shards grow instead
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; NULL has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def apportion(votes: list[float], seats: int) -> list[int]:
@@ -77,16 +79,18 @@ def mix(
     block_words: int = BLOCK_WORDS,
     seed: int = 17,
 ) -> DataFrame:
-    """Adds ``size``, ``source_size``, ``target`` and ``taken`` (words) to every document.
+    """Adds ``size``, ``source_size``, ``target`` and ``taken`` (words) and ``ranges`` to every document.
 
     Sources, in code point order with NULL last, take ``weights`` in turn and
     share the total size; no target exceeds ``most_repeats`` times its source's
-    size. ``taken`` counts a word as often as the mix repeats it. The same
+    size. ``taken`` counts a word as often as the mix repeats it. ``ranges``
+    says which words these are: from word ``start`` up to, not with, word
+    ``end``, each taken ``times`` times; no range crosses the edge of a block. The same
     documents and seed give the same result, however they are partitioned;
     exactly repeated rows are dealt with one by one. A text without words has
     size 0 and nothing taken. Input columns of the added names are replaced.
     """
-    added = ("size", "source_size", "target", "taken")
+    added = ("size", "source_size", "target", "taken", "ranges")
     docs = docs.drop(*added).withColumn("size", word_count(F.col("text")))
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     cell = F.pmod(F.shiftright(order, 20), F.lit(MOST_SHARDS)).cast("int")
@@ -136,10 +140,69 @@ def mix(
         return f"(({picked_before(block)}) * {block_words} + {inside})"
 
     taken = F.expr(f"_passes * size + {words_before('_end')} - {words_before('_end - size')}")
-    out = placed.withColumn("taken", taken)
+    times = f"_passes + {picked_before('b + 1')} - {picked_before('b')}"
+    ranges = F.expr(f"""
+        filter(
+            transform(
+                sequence((_end - size) div {block_words}, (_end - 1) div {block_words}),
+                b -> named_struct(
+                    'start', greatest(b * {block_words} - _end + size, 0L),
+                    'end', least((b + 1) * {block_words} - _end + size, size),
+                    'times', {times}
+                )
+            ),
+            r -> r.end > r.start and r.times > 0
+        )""")
+    out = placed.withColumns({"taken": taken, "ranges": ranges})
     return out.select(*[c for c in out.columns if not c.startswith("_") or c in docs.columns])
 
 
+def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
+    """The words of some ranges with the white space between them; a line break stands for words left out."""
+    words = [m.span() for m in re.finditer(WORD, text)]
+    joined: list[list[int]] = []
+    for start, end in ranges:
+        if joined and joined[-1][1] == start:
+            joined[-1][1] = end
+        else:
+            joined.append([start, end])
+    return "\n".join(text[words[start][0] : words[end - 1][1]] for start, end in joined)
+
+
+def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
+    """The mix itself: the words that ``mix`` takes, as texts; ``options`` are those of ``mix``.
+
+    A document has one row for each time that any of its words is taken,
+    numbered by ``copy`` from 1. A row's text is the whole document if all its
+    words are taken that often, and else the blocks that are. ``size`` counts the
+    row's words, so the sizes of a source add up to about its ``target``;
+    ``n_chars``, if there, follows the text.
+    """
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                None if t is None else cut_words(t, [(r["start"], r["end"]) for r in rs])
+                for t, rs in zip(text, ranges, strict=True)
+            ],
+            dtype=object,
+        )
+
+    one, most = F.lit(1).cast("long"), F.array_max(F.transform("ranges", lambda r: r["times"]))
+    rows = mix(docs.drop("copy"), **options).where("taken > 0").withColumn("copy", F.explode(F.sequence(one, most)))
+    rows = rows.withColumn("ranges", F.filter("ranges", lambda r: r["times"] >= F.col("copy")))
+    words = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    rows = rows.withColumn("_words", words)
+    partly = F.col("_words") < F.col("size")  # whole texts need no cutting
+    part = cut(F.when(partly, F.col("text")), F.when(partly, F.col("ranges")))
+    out = rows.withColumns({"text": F.coalesce(part, F.col("text")), "size": F.col("_words")})
+    if "n_chars" in docs.columns:
+        known = F.col("n_chars").isNotNull()
+        out = out.withColumn("n_chars", F.when(known, F.length("text").cast(docs.schema["n_chars"].dataType)))
+    return out.drop("_words", "ranges", "taken")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size, its source's size and target, and how many of its words the mix takes."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")

@@ -190,6 +190,35 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_texts_hold_the_words_that_are_taken(spark):
+    rng = random.Random(8)
+    sources = rng.choices(["a", "b", "c"], weights=[1, 3, 6], k=300)
+    texts = {i: " ".join(f"{i}-{w}" for w in range(rng.randint(0, 500))) for i in range(300)}
+    rows = [(i, texts[i], s, len(texts[i])) for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    mixed, out = mixing.mix(docs).toPandas(), mixing.mixed_texts(docs).toPandas()
+    words = Counter(w for t in out.text for w in t.split())
+    expected = Counter()
+    for doc, ranges in zip(mixed.doc_id, mixed.ranges, strict=True):
+        for r in ranges:
+            expected.update({f"{doc}-{w}": r["times"] for w in range(r["start"], r["end"])})
+    assert words == expected and sum(words.values()) == mixed.taken.sum()
+    assert (out["size"] == out.text.map(lambda t: len(t.split()))).all() and (out.n_chars == out.text.map(len)).all()
+    by = out.groupby("source").agg(size=("size", "sum"), target=("target", "first"))
+    assert len(by) == 3 and ((by["size"] - by.target).abs() < 0.01 * by.target + 200).all()
+    assert not out.duplicated(["doc_id", "copy"]).any() and out["copy"].max() > 1
+
+
+def test_pipeline_ends_with_the_words_of_the_mix(spark):
+    import corpus_pipeline
+
+    rows = [(i, "w " * 300, "abc"[i % 3]) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = corpus_pipeline.STAGES[-1][1](spark, docs, "").toPandas()
+    words = out.text.map(lambda t: len(t.split())).groupby(out.source).sum()
+    assert [words[s] / words.sum() for s in "abc"] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.01)
+
+
 def test_secrets_are_found_and_masked(spark):
     key, mixed = "AKIA" + "Q7" * 8, "x9Kd83JqLmZ0vTb27RpWn5Yc"
     text = f"é password = 'hunter2hunter2' {key} {'0a' * 16} {mixed} a-long-name-in-plain-words-2024 token: short"
