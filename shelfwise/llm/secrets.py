@@ -5,7 +5,8 @@ hexadecimal runs. Beside them, a window slides over every long unbroken string
 and keeps the Shannon entropy of the characters in it, updated by the one that
 enters and the one that leaves. Hexadecimal and mixed strings have their own
 bars, since fewer symbols can carry less. Strings on the allow-list, such as
-file paths, identifiers in words and placeholders, are left alone.
+file paths and identifiers in words, are left alone, and so are placeholders
+with the letters and digits joined to them; what else is in the string is not.
 """
 
 from __future__ import annotations
@@ -42,10 +43,13 @@ ALLOWED = re.compile(
     | [0-9]+                                        # digits alone: an id or a time
     | (?:[a-z]+|[0-9]{1,4})(?:[-_/+=](?:[a-z]+|[0-9]{1,4})?)*         # words and short numbers joined up
     | [0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}    # a UUID
-    | .*(?:example|sample|placeholder|xxxx|0000000).*                 # stands in for a key
     """,
     re.VERBOSE | re.IGNORECASE,
 )
+# A word that says that the string stands in for a key, and how far to each side that can hold.
+PLACEHOLDER = re.compile(r"example|sample|placeholder|xxxx|0000000", re.IGNORECASE)
+PLACEHOLDER_REACH = 40
+JOINTS = "-_/+="
 _TERM = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]  # of a character seen c times
 
 
@@ -73,10 +77,34 @@ def random_runs(text: str, least_bits: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _stand_ins(run: str) -> Iterator[tuple[int, int]]:
+    """The placeholders in an unbroken string, each with the letters and digits joined to it."""
+    for m in PLACEHOLDER.finditer(run):
+        start, end = m.span()
+        while start > max(0, m.start() - PLACEHOLDER_REACH) and run[start - 1] not in JOINTS:
+            start -= 1
+        while end < min(len(run), m.end() + PLACEHOLDER_REACH) and run[end] not in JOINTS:
+            end += 1
+        yield start, end
+
+
+def _pieces(run: str, cuts: list[tuple[int, int]]) -> Iterator[tuple[int, str]]:
+    """What is left of a string without the cuts, and where; characters that joined it to a cut go too."""
+    at = 0
+    for start, end in [*sorted(cuts), (len(run), len(run))]:
+        if start - at >= WINDOW:
+            piece = run[at:start]
+            if start < len(run):
+                piece = piece.rstrip(JOINTS)
+            left = piece.lstrip(JOINTS) if at else piece
+            yield at + len(piece) - len(left), left
+        at = max(at, end)
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each finding, by start and then kind; places count characters, ``end`` is exclusive.
 
-    A random string that overlaps a finding of the patterns is not listed again.
+    What the patterns find is not listed again as a random string, but the rest of its string is looked at.
     """
     if not text:
         return []
@@ -89,10 +117,14 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     out += [(2, *m.span()) for m in HEX_RUN.finditer(text)]
     known = list(out)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]) or any(a < m.end() and m.start() < b for _, a, b in known):
+        if ALLOWED.fullmatch(m[0]):
             continue
-        bits = HEX_BITS if HEX_ONLY.fullmatch(m[0]) else MIXED_BITS
-        out += [(3, m.start() + a, m.start() + b) for a, b in random_runs(m[0], bits)]
+        low, high = m.span()
+        cuts = [(max(a, low) - low, min(b, high) - low) for _, a, b in known if a < high and low < b]
+        for at, piece in _pieces(m[0], [*cuts, *_stand_ins(m[0])]):
+            if not ALLOWED.fullmatch(piece):
+                bits = HEX_BITS if HEX_ONLY.fullmatch(piece) else MIXED_BITS
+                out += [(3, low + at + a, low + at + b) for a, b in random_runs(piece, bits)]
     return [(KINDS[k], a, b) for a, k, b in sorted((a, k, b) for k, a, b in out)]
 
 

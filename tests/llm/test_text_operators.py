@@ -232,6 +232,20 @@ def test_secrets_are_found_and_masked(spark):
     assert clean[2].text is None and clean[3].text == ""
 
 
+def test_random_strings_beside_other_findings_are_found():
+    mixed, run, key = "x9Kd83JqLmZ0vTb27RpWn5Yc", "0a" * 16, "AKIA" + "Q7" * 8
+    found = lambda text: [text[a:b] for _, a, b in secrets.find_secrets(text)]
+    assert found(f"/dl/{run}/{mixed}") == [run, mixed]
+    for joint in "=/+_":
+        assert found(key + joint + mixed) == [key, mixed]
+        assert found(mixed + joint + key) == [mixed, key]
+    # Placeholders stand for what they are joined to, not for the keys elsewhere in the string.
+    for text in (f"/sample/{mixed}", f"{mixed}/xxxx/files", f"/docs/example_files/{mixed}", "example" + "a" * 60 + mixed):
+        assert any(mixed in f for f in found(text)), text
+    assert found("/files/sample" + mixed) == found(f"{mixed}EXAMPLE") == []
+    assert found(f"/{run}/long-names-of-files/in-plain-words") == [run]
+
+
 def test_quality_learns_noise_from_labels(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("etaoinshr", k=rng.randint(2, 8)))
