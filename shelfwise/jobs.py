@@ -50,6 +50,18 @@ def bronze_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     return store(spark, bronze.load_keyed("suppliers", None, w.src.shop_suppliers, w.run_ts, None), "bronze_suppliers")
 
 
+def bronze_warehouses(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop warehouses into an empty bronze target (keyed upsert on warehouse_id)."""
+    w = _wh(spark, folder)
+    return store(spark, bronze.load_keyed("warehouses", None, w.src.shop_warehouses, w.run_ts, None), "bronze_warehouses")
+
+
+def bronze_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop employees into an empty bronze target (keyed upsert on employee_id)."""
+    w = _wh(spark, folder)
+    return store(spark, bronze.load_keyed("employees", None, w.src.shop_employees, w.run_ts, None), "bronze_employees")
+
+
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Latest image per shop customer into bronze: contact columns renamed, flag as text."""
     w = _wh(spark, folder)
@@ -176,7 +188,7 @@ def dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_warehouses(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouses that shipments name, with surrogate keys."""
+    """Warehouses with trimmed name and location and capacity, and those that only shipments name."""
     return _wh(spark, folder).dim_warehouses
 
 

@@ -31,6 +31,20 @@ def bronze_suppliers(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
     ).withColumns(audit_columns("bronze", run_ts, SHOP))
 
 
+def bronze_warehouses(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Shop warehouses as stored, with bronze audit columns."""
+    return src.select("warehouse_id", "warehouse_name", "location", "capacity").withColumns(
+        audit_columns("bronze", run_ts, SHOP)
+    )
+
+
+def bronze_employees(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Shop employees with the email column renamed, and bronze audit columns."""
+    return src.select(
+        "employee_id", "first_name", "last_name", F.col("email").alias("employee_email"), "hire_date", "warehouse_id"
+    ).withColumns(audit_columns("bronze", run_ts, SHOP))
+
+
 def bronze_customers(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Latest image per customer, contact columns renamed, flag stored as text."""
     latest = latest_image(src, ["customer_id"], "updated_at")
@@ -77,6 +91,8 @@ def bronze_order_lines(src: DataFrame, run_ts: dt.datetime) -> DataFrame:
 KEYED_LOADS = {
     "categories": (bronze_categories, ["category_id"]),
     "suppliers": (bronze_suppliers, ["supplier_id"]),
+    "warehouses": (bronze_warehouses, ["warehouse_id"]),
+    "employees": (bronze_employees, ["employee_id"]),
     "customers": (bronze_customers, ["customer_id"]),
     "products": (bronze_products, ["product_id"]),
 }

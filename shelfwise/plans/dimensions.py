@@ -148,38 +148,19 @@ def dim_suppliers(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def dim_warehouses(warehouses: DataFrame) -> DataFrame:
+def dim_warehouses(warehouses: DataFrame, shipments: DataFrame) -> DataFrame:
     """Warehouses with trimmed name and location and their capacity.
 
-    ``warehouses`` needs ``warehouse_id`` and may carry ``warehouse_name``,
-    ``location`` and ``capacity``; absent attributes are NULL.
+    A warehouse that only shipments name is a member without attributes, so
+    that every shipment finds its warehouse.
     """
-    def opt(name: str, dtype: str) -> F.Column:
-        return F.col(name) if name in warehouses.columns else F.lit(None).cast(dtype)
-
-    return warehouses.select(
+    named = shipments.select("warehouse_id").where("warehouse_id IS NOT NULL").distinct()
+    return warehouses.join(named, "warehouse_id", "full").select(
         surrogate_key(SHOP, "warehouse_id").alias("warehouse_sk"),
         F.col("warehouse_id").cast("string").alias("natural_warehouse_id"),
-        trim_spaces(opt("warehouse_name", "string")).alias("warehouse_name"),
-        trim_spaces(opt("location", "string")).alias("warehouse_location"),
-        opt("capacity", "int").cast("int").alias("capacity"),
-    )
-
-
-def warehouses_from_shipments(shipments: DataFrame) -> DataFrame:
-    """The warehouses that shipments name, with their shipment activity span.
-
-    The shop extract has no warehouse table, so its members are the distinct
-    non-NULL warehouse ids of the shipment log.
-    """
-    return (
-        shipments.where(F.col("warehouse_id").isNotNull())
-        .groupBy("warehouse_id")
-        .agg(
-            F.min("shipment_date").alias("first_shipment_at"),
-            F.max("shipment_date").alias("last_shipment_at"),
-            F.count_distinct("shipment_id").alias("shipments"),
-        )
+        trim_spaces("warehouse_name").alias("warehouse_name"),
+        trim_spaces("location").alias("warehouse_location"),
+        F.col("capacity").cast("int").alias("capacity"),
     )
 
 

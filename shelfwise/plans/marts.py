@@ -286,7 +286,8 @@ def returns_by_product(dim_products: DataFrame, fact_order_items: DataFrame, fac
         F.count_distinct("order_sk").alias("orders"),
         F.sum("quantity").alias("units"),
         F.sum(F.coalesce(F.col("total_price"), F.lit(0))).alias("rev"),
-        F.avg(F.coalesce(F.col("unit_price"), F.lit(0)).cast("decimal(18,2)")).alias("avg_price"),
+        F.sum(F.coalesce(F.col("unit_price"), F.lit(0)).cast("decimal(18,2)")).alias("prices"),
+        F.count("*").alias("lines"),
     )
     approved = fact_returns.where(F.col("return_status") == "APPROVED").select(
         "order_sk", "return_reason"
@@ -324,7 +325,7 @@ def returns_by_product(dim_products: DataFrame, fact_order_items: DataFrame, fac
         orders.alias("total_orders"),
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("total_units_sold"),
         F.coalesce(F.col("rev"), _zero_money()).cast(MONEY_SUM).alias("total_revenue"),
-        F.coalesce(F.col("avg_price").cast("double"), F.lit(0.0)).alias("avg_selling_price"),
+        F.coalesce(ratio_half_up("prices", "lines", 2), F.lit(0.0)).alias("avg_selling_price"),
         ret.alias("total_return_orders"),
         ratio_half_up(ret, orders, 4).alias("return_rate"),
         F.when(F.col("top").isNull(), F.lit("N/A")).otherwise(F.col("top.reason")).alias("top_return_reason"),

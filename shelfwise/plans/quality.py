@@ -122,57 +122,77 @@ def accepted_values_violations(src: Sources) -> DataFrame:
     return _union(parts)
 
 
-def _distinct_keys(df: DataFrame, key: str, *extra: str) -> DataFrame:
-    return df.select(key, *extra).distinct()
+# Foreign keys: (child table, column, parent table). Parents are known by the keys below.
+SHOP_REFERENCES = [
+    ("shop_categories", "parent_category_id", "shop_categories"),
+    ("shop_products", "category_id", "shop_categories"),
+    ("shop_products", "supplier_id", "shop_suppliers"),
+    ("order_extracts", "customer_id", "shop_customers"),
+    ("order_lines", "order_id", "order_extracts"),
+    ("order_lines", "product_id", "shop_products"),
+    ("payment_extracts", "order_id", "order_extracts"),
+    ("shipment_extracts", "order_id", "order_extracts"),
+    ("return_extracts", "order_id", "order_extracts"),
+    ("return_extracts", "customer_id", "shop_customers"),
+]
+OTHER_REFERENCES = [
+    ("shop_employees", "warehouse_id", "shop_warehouses"),
+    ("shipment_extracts", "warehouse_id", "shop_warehouses"),
+    ("basket_lines", "order_id", "basket_orders"),
+    ("basket_lines", "product_id", "basket_products"),
+]
+PRIMARY_KEYS = {
+    "shop_categories": "category_id",
+    "shop_suppliers": "supplier_id",
+    "shop_customers": "customer_id",
+    "shop_products": "product_id",
+    "order_extracts": "order_id",
+    "payment_extracts": "payment_id",
+    "shipment_extracts": "shipment_id",
+    "return_extracts": "return_id",
+}
+PARENT_KEYS = PRIMARY_KEYS | {"shop_warehouses": "warehouse_id", "basket_orders": "order_id", "basket_products": "product_id"}
 
 
-def foreign_keys(src: Sources, cur: dict[str, DataFrame] | None = None) -> list[tuple[str, DataFrame, str, DataFrame, str]]:
-    """(child table, child rows, fk column, parent rows, parent key) of the shop schema.
+def key_uses(rows, references: list, primary: dict[str, str], once: dict[str, str]) -> DataFrame:
+    """How often every id is a key of its table and how often each foreign key names it.
 
-    ``cur`` gives the rows to use per table; by default orders, payments,
-    shipments and returns are their distinct extract keys.
+    ``rows(table)`` gives a table's rows. Every table is scanned once and gives
+    its ids together: tagged with the table that they identify and with the
+    column that they stand in. One grouping then counts all columns at once.
+    Columns named in ``once`` (table to its own key) count an id once per own
+    key. Returns ``parent``, ``id``, ``held`` and a count ``r0``, ``r1``... for
+    each of ``references``.
     """
-    if cur is None:
-        cur = {
-            "order_extracts": _distinct_keys(src.order_extracts, "order_id", "customer_id"),
-            "payment_extracts": _distinct_keys(src.payment_extracts, "payment_id", "order_id"),
-            "shipment_extracts": _distinct_keys(src.shipment_extracts, "shipment_id", "order_id"),
-            "return_extracts": _distinct_keys(src.return_extracts, "return_id", "order_id", "customer_id"),
-            "shop_customers": src.shop_customers,
-        }
-        for t in ("shop_categories", "shop_suppliers", "shop_products", "order_lines"):
-            cur[t] = src.table(t)
-    cats, sups, custs, prods = cur["shop_categories"], cur["shop_suppliers"], cur["shop_customers"], cur["shop_products"]
-    orders = cur["order_extracts"]
-    return [
-        ("shop_categories", cats, "parent_category_id", cats, "category_id"),
-        ("shop_products", prods, "category_id", cats, "category_id"),
-        ("shop_products", prods, "supplier_id", sups, "supplier_id"),
-        ("order_extracts", orders, "customer_id", custs, "customer_id"),
-        ("order_lines", cur["order_lines"], "order_id", orders, "order_id"),
-        ("order_lines", cur["order_lines"], "product_id", prods, "product_id"),
-        ("payment_extracts", cur["payment_extracts"], "order_id", orders, "order_id"),
-        ("shipment_extracts", cur["shipment_extracts"], "order_id", orders, "order_id"),
-        ("return_extracts", cur["return_extracts"], "order_id", orders, "order_id"),
-        ("return_extracts", cur["return_extracts"], "customer_id", custs, "customer_id"),
-    ]
+    names = [f"{t}.{c}" for t, c, _ in references]
+    parts = []
+    for table in dict.fromkeys([*primary, *(t for t, _, _ in references)]):
+        uses = [(table, primary[table], None)] if table in primary else []
+        uses += [(parent, c, f"{t}.{c}") for t, c, parent in references if t == table]
+        tagged = [
+            F.struct(F.lit(parent).alias("parent"), F.col(c).cast("long").alias("id"), F.lit(relation).cast("string").alias("relation"))
+            for parent, c, relation in uses
+        ]
+        own = [F.col(once[table]).alias("own")] if table in once else []
+        ids = rows(table).select(*own, F.inline(F.array(*tagged))).where("id IS NOT NULL OR relation IS NULL")
+        parts.append((ids.distinct() if own else ids).select("parent", "id", "relation"))
+    named = [F.count_if(F.col("relation") == n).alias(f"r{i}") for i, n in enumerate(names)]
+    return _union(parts).groupBy("parent", "id").agg(F.count_if(F.col("relation").isNull()).alias("held"), *named)
 
 
 def orphan_references(src: Sources) -> DataFrame:
-    """Non-NULL foreign keys without a parent, per relation and value."""
-    rels = foreign_keys(src) + [
-        ("basket_lines", src.basket_lines, "order_id", src.basket_orders, "order_id"),
-        ("basket_lines", src.basket_lines, "product_id", src.basket_products, "product_id"),
+    """Non-NULL foreign keys without a parent, per relation and value.
+
+    Extract logs repeat their records; a record counts once for each value that it names.
+    """
+    references = SHOP_REFERENCES + OTHER_REFERENCES
+    parents = {parent: PARENT_KEYS[parent] for _, _, parent in references}
+    orphans = key_uses(src.table, references, parents, EXTRACT_KEYS).where("held = 0 AND id IS NOT NULL")
+    counts = [
+        F.struct(F.lit(f"{t}.{c}").alias("relation"), F.col("id").alias("orphan_id"), F.col(f"r{i}").alias("child_rows"))
+        for i, (t, c, _) in enumerate(references)
     ]
-    parts = []
-    for child_name, child, col, parent, field in rels:
-        orphans = checks.relationships(child, col, parent, field)
-        parts.append(
-            orphans.groupBy(F.col(col).cast("bigint").alias("orphan_id"))
-            .agg(F.count(F.lit(1)).alias("child_rows"))
-            .select(F.lit(f"{child_name}.{col}").alias("relation"), "orphan_id", "child_rows")
-        )
-    return _union(parts)
+    return orphans.select(F.inline(F.array(*counts))).where("child_rows > 0")
 
 
 # Row rules: (table, rule text, predicate). A NULL operand passes.
@@ -329,6 +349,7 @@ def returns_not_delivered(fact_returns: DataFrame, fact_orders: DataFrame) -> Da
 
 # Freshness limits in hours (warn, error) per shop source table.
 FRESHNESS_LIMITS = {
+    "shop_employees": (720, 1440),
     "shop_customers": (48, 72),
     "shop_products": (48, 72),
     "order_extracts": (12, 24),
@@ -349,42 +370,21 @@ def source_freshness(src: Sources, as_of: dt.datetime) -> DataFrame:
     return _union(parts)
 
 
-PRIMARY_KEYS = [
-    ("shop_categories", "category_id"),
-    ("shop_suppliers", "supplier_id"),
-    ("shop_customers", "customer_id"),
-    ("shop_products", "product_id"),
-    ("order_extracts", "order_id"),
-    ("payment_extracts", "payment_id"),
-    ("shipment_extracts", "shipment_id"),
-    ("return_extracts", "return_id"),
-]
-
-
 def key_audit(src: Sources) -> DataFrame:
     """Violations per primary and foreign key constraint on current rows."""
     cur = current_rows(src)
-    parts = []
-    for table, key in PRIMARY_KEYS:
-        df = cur[table]
-        dup_rows = checks.unique(df, [key]).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("d"))
-        null_rows = df.agg(F.count_if(F.col(key).isNull()).alias("z"))
-        parts.append(
-            dup_rows.crossJoin(null_rows).select(
-                F.lit(f"pk:{table}.{key}").alias("constraint_name"),
-                F.lit("pk").alias("kind"),
-                (F.col("d") + F.col("z")).cast("bigint").alias("violations"),
-            )
-        )
-    for child_name, child, col, parent, field in foreign_keys(src, cur):
-        parts.append(
-            checks.relationships(child, col, parent, field).agg(F.count(F.lit(1)).alias("v")).select(
-                F.lit(f"fk:{child_name}.{col}").alias("constraint_name"),
-                F.lit("fk").alias("kind"),
-                F.col("v").cast("bigint").alias("violations"),
-            )
-        )
-    return _union(parts)
+    uses = key_uses(cur.__getitem__, SHOP_REFERENCES, PRIMARY_KEYS, {})
+    repeated = F.col("id").isNull() | (F.col("held") > 1)
+    orphan = F.col("id").isNotNull() & (F.col("held") == 0)
+    constraints = [
+        (f"pk:{t}.{key}", "pk", F.when((F.col("parent") == t) & repeated, F.col("held"))) for t, key in PRIMARY_KEYS.items()
+    ] + [(f"fk:{t}.{c}", "fk", F.when(orphan, F.col(f"r{i}"))) for i, (t, c, _) in enumerate(SHOP_REFERENCES)]
+    sums = uses.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(f"v{i}") for i, (_, _, v) in enumerate(constraints)])
+    rows = [
+        F.struct(F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"), F.col(f"v{i}").cast("long").alias("violations"))
+        for i, (name, kind, _) in enumerate(constraints)
+    ]
+    return sums.select(F.inline(F.array(*rows)))
 
 
 def snapshot_histories(order_h: DataFrame, payment_h: DataFrame, shipment_h: DataFrame, return_h: DataFrame) -> dict:

@@ -52,6 +52,14 @@ class Warehouse:
     def bronze_suppliers(self) -> DataFrame:
         return bronze.bronze_suppliers(self.src.shop_suppliers, self.run_ts)
 
+    @cached_property
+    def bronze_warehouses(self) -> DataFrame:
+        return bronze.bronze_warehouses(self.src.shop_warehouses, self.run_ts)
+
+    @cached_property
+    def bronze_employees(self) -> DataFrame:
+        return bronze.bronze_employees(self.src.shop_employees, self.run_ts)
+
     @cached_property
     def bronze_customers(self) -> DataFrame:
         return bronze.bronze_customers(self.src.shop_customers, self.run_ts)
@@ -121,7 +129,7 @@ class Warehouse:
 
     @cached_property
     def dim_warehouses(self) -> DataFrame:
-        return dimensions.dim_warehouses(dimensions.warehouses_from_shipments(self.src.shipment_extracts))
+        return dimensions.dim_warehouses(self.bronze_warehouses, self.src.shipment_extracts)
 
     @cached_property
     def dim_employees(self) -> DataFrame:

@@ -127,6 +127,13 @@ SCHEMAS: dict[str, StructType] = {
         ("warehouse_id", LongType()),
         ("updated_at", TS),
     ),
+    "shop_warehouses": _schema(
+        ("warehouse_id", LongType()),
+        ("warehouse_name", StringType()),
+        ("location", StringType()),
+        ("capacity", IntegerType()),
+        ("updated_at", TS),
+    ),
     "basket_orders": _schema(
         ("order_id", LongType()),
         ("user_id", LongType()),
@@ -163,6 +170,7 @@ SHOP_TABLES = (
     "shipment_extracts",
     "return_extracts",
 )
+SITE_TABLES = ("shop_warehouses", "shop_employees")
 BASKET_TABLES = ("basket_orders", "basket_lines", "basket_products")
 SOURCE_TABLES = SHOP_TABLES + BASKET_TABLES
 

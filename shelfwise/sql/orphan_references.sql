@@ -1,9 +1,10 @@
--- Non-NULL foreign keys without a parent; orders, payments, shipments and
--- returns are their distinct extract keys.
+-- Non-NULL foreign keys without a parent; records of the extract logs count once per value.
 WITH orders AS (SELECT DISTINCT order_id, customer_id FROM order_extracts),
 pay AS (SELECT DISTINCT payment_id, order_id FROM payment_extracts),
 ship AS (SELECT DISTINCT shipment_id, order_id FROM shipment_extracts),
-ret AS (SELECT DISTINCT return_id, order_id, customer_id FROM return_extracts),
+ship_from AS (SELECT DISTINCT shipment_id, warehouse_id FROM shipment_extracts),
+ret AS (SELECT DISTINCT return_id, order_id FROM return_extracts),
+ret_by AS (SELECT DISTINCT return_id, customer_id FROM return_extracts),
 o AS (SELECT DISTINCT order_id FROM order_extracts),
 rel AS (
     SELECT 'shop_categories.parent_category_id' AS relation, parent_category_id AS v FROM shop_categories
@@ -12,6 +13,10 @@ rel AS (
      WHERE category_id NOT IN (SELECT category_id FROM shop_categories WHERE category_id IS NOT NULL)
     UNION ALL SELECT 'shop_products.supplier_id', supplier_id FROM shop_products
      WHERE supplier_id NOT IN (SELECT supplier_id FROM shop_suppliers WHERE supplier_id IS NOT NULL)
+    UNION ALL SELECT 'shop_employees.warehouse_id', warehouse_id FROM shop_employees
+     WHERE warehouse_id NOT IN (SELECT warehouse_id FROM shop_warehouses)
+    UNION ALL SELECT 'shipment_extracts.warehouse_id', warehouse_id FROM ship_from
+     WHERE warehouse_id NOT IN (SELECT warehouse_id FROM shop_warehouses)
     UNION ALL SELECT 'order_extracts.customer_id', customer_id FROM orders
      WHERE customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
     UNION ALL SELECT 'order_lines.order_id', order_id FROM order_lines
@@ -24,7 +29,7 @@ rel AS (
      WHERE order_id NOT IN (SELECT order_id FROM o WHERE order_id IS NOT NULL)
     UNION ALL SELECT 'return_extracts.order_id', order_id FROM ret
      WHERE order_id NOT IN (SELECT order_id FROM o WHERE order_id IS NOT NULL)
-    UNION ALL SELECT 'return_extracts.customer_id', customer_id FROM ret
+    UNION ALL SELECT 'return_extracts.customer_id', customer_id FROM ret_by
      WHERE customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
     UNION ALL SELECT 'basket_lines.order_id', order_id FROM basket_lines
      WHERE order_id NOT IN (SELECT order_id FROM basket_orders WHERE order_id IS NOT NULL)

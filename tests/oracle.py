@@ -9,12 +9,12 @@ import os
 
 import duckdb
 
-from shelfwise.sources.tables import SOURCE_TABLES
+from shelfwise.sources.tables import SITE_TABLES, SOURCE_TABLES
 
 
 def duckdb_result(folder: str, sql: str):
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in SOURCE_TABLES + SITE_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

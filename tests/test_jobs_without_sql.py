@@ -160,14 +160,6 @@ def test_dim_employees_keeps_every_employee_with_trimmed_text(spark, small):
             assert row[c] == (e[c] if e[c] is None else e[c].strip(" "))
 
 
-def test_dim_warehouses_from_shipments(spark, small):
-    out = jobs.dim_warehouses(spark, small)
-    ids = {r.natural_warehouse_id for r in out.collect()}
-    src = Warehouse(spark, small).src.shipment_extracts
-    assert ids == {str(r.warehouse_id) for r in src.select("warehouse_id").distinct().collect() if r.warehouse_id is not None}
-    assert out.where(F.col("warehouse_sk").isNull()).count() == 0
-
-
 def test_bronze_loads_follow_the_incremental_law(spark, small):
     from shelfwise.plans import bronze
 
