@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import normalize_tier as tier, trim_spaces
 from shelfwise.operators.incremental import latest_image
 from shelfwise.operators.scd2 import current_versions
-from shelfwise.plans import basket, bronze, history, loads, marts, quality, refresh as scheduled
+from shelfwise.plans import backfill, basket, bronze, history, loads, marts, quality, refresh as scheduled, retention
 from shelfwise.plans.dimensions import products_to_reprocess as pick_products
 from shelfwise.plans.warehouse import DEFAULT_RUN_TS, Warehouse
 from shelfwise.session import new_work_dir
@@ -309,6 +309,14 @@ def fulfillment_by_warehouse_month(spark: SparkSession, folder: str) -> DataFram
     return marts.fulfillment_by_warehouse_month(_wh(spark, folder).fulfillment_times)
 
 
+def order_lines_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with its order, customer, product, payments, parcels and return, stored as one table."""
+    w = _wh(spark, folder)
+    return store(spark, marts.order_lines_wide(
+        w.fact_order_items, w.fact_orders, w.dim_customers, w.dim_products, w.fact_payments, w.fact_shipments, w.fact_returns
+    ), "order_lines_wide")
+
+
 # ----------------------------------------------------------------- quality
 
 FRESHNESS_AS_OF = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -538,14 +546,29 @@ def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return basket.reorder_prediction(src.basket_orders, src.basket_lines)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket products that share a thousandth of all baskets or more, with support, confidence and lift."""
+    src = _wh(spark, folder).src
+    return basket.products_bought_together(src.basket_lines, src.basket_products)
+
+
+def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each shop customer is to order again in the last quarter of 2025, learned from the quarters before."""
+    return retention.repurchase_prediction(history.order_current_state(_wh(spark, folder).src.order_extracts), NEXT_QUARTER)
+
+
 # ------------------------------------------------------- incremental loads
 
+NEXT_QUARTER = dt.date(2025, 10, 1)
+REDONE_YEAR = 2024
+
 MARK_LOADED_BEFORE = dt.datetime(2025, 7, 1)
 CUSTOMER_MARK = dt.datetime(2025, 7, 1)
 PRODUCT_MARK = dt.datetime(2025, 1, 1)
 UPSERT_SPLIT = dt.datetime(2025, 1, 1)
 RESUME_STOP = dt.datetime(2025, 1, 1)
-REFRESH_RUNS = (dt.datetime(2025, 1, 1), dt.datetime(2026, 2, 1))
+FIRST_REFRESH = dt.datetime(2025, 1, 1)
+REFRESHES = (dt.datetime(2024, 12, 31), dt.datetime(2025, 12, 31))  # and one that takes all that came later
 
 
 
@@ -589,10 +612,40 @@ def payment_snapshot_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A first full run, then one incremental run; returns the row count of every table of the last run."""
     root = new_work_dir(spark, "refresh")
-    last = scheduled.run_schedule(spark, folder, root, REFRESH_RUNS)
+    last = scheduled.run_schedule(spark, folder, root, _run_times(spark, folder, FIRST_REFRESH))
     return scheduled.run_summary(spark, last)
 
 
+def backfill_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's facts stored by order year, oldest first, and one year loaded again; rows and amounts per fact and year."""
+    w = _wh(spark, folder)
+    for name in SHARED_BY_CHECKS:  # read once for every year
+        w.__dict__[name] = store(spark, getattr(w, name), f"backfill_{name}")
+    facts = {name: getattr(w, name) for name in backfill.FACTS}
+    years = store(spark, backfill.order_years(w.fact_orders), "order_years")
+    root = new_work_dir(spark, "facts_by_year")
+    backfill.backfill(facts, years, root)
+    backfill.backfill(facts, years, root, only=[REDONE_YEAR])
+    return backfill.year_totals(spark, root)
+
+
+def _run_times(spark: SparkSession, folder: str, *times: dt.datetime) -> list[dt.datetime]:
+    """The times, and one after the newest change if that is later."""
+    newest = scheduled.newest_change(spark, folder)
+    # Run folders are named by the second.
+    return [*times, newest.replace(microsecond=0) + dt.timedelta(seconds=1)] if newest and newest > times[-1] else list(times)
+
+
+def refresh_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Three scheduled refreshes over the same stored tables, held against a rebuild from the source, table by table."""
+    root = new_work_dir(spark, "refreshes")
+    last = scheduled.run_schedule(spark, folder, root, _run_times(spark, folder, *REFRESHES), as_of=RFM_AS_OF)
+    rebuilt = _wh(spark, folder)
+    for name in SHARED_BY_CHECKS:  # most tables follow from them
+        rebuilt.__dict__[name] = store(spark, getattr(rebuilt, name), f"rebuilt_{name}")
+    return store(spark, scheduled.equivalence(spark, last, rebuilt, RFM_AS_OF), "refresh_equivalence")
+
+
 # ------------------------------------------------------------ more marts
 
 

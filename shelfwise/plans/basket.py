@@ -107,6 +107,43 @@ def approx_order_value_quantiles(current_orders: DataFrame, accuracy: int = 1000
     )
 
 
+# ------------------------------------------------------- bought together
+
+
+def products_bought_together(lines: DataFrame, products: DataFrame, least_share: float = 0.001) -> DataFrame:
+    """Pairs of products that share at least ``least_share`` of all baskets, a row per direction.
+
+    A pair is no more frequent than either product, so rare products are dropped
+    before any pair is built. Baskets hold few products on average, which bounds
+    how many are frequent: at most their mean size over ``least_share``. That set
+    is broadcast, and no basket contributes more than it to its pairs. Pairs are
+    counted where they are built, before the shuffle.
+    """
+    spark = lines.sparkSession
+    shared_dir(spark)
+    items = lines.select("order_id", "product_id").distinct().checkpoint()
+    baskets = items.select("order_id").distinct().count()
+    least = F.lit(least_share) * baskets - 1e-6  # a share such as 0.001 isn't exact
+    frequent = items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least).checkpoint()
+    held = items.join(F.broadcast(frequent.select("product_id")), "product_id").groupBy("order_id").agg(
+        F.sort_array(F.collect_list("product_id")).alias("held")
+    )
+    firsts = held.where(F.size("held") > 1).select("held", F.posexplode("held").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+
+    both = F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y")))
+    names = products.select("product_id", "product_name")
+    facts = F.broadcast(frequent.join(names, "product_id", "left"))
+    first = facts.select(F.col("product_id").alias("x"), F.col("product_name"), F.col("baskets").alias("with_x"))
+    second = facts.select(F.col("product_id").alias("y"), F.col("product_name").alias("with_product_name"), F.col("baskets").alias("with_y"))
+    return counted.select("n", F.inline(both)).join(first, "x").join(second, "y").select(
+        F.col("x").alias("product_id"), F.col("y").alias("with_product_id"), "product_name", "with_product_name",
+        F.col("n").alias("pair_baskets"), (F.col("n") / baskets).alias("support"), (F.col("n") / F.col("with_x")).alias("confidence"),
+        (F.col("n").cast("double") * baskets / (F.col("with_x").cast("double") * F.col("with_y"))).alias("lift"),
+    )
+
+
 # --------------------------------------------------------- reorder prediction
 
 FEATURES = (

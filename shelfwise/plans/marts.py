@@ -486,3 +486,43 @@ def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
         F.col("active").cast("bigint").alias("active_customers"),
         ratio_half_up("active", "cohort_size", 4).alias("retention_rate"),
     )
+
+
+def order_lines_wide(
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    payments: DataFrame,
+    shipments: DataFrame,
+    returns: DataFrame,
+) -> DataFrame:
+    """Every order line with its order, customer, product, and what was paid, sent and returned of the order.
+
+    Everything about an order is brought together per ``order_sk`` first. Each
+    table is shuffled on that key once and all joins on it follow without
+    another shuffle, the one with the lines included. Lines keep their number:
+    the other side of every join has one row per key.
+    """
+    paid = payments.where("payment_status = 'SUCCESS'").groupBy("order_sk").agg(
+        F.sum(F.coalesce("payment_amount", F.lit(0))).alias("paid")
+    )
+    sent = shipments.groupBy("order_sk").agg(F.count("*").alias("parcels"))
+    back = returns.where("return_status = 'APPROVED'").select("order_sk").distinct().withColumn("returned", F.lit(True))
+    lines = items.select("order_item_sk", "order_sk", "product_sk", "_source_system", "quantity", "unit_price", "total_price")
+    order = orders.select(
+        "order_sk", "customer_sk", date_from_key("date_id").alias("order_date"), "order_status", F.col("total_amount").alias("order_amount")
+    )
+    wide = lines
+    for side in (order, paid, sent, back):
+        wide = wide.join(side, "order_sk", "left")
+    wide = wide.join(customers.select("customer_sk", "loyalty_tier"), "customer_sk", "left").join(
+        products.select("product_sk", "product_name", "category_name", "sub_category_name", "supplier_name"), "product_sk", "left"
+    )
+    return wide.select(
+        *lines.columns, "customer_sk", "order_date", "order_status", "order_amount", "loyalty_tier",
+        "product_name", "category_name", "sub_category_name", "supplier_name",
+        F.coalesce("paid", F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
+        F.coalesce("parcels", F.lit(0)).cast("long").alias("parcels"),
+        F.coalesce("returned", F.lit(False)).alias("returned"),
+    )

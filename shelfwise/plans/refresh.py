@@ -12,28 +12,38 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ts_lit
+from shelfwise.operators.checks import row_differences
 from shelfwise.operators.incremental import changed_since, upsert
 from shelfwise.plans import bronze, dimensions, facts
 from shelfwise.plans.snapshots import SNAPSHOTS, snapshot_increment
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.sources.storage import exists, list_dirs
-from shelfwise.sources.tables import BASKET_TABLES, SHOP_TABLES, Sources
+from shelfwise.sources.tables import BASKET_TABLES, SHOP_TABLES, SITE_TABLES, Sources
 
 MANIFEST = "_manifest"
 KEYED = {"categories": "shop_categories", "suppliers": "shop_suppliers",
+         "warehouses": "shop_warehouses", "employees": "shop_employees",
          "customers": "shop_customers", "products": "shop_products"}
-SILVER_GOLD = (
-    "dim_customers", "dim_products", "dim_suppliers", "fact_orders", "fact_order_items", "fact_payments",
-    "fact_shipments", "fact_returns", "fact_orders_history", "fact_payment_history", "fact_shipment_history",
-    "fact_returns_history", "sales_daily", "sales_by_category", "payment_summary", "product_performance",
-    "returns_by_product", "returns_detail", "fulfillment_times", "category_revenue_share",
-    "category_revenue_trend",
+BASKET_BRONZE = ("bronze_basket_orders", "bronze_basket_products", "bronze_basket_aisles",
+                 "bronze_basket_departments", "bronze_basket_lines")
+# Silver and gold tables. Those of a step read only sources and tables of the steps before it.
+STEPS = (
+    ("dim_date", "dim_customers", "dim_products", "dim_suppliers", "dim_warehouses", "dim_employees", "fact_orders",
+     "fact_order_items", "fact_payments", "fact_shipments", "fact_returns", "fact_orders_history",
+     "fact_payment_history", "fact_shipment_history", "fact_returns_history"),
+    ("sales_daily", "sales_by_category", "payment_summary", "product_performance", "returns_by_product",
+     "returns_detail", "fulfillment_times"),
+    ("category_revenue_share", "category_revenue_trend"),
 )
+SILVER_GOLD = tuple(t for step in STEPS for t in step)
+WRITERS = 4  # tables written side by side, so that small ones don't leave the cluster idle
 
 
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
@@ -47,13 +57,23 @@ def run_name(run_ts: dt.datetime) -> str:
     return "run=" + run_ts.strftime("%Y%m%d%H%M%S")
 
 
+def _change_time(table: str) -> str:
+    return "extracted_at" if table.endswith("_extracts") else "updated_at"
+
+
+def newest_change(spark: SparkSession, folder: str) -> dt.datetime | None:
+    """The latest change or extract run in the shop's tables: a refresh at that time takes all of them."""
+    src = Sources(spark, folder)
+    newest = [src.table(t).agg(F.max(_change_time(t)).alias("t")) for t in SHOP_TABLES + SITE_TABLES]
+    return reduce(DataFrame.unionByName, newest).agg(F.max("t")).first()[0]
+
+
 def visible_sources(spark: SparkSession, folder: str, run_ts: dt.datetime) -> Sources:
     """Source tables as a run at ``run_ts`` sees them: changes up to that time."""
     src = Sources(spark, folder)
     cut = ts_lit(run_ts)
-    for t in SHOP_TABLES:
-        col = "extracted_at" if t.endswith("_extracts") else "updated_at"
-        src.__dict__[t] = src.table(t).where(F.col(col) <= cut)
+    for t in SHOP_TABLES + SITE_TABLES:
+        src.__dict__[t] = src.table(t).where(F.col(_change_time(t)) <= cut)
     for t in BASKET_TABLES:
         src.__dict__[t] = src.table(t)
     return src
@@ -65,9 +85,12 @@ def refresh(
     root: str,
     run_ts: dt.datetime,
     lookback: dt.timedelta | None = None,
+    as_of: dt.date | None = None,
 ) -> str:
     """Run one refresh at ``run_ts`` from the latest committed run before it.
 
+    Customer segments are as of a day, by default that of the run.
+
     Returns the run folder. ``lookback`` widens every change filter to catch
     rows committed after a later change was already loaded; upserts make the
     re-read rows harmless.
@@ -91,6 +114,10 @@ def refresh(
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
+    def write_all(tables: dict[str, DataFrame]) -> None:
+        with ThreadPoolExecutor(WRITERS) as pool:
+            wh.__dict__.update(zip(tables, pool.map(write, tables.values(), tables), strict=True))
+
     def mark_of(table: str) -> dt.datetime | None:
         m = marks.get(table)
         return m - lookback if (m is not None and lookback) else m
@@ -110,20 +137,23 @@ def refresh(
         new_marks[spec.name] = extracts.agg(F.max("extracted_at")).first()[0] or marks.get(spec.name)
 
     # Bronze: keyed upserts of changed rows, line replacement, version copies.
-    for key, table in KEYED.items():
-        df = bronze.load_keyed(key, prev_table(f"bronze_{key}"), getattr(src, table), run_ts, mark_of(table))
-        wh.__dict__[f"bronze_{key}"] = write(df, f"bronze_{key}")
-        new_marks[table] = getattr(src, table).agg(F.max("updated_at")).first()[0] or marks.get(table)
+    write_all({
+        f"bronze_{key}": bronze.load_keyed(key, prev_table(f"bronze_{key}"), getattr(src, table), run_ts, mark_of(table))
+        for key, table in KEYED.items()
+    })
     lines = bronze.load_order_lines(prev_table("bronze_order_lines"), src.order_lines, run_ts, mark_of("order_lines"))
     wh.__dict__["bronze_order_lines"] = write(lines, "bronze_order_lines")
-    new_marks["order_lines"] = src.order_lines.agg(F.max("updated_at")).first()[0] or marks.get("order_lines")
+    loaded = [*KEYED.values(), "order_lines"]
+    newest = spark.range(1)
+    for table in loaded:  # one row
+        newest = newest.crossJoin(getattr(src, table).agg(F.max("updated_at").alias(table)))
+    new_marks |= {t: newest_of or marks.get(t) for t, newest_of in newest.select(*loaded).first().asDict().items()}
     prev_run_ts = marks.get("_run_ts")
-    for entity, spec in SNAPSHOTS.items():
-        df = bronze.load_versions(entity, prev_table(f"bronze_{entity}"), wh.__dict__[spec.name], run_ts, prev_run_ts)
-        wh.__dict__[f"bronze_{entity}"] = write(df, f"bronze_{entity}")
-    for table in ("bronze_basket_orders", "bronze_basket_products", "bronze_basket_aisles",
-                  "bronze_basket_departments", "bronze_basket_lines"):
-        wh.__dict__[table] = write(getattr(wh, table), table)
+    write_all({
+        f"bronze_{entity}": bronze.load_versions(entity, prev_table(f"bronze_{entity}"), wh.__dict__[spec.name], run_ts, prev_run_ts)
+        for entity, spec in SNAPSHOTS.items()
+    })
+    write_all({t: getattr(wh, t) for t in BASKET_BRONZE})
 
     # Silver: customers, products and current orders are upserted on their
     # surrogate keys from what changed in this run; the other silver tables and
@@ -151,9 +181,9 @@ def refresh(
         wh.__dict__["fact_orders"] = write(
             upsert(prev_table("fact_orders"), order_batch, ["order_sk"]), "fact_orders"
         )
-    for table in SILVER_GOLD:
-        if table not in wh.__dict__:
-            wh.__dict__[table] = write(getattr(wh, table), table)
+    for step in STEPS:
+        write_all({t: getattr(wh, t) for t in step if t not in wh.__dict__})
+    write(wh.customer_rfm(as_of or run_ts.date()), "customer_rfm")
 
     new_marks["_run_ts"] = run_ts
     manifest = spark.createDataFrame(
@@ -164,12 +194,17 @@ def refresh(
 
 
 def run_schedule(
-    spark: SparkSession, folder: str, root: str, run_times: Iterable[dt.datetime], lookback: dt.timedelta | None = None
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    run_times: Iterable[dt.datetime],
+    lookback: dt.timedelta | None = None,
+    as_of: dt.date | None = None,
 ) -> str:
     """Run refreshes at each time in order; already committed runs are skipped."""
     out = root
     for t in run_times:
-        out = refresh(spark, folder, root, t, lookback)
+        out = refresh(spark, folder, root, t, lookback, as_of)
     return out
 
 
@@ -187,3 +222,29 @@ def run_summary(spark: SparkSession, run_folder: str) -> DataFrame:
     for x in parts[1:]:
         out = out.unionByName(x)
     return out
+
+
+# Tables that hold the same rows however often they are refreshed, apart from their load times.
+COMPARED = (
+    *(spec.name for spec in SNAPSHOTS.values()),
+    *(f"bronze_{name}" for name in (*KEYED, "order_lines", *SNAPSHOTS)),
+    *BASKET_BRONZE, *(t for t in SILVER_GOLD if not t.startswith("category_")), "customer_rfm",
+)
+LOAD_TIMES = ("_bronze_loaded_at", "_bronze_load_date")
+
+
+def equivalence(spark: SparkSession, run_folder: str, rebuilt: Warehouse, as_of: dt.date) -> DataFrame:
+    """Every refreshed table of a run against the same table of a full rebuild.
+
+    Returns ``table_name``, ``refreshed_rows``, ``rebuilt_rows`` and
+    ``differing_rows``: rows that only one side has, repeats counted.
+    """
+    parts = []
+    for table in COMPARED:
+        whole = rebuilt.customer_rfm(as_of) if table == "customer_rfm" else getattr(rebuilt, table)
+        stored = spark.read.parquet(os.path.join(run_folder, table))
+        parts.append(row_differences(stored, whole, LOAD_TIMES).select(
+            F.lit(table).alias("table_name"), F.col("left_rows").alias("refreshed_rows"),
+            F.col("right_rows").alias("rebuilt_rows"), "differing_rows",
+        ))
+    return reduce(DataFrame.unionByName, parts)
