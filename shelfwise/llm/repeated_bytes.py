@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.packed import entries_per_row, owners, packed, packed_by_owner, runs, unpacked
 from shelfwise.llm.repeated_passages import record_batch, text_ids, with_entries
 from shelfwise.llm.tables import Stages, table
-from shelfwise.llm.text_arrays import Texts, U, mix, piece_hashes, texts
+from shelfwise.llm.text_arrays import WORD_BASES, Texts, U, mix, piece_hashes, powers, texts
 
 LENGTH = 400
 ANCHOR = 64
@@ -120,17 +120,30 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return _induce(text, smaller, left, bounds)
 
 
-def common_prefixes(text: np.ndarray, array: np.ndarray, length: int) -> np.ndarray:
-    """For each place of the text, whether its suffix has the first ``length`` symbols in common with a neighbour.
+def common_prefixes(text: np.ndarray, array: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place of the text, the suffix before its own in the array, and how many symbols both start with.
 
-    Common prefixes are longest between neighbours in the array; they are noted
-    in the order of the text, and no further than they matter.
+    ``array`` may leave out suffixes, whose places then have -1 and 0. No more
+    than ``rest`` symbols count for a place. The lengths come in the order of the
+    text: where a suffix and the one before it both move on by one symbol, one
+    symbol less is common, so only the other places are measured, by halving.
     """
-    head = piece_hashes(text, array, array + length)
-    shared = head[1:] == head[:-1]
-    out = np.zeros(len(text), bool)
-    out[array[:-1][shared]] = out[array[1:][shared]] = True
-    return out
+    n = len(text)
+    before, common = np.full(n, -1), np.zeros(n, int)
+    before[array[1:]] = array[:-1]
+    follows = np.append(False, (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & (rest[1:] == rest[:-1] - 1))
+    follows[1:] &= text[:-1] == text[np.maximum(before[:-1], 0)]
+    at = np.flatnonzero((before >= 0) & ~follows)
+    other, size, most = before[at], np.zeros(len(at), int), np.minimum(rest[at], n - before[at])
+    up, down = powers(WORD_BASES[0], n + 1)
+    total = np.concatenate([np.zeros(1, U), np.cumsum(mix(text.astype(U) + U(1)) * up[:-1])])
+    for bit in range(int(most.max(initial=0)).bit_length() - 1, -1, -1):
+        to = np.minimum(size + (1 << bit), most)
+        same = (total[at + to] - total[at + size]) * down[at] == (total[other + to] - total[other + size]) * down[other]
+        size = np.where(same, to, size)
+    common[at] = size
+    measured = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
+    return before, np.maximum(common[measured] - (np.arange(n) - measured), 0)
 
 
 def repeated_starts(pieces: list[np.ndarray], length: int = LENGTH) -> list[np.ndarray]:
@@ -143,8 +156,9 @@ def repeated_starts(pieces: list[np.ndarray], length: int = LENGTH) -> list[np.n
         text[end - 1 - len(p) : end - 1] += 1
     array = suffix_array(text, length)
     rest = np.repeat(ends, sizes + 1) - 1 - np.arange(len(text))  # symbols before the piece ends
-    array = array[rest[array] >= length]
-    found = common_prefixes(text, array, length)
+    before, common = common_prefixes(text, array[rest[array] >= length], rest)
+    found = common >= length
+    found[before[found]] = True
     return [np.flatnonzero(found[end - 1 - size : end]) for size, end in zip(sizes, ends, strict=True)]
 
 
@@ -202,7 +216,7 @@ STRETCH_SCHEMA = ["part", "keys", "digests", "starts", "lengths", "bytes", "owne
 
 
 def _stretches(parts: int):
-    """The stretches whose anchors repeat. Of equal ones in a slice, the bytes go along twice: more add nothing."""
+    """The stretches whose anchors repeat. Of equal ones in a slice, the bytes go along once: more add nothing."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,10 +230,8 @@ def _stretches(parts: int):
                 order = np.lexsort((owner, part))
                 start, end, doc, key, digest, owner, part = (x[order] for x in (start, end, doc, key, digest, owner, part))
                 by = np.argsort(digest, kind="stable")
-                first = runs(digest[by])
-                nth = np.arange(len(by)) - np.repeat(first, np.diff(np.append(first, len(by))))
                 sent = np.zeros(len(by), bool)
-                sent[by[nth < 2]] = True
+                sent[by[runs(digest[by])]] = True
                 rows = packed_by_owner(
                     part, owner, keys=key, digests=digest, starts=(start - t.offsets[doc]).astype(np.int64),
                     lengths=np.where(sent, end - start, start - end).astype(np.int32),
@@ -237,6 +249,14 @@ def _stretches(parts: int):
     return emit
 
 
+def _match(pieces: list[int], data: np.ndarray, place: np.ndarray, length: np.ndarray, size: np.ndarray, found: list) -> None:
+    """Notes what stretches that are there once have in common with the others of their anchors."""
+    if pieces:
+        for i, starts in zip(pieces, repeated_starts([data[place[i] :][: length[i]] for i in pieces]), strict=True):
+            if size[i] == 1:
+                found[i] = starts
+
+
 def _shard(rows: pa.Table) -> pa.Table:
     """Builds the suffix arrays of one part, anchor after anchor, and tells each text its repeated strings."""
     key, digest, start = unpacked(rows["keys"], U), unpacked(rows["digests"], U), unpacked(rows["starts"], np.int64)
@@ -245,24 +265,23 @@ def _shard(rows: pa.Table) -> pa.Table:
     place, length = np.cumsum(sent) - sent, np.abs(length)
     order = np.lexsort((-sent, digest, key))
     first = runs(digest[order])
-    size = np.diff(np.append(first, len(order)))
-    # A stretch that only one row holds stays alone; of others two copies say it all.
-    picks = [order[f : f + min(2, k)] for f, k in zip(first, size, strict=True)]
-    heads = key[order[first]]
-    found: list[np.ndarray] = [np.zeros(0, int)] * len(picks)
-    at = 0
-    groups = np.append(runs(heads), len(heads))
-    while at < len(groups) - 1:
-        to, total = at, 0
-        while to < len(groups) - 1 and (total == 0 or total < SHARD_BYTES):
-            total += int(sum(length[p[0]] * len(p) for p in picks[groups[to] : groups[to + 1]]))
-            to += 1
-        mine = range(groups[at], groups[to])
-        pieces = [data[place[picks[i][0]] :][: length[picks[i][0]]] for i in mine for _ in picks[i]]
-        starts = iter(repeated_starts(pieces))
-        for i in mine:
-            found[i] = [next(starts) for _ in picks[i]][0]
-        at = to
+    size, one = np.diff(np.append(first, len(order))), order[first]
+    # A stretch that is there twice is repeated as a whole. Of the others' arrays it needs to be a part once.
+    found = [np.arange(n - LENGTH + 1) if k > 1 else np.zeros(0, int) for n, k in zip(length[one], size, strict=True)]
+    anchor = runs(key[one])
+    different = np.diff(np.append(anchor, len(one)))
+    single = np.add.reduceat(size == 1, anchor) if len(anchor) else anchor
+    mixed = np.flatnonzero((different > 1) & (single > 0))
+    total = np.add.reduceat(length[one], anchor) if len(anchor) else anchor
+    pieces: list[int] = []
+    taken = 0
+    for a, n, symbols in zip(anchor[mixed].tolist(), different[mixed].tolist(), total[mixed].tolist(), strict=True):
+        pieces += range(a, a + n)
+        taken += symbols
+        if taken >= SHARD_BYTES:
+            _match(pieces, data, place[one], length[one], size, found)
+            pieces, taken = [], 0
+    _match(pieces, data, place[one], length[one], size, found)
     texts_, spans = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for f, k, hits in zip(first, size, found, strict=True):
         if len(hits):
