@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import normalize_tier as tier, trim_spaces
 from shelfwise.operators.incremental import latest_image
 from shelfwise.operators.scd2 import current_versions
-from shelfwise.plans import backfill, basket, bronze, history, loads, marts, quality, refresh as scheduled, retention
+from shelfwise.plans import backfill, basket, bronze, history, loads, marts, quality, quarantine, refresh as scheduled, retention
 from shelfwise.plans.dimensions import products_to_reprocess as pick_products
 from shelfwise.plans.warehouse import DEFAULT_RUN_TS, Warehouse
 from shelfwise.session import new_work_dir
@@ -317,6 +317,38 @@ def order_lines_wide(spark: SparkSession, folder: str) -> DataFrame:
     ), "order_lines_wide")
 
 
+def customer_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement of account of every shop customer: orders, payments and the running balance."""
+    src = _wh(spark, folder).src
+    payments = latest_image(src.payment_extracts, ["payment_id"], "extracted_at")
+    return marts.customer_ledger(latest_image(src.order_extracts, ["order_id"], "extracted_at"), payments)
+
+
+def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales at every level of month, category and the customer's tier at the time, stored for the dashboard."""
+    w = _wh(spark, folder)
+    orders = current_versions(w.order_snapshot)
+    return store(spark, marts.sales_overview(w.fact_order_items, orders, w.src.shop_customers, w.dim_products), "sales_overview")
+
+
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop facts stored as published or held, by the declared checks; returns what was found in the held rows."""
+    w = _wh(spark, folder)
+    domain = {(table, column): values for table, column, values in quality.DOMAINS}
+    domains = {
+        "order_status": domain["order_extracts", "status"],
+        "payment_method": domain["payment_extracts", "payment_method"],
+        "payment_status": domain["payment_extracts", "status"],
+        "carrier": domain["shipment_extracts", "carrier"],
+        "shipment_status": domain["shipment_extracts", "status"],
+        "return_reason": domain["return_extracts", "reason"],
+        "return_status": domain["return_extracts", "status"],
+    }
+    facts = {name: getattr(w, name) for name in quarantine.KEYS}
+    root = new_work_dir(spark, "checked_facts")
+    return quarantine.load_checked(spark, root, facts, w.src.shop_products, w.src.shop_warehouses, domains)
+
+
 # ----------------------------------------------------------------- quality
 
 FRESHNESS_AS_OF = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -426,7 +458,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     for name in SHARED_BY_CHECKS:
         w.__dict__[name] = store(spark, getattr(w, name), f"checked_{name}")
-    return store(spark, quality.quality_report(w.src, w), "quality_report")
+    return store(spark, quality.quality_report(w.src, w, FRESHNESS_AS_OF), "quality_report")
 
 
 # ----------------------------------------------------------------- history

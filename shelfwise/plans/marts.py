@@ -20,8 +20,12 @@ from shelfwise.functions.columns import (
     SHOP,
     date_from_key,
     hour_boundaries,
+    normalize_tier,
     ratio_half_up,
+    surrogate_key,
 )
+from shelfwise.operators.running import running_total
+
 
 def _zero_money() -> F.Column:
     return F.lit(0).cast(MONEY_SUM)
@@ -526,3 +530,54 @@ def order_lines_wide(
         F.coalesce("parcels", F.lit(0)).cast("long").alias("parcels"),
         F.coalesce("returned", F.lit(False)).alias("returned"),
     )
+
+
+def customer_ledger(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every customer's orders and successful payments in time order, with the running balance.
+
+    ``orders`` and ``payments`` hold one row per id. Cancelled orders are no
+    entry, but payments for them are. Entries without a customer form one
+    account, which may be large; so may a marketplace's.
+    """
+    def status() -> F.Column:
+        return F.upper(F.trim(F.coalesce("status", F.lit(""))))
+
+    def entries(rows: DataFrame, kind: str, key: str, at: str, amount: F.Column) -> DataFrame:
+        return rows.select(
+            "customer_id", F.lit(kind).alias("entry_type"), F.col(key).alias("entry_id"), F.col(at).alias("entry_at"),
+            F.coalesce(amount, F.lit(0)).cast("decimal(18,2)").alias("amount"),
+        )
+
+    ordered = entries(orders.where(~status().isin("CANCELLED", "CANCELED")), "order", "order_id", "order_date", F.col("total_amount"))
+    paid = payments.where(status() == "SUCCESS").select("payment_id", "order_id", "payment_date", F.col("amount").alias("paid"))
+    paid = paid.join(orders.select("order_id", "customer_id"), "order_id", "left")
+    paid = entries(paid, "payment", "payment_id", "payment_date", -F.col("paid"))
+    balanced = running_total(ordered.unionByName(paid), ["customer_id"], ["entry_at", "entry_type", "entry_id"], "amount", "balance")
+    return balanced.withColumn("balance", F.col("balance").cast(MONEY_SUM))
+
+
+def sales_overview(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Shop sales by month, category and loyalty tier, and by every subset of the three.
+
+    ``orders`` holds open versions, ``customers`` all images: an order counts for
+    the tier that its customer held at the time. Lines are summed per order and
+    category before the levels are built, so that few rows are multiplied.
+    """
+    dated = orders.select("order_id", "customer_id", "order_date")
+    images = customers.select("customer_id", "updated_at", "loyalty_tier")
+    held = dated.join(images, "customer_id").where("updated_at <= order_date").groupBy("order_id").agg(
+        normalize_tier(F.max_by("loyalty_tier", "updated_at")).alias("loyalty_tier")
+    )
+    order = dated.join(held, "order_id", "left").select(
+        surrogate_key(SHOP, "order_id").alias("order_sk"), "order_id", "customer_id",
+        F.trunc("order_date", "month").alias("month"), F.coalesce("loyalty_tier", F.lit("Unknown")).alias("loyalty_tier"),
+    )
+    lines = _shop(items).join(_shop(products).select("product_sk", "category_name"), "product_sk", "left").groupBy(
+        "order_sk", F.coalesce("category_name", F.lit("Unknown")).alias("category_name")
+    ).agg(F.sum("quantity").alias("units"), F.sum(F.coalesce("total_price", F.lit(0))).alias("revenue"))
+    levels = ("month", "category_name", "loyalty_tier")
+    kept = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    return lines.join(order, "order_sk").cube(*levels).agg(
+        kept.alias("grouped_by"), F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("units").cast("long").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    ).where("orders > 0").select("grouped_by", *levels, "orders", "customers", "units", "revenue")

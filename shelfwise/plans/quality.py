@@ -180,6 +180,19 @@ def key_uses(rows, references: list, primary: dict[str, str], once: dict[str, st
     return _union(parts).groupBy("parent", "id").agg(F.count_if(F.col("relation").isNull()).alias("held"), *named)
 
 
+def reference_counts(src: Sources) -> DataFrame:
+    """Rows without a parent for every foreign key of the sources: ``table_name``, ``detail`` (the column), ``failures``."""
+    references = SHOP_REFERENCES + OTHER_REFERENCES
+    uses = key_uses(src.table, references, {p: PARENT_KEYS[p] for _, _, p in references}, EXTRACT_KEYS)
+    orphans = uses.where("held = 0 AND id IS NOT NULL").agg(
+        *[F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}") for i in range(len(references))]
+    )
+    return orphans.select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("detail"), F.col(f"r{i}").alias("failures"))
+        for i, (t, c, _) in enumerate(references)
+    ])))
+
+
 def orphan_references(src: Sources) -> DataFrame:
     """Non-NULL foreign keys without a parent, per relation and value.
 
@@ -397,12 +410,12 @@ def snapshot_histories(order_h: DataFrame, payment_h: DataFrame, shipment_h: Dat
     }
 
 
-def quality_report(src: Sources, warehouse) -> DataFrame:
+def quality_report(src: Sources, warehouse, as_of: dt.datetime) -> DataFrame:
     """Every check of the suite with its failures, severity and status.
 
     ``error`` fails a run, ``warn`` only reports; ``scope`` says which rows a
     check sees. ``failures`` counts all of them, and ``example`` keeps as many
-    failing rows as ``row_limit`` says. Beside the suite's checks by rule, order
+    failing rows as ``row_limit`` says. Sources must be fresh at ``as_of``. Beside the suite's checks by rule, order
     totals are held against their lines, returns against delivered orders, and
     bronze row counts against the sources.
     """
@@ -414,9 +427,15 @@ def quality_report(src: Sources, warehouse) -> DataFrame:
     returned = returns_not_delivered(warehouse.fact_returns, warehouse.fact_orders)
     checked = [
         *suite.warehouse_checks(warehouse),
-        *suite.source_checks(DOMAINS, BOUNDS, ROW_RULES),
+        *suite.source_checks(src, DOMAINS, BOUNDS, ROW_RULES),
         suite.Check("fact_orders", "order_total_matches_lines", "warn", totals),
         suite.Check("fact_returns", "returned_orders_are_delivered", "warn", returned),
         suite.Check("bronze", "row_counts_match_source", "error", reconciled.where(~F.col("passed"))),
     ]
-    return suite.run(checked, lambda name: src.table(name) if name in SCHEMAS else getattr(warehouse, name))
+    stale = source_freshness(src, as_of).select(
+        "table_name", F.lit("updated_at").alias("detail"), F.when(F.col("status") == "pass", 0).otherwise(1).alias("failures")
+    )
+    report = suite.run(checked, lambda name: src.table(name) if name in SCHEMAS else getattr(warehouse, name))
+    return report.unionByName(suite.counted(reference_counts(src), "has_parent", "warn")).unionByName(
+        suite.counted(stale, "fresh", "warn")
+    )

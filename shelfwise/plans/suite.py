@@ -6,8 +6,10 @@ The promises are few and general, so the checks follow from them by rule:
 * a fact's surrogate key leads to a row of its dimension (``REFERENCES``);
 * versions of one entity don't overlap (``HISTORIES``);
 * a rate lies between 0 and 1 (``RATES``);
-* source columns keep their domains, bounds and row rules, which
-  :mod:`shelfwise.plans.quality` declares for its own reports as well.
+* source tables always say which record a row is about and when it changed
+  (``SOURCE_REQUIRED``), and most hold a record once (``SOURCE_KEYS``);
+* source columns keep their domains, bounds and row rules, lead to a parent, and
+  are fresh, which :mod:`shelfwise.plans.quality` declares for its own reports as well.
 
 Every failure is counted; one failing row is kept as an example.
 """
@@ -29,6 +31,7 @@ KEYS = [
     ("dim_products", "product_sk", "error"),
     ("dim_suppliers", "supplier_sk", "error"),
     ("dim_warehouses", "warehouse_sk", "error"),
+    ("dim_employees", "employee_sk", "error"),
     ("fact_orders", "order_sk", "error"),
     ("fact_order_items", "order_item_sk", "warn"),
     ("fact_payments", "payment_sk", "error"),
@@ -46,6 +49,31 @@ REFERENCES = [
     ("fact_payments", "order_sk", "fact_orders"),
     ("fact_shipments", "order_sk", "fact_orders"),
     ("fact_returns", "order_sk", "fact_orders"),
+    ("fact_shipments", "warehouse_sk", "dim_warehouses"),
+    ("dim_employees", "warehouse_sk", "dim_warehouses"),
+]
+
+# Columns that sources always fill.
+SOURCE_REQUIRED = {
+    "shop_categories": ["category_id", "updated_at"],
+    "shop_suppliers": ["supplier_id", "updated_at"],
+    "shop_warehouses": ["warehouse_id", "updated_at"],
+    "shop_employees": ["employee_id", "updated_at"],
+    "shop_customers": ["customer_id", "updated_at"],
+    "shop_products": ["product_id", "updated_at"],
+    "order_lines": ["order_id", "product_id", "updated_at"],
+    "order_extracts": ["order_id", "updated_at", "extracted_at"],
+    "payment_extracts": ["payment_id", "updated_at", "extracted_at"],
+    "shipment_extracts": ["shipment_id", "updated_at", "extracted_at"],
+    "return_extracts": ["return_id", "updated_at", "extracted_at"],
+    "basket_orders": ["order_id", "user_id", "eval_set", "order_number", "order_day_of_week", "order_hour_of_day"],
+    "basket_lines": ["order_id", "product_id", "add_to_cart_order", "reordered"],
+    "basket_products": ["product_id", "aisle_id", "aisle_name", "department_id", "department_name"],
+}
+
+# Source tables that hold every record once, by their first required column.
+SOURCE_KEYS = [
+    "shop_categories", "shop_suppliers", "shop_warehouses", "shop_employees", "shop_products", "basket_orders", "basket_products",
 ]
 
 HISTORIES = [
@@ -92,9 +120,13 @@ def warehouse_checks(wh) -> list[Check]:
     return out
 
 
-def source_checks(domains: list, bounds: list, rules: list) -> list[Check]:
-    """The promises about source columns; faults there are known and only reported. A NULL passes."""
-    out = [Check(t, f"accepted_values({c})", "warn", ~F.col(c).isin(*values)) for t, c, values in domains]
+def source_checks(src, domains: list, bounds: list, rules: list) -> list[Check]:
+    """The promises about sources. Faults in their values are known and only reported; a NULL passes there."""
+    out = [Check(t, f"not_null({c})", "error", F.col(c).isNull()) for t, columns in SOURCE_REQUIRED.items() for c in columns]
+    for table in SOURCE_KEYS:
+        key = SOURCE_REQUIRED[table][0]
+        out.append(Check(table, f"unique({key})", "error", checks.unique(src.table(table), [key])))
+    out += [Check(t, f"accepted_values({c})", "warn", ~F.col(c).isin(*values)) for t, c, values in domains]
     for table, column, low, high, _ in bounds:
         outside = F.col(column) < low if high is None else ~F.col(column).between(low, high)
         out.append(Check(table, f"range({column})", "warn", outside, f"{column} IS NOT NULL"))
@@ -127,6 +159,16 @@ def run(suite: list[Check], tables) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 
 
+def counted(rows: DataFrame, name: str, severity: str) -> DataFrame:
+    """Checks that were counted elsewhere (``table_name``, ``detail``, ``failures``), as rows of the report."""
+    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(severity))
+    return rows.select(
+        "table_name", F.format_string(f"{name}(%s)", "detail").alias("check_name"), F.lit(severity).alias("severity"),
+        F.lit(None).cast("string").alias("scope"), F.lit(1).alias("row_limit"), F.col("failures").cast("bigint").alias("failures"),
+        F.lit(None).cast("string").alias("example"), status.alias("status"),
+    )
+
+
 def _labels(c: Check) -> list[Column]:
     named = {"table_name": c.table, "check_name": c.name, "severity": c.severity, "scope": c.scope}
     return [F.lit(v).cast("string").alias(k) for k, v in named.items()] + [F.lit(1).alias("row_limit")]

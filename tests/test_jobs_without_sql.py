@@ -115,17 +115,26 @@ def test_refresh_equals_full_rebuild_and_restarts(spark, small):
 
 def test_quality_report_flags_planted_faults(spark, small):
     wh = Warehouse(spark, small)
-    report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh).collect()}
+    report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh, jobs.FRESHNESS_AS_OF).collect()}
     assert {r.status for r in report.values() if r.severity == "error"} == {"pass"}
     before = report[("fact_order_items", "has_parent(order_sk)")].failures
     # Made up for the test: a repeated customer, and three lines of an order that doesn't exist.
     wh.__dict__["dim_customers"] = wh.dim_customers.unionByName(wh.dim_customers.limit(1))
     lost = wh.fact_order_items.limit(3).withColumn("order_sk", F.lit("no such order"))
     wh.__dict__["fact_order_items"] = wh.fact_order_items.unionByName(lost)
-    report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh).collect()}
+    # And employees without an id, in a warehouse that nobody knows.
+    read, moved = wh.src.table, wh.src.table("shop_employees").limit(2).withColumns(
+        {"employee_id": F.lit(None).cast("long"), "warehouse_id": F.lit(987).cast("long")}
+    )
+    wh.src.table = lambda name: read(name).unionByName(moved) if name == "shop_employees" else read(name)
+    unknown = report[("shop_employees", "has_parent(warehouse_id)")].failures
+    report = {(r.table_name, r.check_name): r for r in quality.quality_report(wh.src, wh, jobs.FRESHNESS_AS_OF).collect()}
     assert report[("dim_customers", "unique(customer_sk)")].status == "error"
     orphans = report[("fact_order_items", "has_parent(order_sk)")]
     assert orphans.failures == before + 3 and orphans.example and orphans.status == "warn"
+    assert report[("shop_employees", "not_null(employee_id)")].failures == 2
+    assert report[("shop_employees", "has_parent(warehouse_id)")].failures == unknown + 2
+    assert ("return_extracts", "fresh(updated_at)") in report
 
 
 def test_a_loaded_null_is_reported_as_loaded(spark):
