@@ -107,43 +107,29 @@ def bronze_returns(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_versions(spark, folder, "returns")
 
 
-def _overwrite_twice(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Overwrite the same table twice: a repeated load leaves one copy."""
-    path = new_work_dir(spark, name)
-    for _ in range(2):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def bronze_basket_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The basket order export, read with its declared schema and overwritten (never appended)."""
-    return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_orders, "bronze_basket_orders")
+    return store(spark, _wh(spark, folder).bronze_basket_orders, "bronze_basket_orders")
 
 
 def bronze_basket_products(spark: SparkSession, folder: str) -> DataFrame:
     """The basket product export, read with its declared schema and overwritten."""
-    return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_products, "bronze_basket_products")
+    return store(spark, _wh(spark, folder).bronze_basket_products, "bronze_basket_products")
 
 
 def bronze_basket_aisles(spark: SparkSession, folder: str) -> DataFrame:
     """The basket aisle lookup built from the product export and overwritten."""
-    return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_aisles, "bronze_basket_aisles")
+    return store(spark, _wh(spark, folder).bronze_basket_aisles, "bronze_basket_aisles")
 
 
 def bronze_basket_departments(spark: SparkSession, folder: str) -> DataFrame:
     """The basket department lookup built from the product export and overwritten."""
-    return _overwrite_twice(spark, _wh(spark, folder).bronze_basket_departments, "bronze_basket_departments")
+    return store(spark, _wh(spark, folder).bronze_basket_departments, "bronze_basket_departments")
 
 
 def bronze_basket_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prior and train line tables and return both, tagged by split."""
-    w = _wh(spark, folder)
-    paths = bronze.write_basket_lines(w.bronze_basket_lines, new_work_dir(spark, "bronze_basket_lines"))
-    parts = [spark.read.parquet(p) for p in paths.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return bronze.write_basket_lines(_wh(spark, folder).bronze_basket_lines, new_work_dir(spark, "bronze_basket_lines"))
 
 
 # --------------------------------------------------------------- snapshots

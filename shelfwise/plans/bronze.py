@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import BASKET, MONEY, SHOP, audit_columns, ts_lit
 from shelfwise.operators.incremental import changed_since, latest_image, upsert
+from shelfwise.sources.tables import overwrite
 
 # ---------------------------------------------------------------- shop, keyed
 
@@ -253,11 +254,7 @@ def bronze_basket_lines(lines: DataFrame, orders: DataFrame, run_ts: dt.datetime
     ).withColumns(audit_columns("bronze", run_ts, BASKET))
 
 
-def write_basket_lines(df: DataFrame, folder: str) -> dict[str, str]:
-    """Overwrite the prior and train line tables; returns their paths."""
-    paths = {}
-    for name in BASKET_SPLITS:
-        path = f"{folder}/basket_lines_{name}"
-        df.where(F.col("split_name") == name).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+def write_basket_lines(df: DataFrame, folder: str) -> DataFrame:
+    """Overwrite the prior and train lines, a folder for each split, in one pass; returns them as stored."""
+    overwrite(df, folder, partition_by=["split_name"])
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)

@@ -256,8 +256,8 @@ def product_performance(dim_products: DataFrame, fact_order_items: DataFrame, fa
         F.sum("quantity").alias("qty"),
         F.sum(F.coalesce(F.col("total_price"), F.lit(0))).alias("rev"),
     )
-    charged = (
-        fact_order_items.select("order_sk", "product_sk")
+    charged = (  # only shop orders have returns
+        _shop(fact_order_items).select("order_sk", "product_sk")
         .join(returns_per_order(fact_returns), "order_sk")
         .distinct()
         .groupBy("product_sk")
@@ -338,14 +338,14 @@ def returns_by_product(dim_products: DataFrame, fact_order_items: DataFrame, fac
 
 
 def returns_detail(fact_returns: DataFrame, fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Every return with its original order and its own customer's tier."""
-    orders = fact_orders.select(
+    """Every return with its original order and its own customer's tier. Only the shop has returns."""
+    orders = _shop(fact_orders).select(
         "order_sk",
         "natural_order_id",
         F.col("date_id").alias("original_order_date_id"),
         F.col("total_amount").alias("original_order_amount"),
     )
-    cust = dim_customers.select(F.col("customer_sk").alias("_csk"), "loyalty_tier")
+    cust = _shop(dim_customers).select(F.col("customer_sk").alias("_csk"), "loyalty_tier")
     r = fact_returns.select(
         "return_sk",
         "order_sk",

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import SHOP
 from shelfwise.operators import checks
 from shelfwise.plans import suite
 from shelfwise.sources.tables import SCHEMAS, SOURCE_TABLES, Sources
@@ -352,9 +353,9 @@ def order_total_mismatches(fact_orders: DataFrame, fact_order_items: DataFrame,
 
 
 def returns_not_delivered(fact_returns: DataFrame, fact_orders: DataFrame) -> DataFrame:
-    """Returns whose order's current status is not DELIVERED."""
+    """Returns whose order's current status is not DELIVERED. Only shop orders have returns."""
     j = fact_returns.select("return_sk", "natural_return_id", "order_sk").join(
-        fact_orders.select("order_sk", "natural_order_id", "order_status"), "order_sk"
+        fact_orders.where(F.col("_source_system") == SHOP).select("order_sk", "natural_order_id", "order_status"), "order_sk"
     )
     delivered = F.coalesce(F.col("order_status") == "DELIVERED", F.lit(False))
     return j.where(~delivered).select("return_sk", "natural_return_id", "natural_order_id", "order_status")

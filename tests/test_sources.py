@@ -27,3 +27,15 @@ def test_overwrite_keeps_one_copy_and_append_adds(spark):
     assert read_table(spark, path).count() == 2
     append(df, path)
     assert read_table(spark, path).count() == 4
+
+
+def test_a_repeated_basket_load_leaves_one_copy(spark, data_root):
+    from shelfwise.plans import bronze
+    from shelfwise.plans.warehouse import Warehouse
+    from shelfwise.session import new_work_dir
+
+    lines = Warehouse(spark, f"{data_root}/sf0.001").bronze_basket_lines
+    folder = new_work_dir(spark, "basket-lines-test")
+    once = bronze.write_basket_lines(lines, folder).count()
+    assert bronze.write_basket_lines(lines, folder).count() == once == lines.count()
+    assert spark.read.parquet(f"{folder}/split_name=train").count() == lines.where("split_name = 'train'").count()
