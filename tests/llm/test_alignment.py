@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
-import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
