@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import normalize_tier as tier, trim_spaces
+from shelfwise.functions.columns import SHOP, normalize_tier as tier, trim_spaces
 from shelfwise.operators.incremental import latest_image
 from shelfwise.operators.scd2 import current_versions
-from shelfwise.plans import backfill, basket, bronze, history, loads, marts, quality, quarantine, refresh as scheduled, retention
+from shelfwise.plans import backfill, basket, bronze, forecast, history, loads, marts, quality, quarantine, refresh as scheduled, retention
 from shelfwise.plans.dimensions import products_to_reprocess as pick_products
 from shelfwise.plans.warehouse import DEFAULT_RUN_TS, Warehouse
 from shelfwise.session import new_work_dir
@@ -575,9 +575,18 @@ def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return retention.repurchase_prediction(history.order_current_state(_wh(spark, folder).src.order_extracts), NEXT_QUARTER)
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each shop category will sell per week from 2025-09-29 on, learned from the weeks before, beside those sold."""
+    w = _wh(spark, folder)
+    sales = store(spark, forecast.weekly_units(w.fact_order_items, w.fact_orders, w.dim_products), "weekly_units")
+    categories = w.dim_products.where(F.col("_source_system") == SHOP).select("category_name")
+    return forecast.demand_forecast(sales, categories, FORECAST_START)
+
+
 # ------------------------------------------------------- incremental loads
 
 NEXT_QUARTER = dt.date(2025, 10, 1)
+FORECAST_START = dt.date(2025, 9, 29)
 REDONE_YEAR = 2024
 
 MARK_LOADED_BEFORE = dt.datetime(2025, 7, 1)
