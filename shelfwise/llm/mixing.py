@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import Stages, table
+from shelfwise.llm.tables import Stages, set_aside, table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
@@ -88,10 +88,11 @@ def mix(
     ``end``, each taken ``times`` times; no range crosses the edge of a block. The same
     documents and seed give the same result, however they are partitioned;
     exactly repeated rows are dealt with one by one. A text without words has
-    size 0 and nothing taken. Input columns of the added names are replaced.
+    size 0 and nothing taken. Input columns of the added names are replaced, others may have any name.
     """
     added = ("size", "source_size", "target", "taken", "ranges")
-    docs = docs.drop(*added).withColumn("size", word_count(F.col("text")))
+    docs, held = set_aside(docs.drop(*added))
+    docs = docs.withColumn("size", word_count(F.col("text")))
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     cell = F.pmod(F.shiftright(order, 20), F.lit(MOST_SHARDS)).cast("int")
     cells = docs.groupBy("source", cell.alias("cell")).agg(F.sum("size").alias("length"))
@@ -102,7 +103,11 @@ def mix(
     sources = sorted(sources, key=lambda r: (r.source is None, (r.source or "").encode()))
     sizes = [r.s for r in sources]
     aims = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most_repeats)
-    blocks = apportion(aims, round(sum(aims) / block_words))
+    # A source smaller than a block is one block of its own length.
+    small = [0 < size < block_words for size in sizes]
+    whole = [0.0 if s else aim for s, aim in zip(small, aims, strict=True)]
+    blocks = apportion(whole, round(sum(whole) / block_words))
+    blocks = [round(a / n) if s else b for s, a, n, b in zip(small, aims, sizes, blocks, strict=True)]
     plan = docs.sparkSession.createDataFrame(
         [
             (i, r.source, r.s, t, b, min(MOST_SHARDS, 1 << math.ceil(math.log2(max(1.0, r.s / SHARD_WORDS)))))
@@ -154,7 +159,7 @@ def mix(
             r -> r.end > r.start and r.times > 0
         )""")
     out = placed.withColumns({"taken": taken, "ranges": ranges})
-    return out.select(*[c for c in out.columns if not c.startswith("_") or c in docs.columns])
+    return out.select(*[c for c in out.columns if not c.startswith("_")]).withColumnsRenamed(held)
 
 
 def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -190,7 +195,8 @@ def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
         )
 
     one, most = F.lit(1).cast("long"), F.array_max(F.transform("ranges", lambda r: r["times"]))
-    rows = mix(docs.drop("copy"), **options).where("taken > 0").withColumn("copy", F.explode(F.sequence(one, most)))
+    docs, held = set_aside(docs.drop("copy"))
+    rows = mix(docs, **options).where("taken > 0").withColumn("copy", F.explode(F.sequence(one, most)))
     rows = rows.withColumn("ranges", F.filter("ranges", lambda r: r["times"] >= F.col("copy")))
     words = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     rows = rows.withColumn("_words", words)
@@ -200,7 +206,7 @@ def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
     if "n_chars" in docs.columns:
         known = F.col("n_chars").isNotNull()
         out = out.withColumn("n_chars", F.when(known, F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return out.drop("_words", "ranges", "taken")
+    return out.drop("_words", "ranges", "taken").withColumnsRenamed(held)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

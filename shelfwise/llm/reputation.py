@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import LOWER, UPPER
-from shelfwise.llm.tables import table
+from shelfwise.llm.tables import set_aside, table
 
 # Second-level names under which countries register domains, as in example.co.uk.
 REGISTRY_NAMES = ["ac", "co", "com", "edu", "gov", "net", "org"]
@@ -60,7 +60,8 @@ def _shrunk(groups: DataFrame, parent: str, own: str) -> DataFrame:
     """
     p = F.least(F.greatest(F.col(parent), F.lit(1e-6)), F.lit(1 - 1e-6))
     chance = F.col("n") * p * (1 - p)
-    excess = F.sum(F.pow(F.col("good") - F.col("n") * p, 2) - chance) / F.sum(chance * (F.col("n") - 1))
+    # NULL where no group has two labels: nothing can differ beyond chance then.
+    excess = F.try_divide(F.sum(F.pow(F.col("good") - F.col("n") * p, 2) - chance), F.sum(chance * (F.col("n") - 1)))
     # Between 1 and 999 labels' worth of prior; a level that tells nothing gets the strongest.
     rho = F.least(F.greatest(F.coalesce(excess, F.lit(0.0)), F.lit(0.001)), F.lit(0.5))
     weight = groups.agg((1 / rho - 1).alias(f"{own}_k"))
@@ -118,12 +119,14 @@ def judge_urls(
     columns of the added names are replaced.
     """
     url = F.col("url")
+    pages, held = set_aside(pages)
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     reputation = host_reputation(pages, outcomes).select("host", F.col("share").alias("good_share"), F.col("high").alias("_high"))
     judged = pages.drop("rule", "verdict", "good_share").join(reputation, "host", "left")
     found = matching_rule(F.col("host"), F.col("path"), rules)
     earned = F.when(F.col("_high") < least_share, F.lit("block")).otherwise(F.lit("allow"))
-    return judged.withColumns({"rule": found["rule"], "verdict": F.coalesce(found["verdict"], earned)}).drop("_high")
+    judged = judged.withColumns({"rule": found["rule"], "verdict": F.coalesce(found["verdict"], earned)})
+    return judged.drop("_high").withColumnsRenamed(held)
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -361,5 +361,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     twice = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(F.xxhash64("text")).alias("t")).where("n > 1")
     # Few ids repeat; only their rows are looked at again.
     once = rows.join(twice, "doc_id", "left_anti")
-    again = rows.join(twice.select("doc_id", "t"), "doc_id").where(F.xxhash64("text") == F.col("t")).drop("t")
+    first = twice.select(F.col("doc_id").alias("id"), F.col("t").alias("first"))
+    again = rows.join(first, (rows["doc_id"] == first["id"]) & (F.xxhash64(rows["text"]) == first["first"]), "left_semi")
     return once.unionByName(again.dropDuplicates(["doc_id"])).unionByName(docs.where("doc_id IS NULL"))

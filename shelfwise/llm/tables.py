@@ -18,6 +18,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Renames columns that begin with an underscore, which leaves such names to a step's own columns.
+
+    Returns the new names with the old ones, for ``withColumnsRenamed`` at the end.
+    """
+    start = "held"
+    while any(c.lower().startswith(start) for c in df.columns):
+        start += "x"
+    back = {start + c: c for c in df.columns if c.startswith("_")}
+    return df.withColumnsRenamed({old: new for new, old in back.items()}), back
+
+
 class Stages:
     """Stores the steps of one job run under the cluster's shared folder.
 
