@@ -33,9 +33,26 @@ def order_years(fact_orders: DataFrame) -> DataFrame:
     return shop.select("order_sk", F.floor(F.col("date_id") / 10000).cast("int").alias("order_year"))
 
 
+def _shop_rows(fact: DataFrame) -> DataFrame:
+    return fact.where(F.col("_source_system") == SHOP) if "_source_system" in fact.columns else fact
+
+
+def store_by_year(fact: DataFrame, years: DataFrame, path: str) -> DataFrame:
+    """A fact's shop rows with their ``order_year``, each year in a folder of its own.
+
+    Loading years from it reads each row once, where other facts are joined with ``years`` for every year.
+    """
+    known = years.dropDuplicates(["order_sk"])
+    dated = _shop_rows(fact).join(known, "order_sk", "left").select(*fact.columns, "order_year")
+    dated.write.partitionBy("order_year").parquet(path)
+    return fact.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def of_year(fact: DataFrame, years: DataFrame, year: int | None) -> DataFrame:
     """A fact's shop rows whose order is of a year; with None, those whose order is missing or has no date."""
-    shop = fact.where(F.col("_source_system") == SHOP) if "_source_system" in fact.columns else fact
+    if "order_year" in fact.columns:
+        return fact.where(F.col("order_year").eqNullSafe(F.lit(year).cast("int"))).drop("order_year")
+    shop = _shop_rows(fact)
     if year is None:
         return shop.join(years, "order_sk", "left_anti")
     return shop.join(years.where(F.col("order_year") == year), "order_sk", "left_semi")
