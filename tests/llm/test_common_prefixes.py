@@ -32,3 +32,4 @@ def test_repeated_starts_in_pieces_that_share_a_middle():
     pieces.append(draw.integers(97, 123, 700).astype(np.uint8))
     got = [x.tolist() for x in repeated_bytes.repeated_starts(pieces, 400)]
     assert got == [list(range(30, 131)), list(range(101)), list(range(200, 301)), []]
+    assert [x.tolist() for x in repeated_bytes.repeated_strings(pieces, 400)] == got

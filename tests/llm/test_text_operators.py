@@ -74,8 +74,7 @@ def test_passages_are_removed_from_all_places_but_the_first(docs):
     assert rows_of(repeated_passages.remove_repeats(docs)) == sorted(expected, key=str)
 
 
-def test_byte_strings_that_repeat_go_everywhere(docs):
-    texts = [(i, (t or "").encode()) for i, t in made_up_texts()]
+def without_repeated_strings(texts: list[tuple[int | None, bytes]]) -> list[tuple]:
     count = Counter(t[k : k + 400] for _, t in texts for k in range(len(t) - 399))
     expected = []
     for i, t in texts:
@@ -85,8 +84,32 @@ def test_byte_strings_that_repeat_go_everywhere(docs):
                 gone[k : k + 400] = b"\x01" * 400
         spans = len(re.findall(b"\x01+", gone))
         expected.append((i, len(t), sum(gone), spans, bytes(b for b, g in zip(t, gone, strict=True) if not g)))
+    return sorted(expected, key=str)
+
+
+def test_byte_strings_that_repeat_go_everywhere(docs):
+    got = [(*r[:4], bytes(r[4])) for r in rows_of(repeated_bytes.remove_repeated_bytes(docs))]
+    assert sorted(got, key=str) == without_repeated_strings([(i, (t or "").encode()) for i, t in made_up_texts()])
+
+
+def test_a_standard_text_in_many_documents_is_dealt_out_by_what_surrounds_it(spark):
+    # Random letters, made up for the test, around a text that all have in common.
+    draw = np.random.default_rng(7)
+    common, texts = draw.integers(97, 123, 340), []
+    for i in range(4000):
+        edges = draw.integers(97, 123, 120)
+        if i % 40 == 1:  # shares some strings with the one before
+            edges[5:90] = before[5:90]
+        texts.append((i, np.concatenate([edges[:60], common, edges[60:]]).astype(np.uint8).tobytes()))
+        before = edges
+    t = repeated_bytes.texts(__import__("pyarrow").array([t.decode() for _, t in texts]))
+    s = repeated_bytes.Stretches(t)
+    assert np.unique(s.key, return_counts=True)[1].max() > repeated_bytes.FREQUENT
+    assert np.unique(repeated_bytes.cut(t.data, s.start, s.end, s.anchor)[3], return_counts=True)[1].max() < 20
+
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in texts], "doc_id long, text string")
     got = [(*r[:4], bytes(r[4])) for r in rows_of(repeated_bytes.remove_repeated_bytes(docs))]
-    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert sorted(got, key=str) == without_repeated_strings(texts)
 
 
 def test_suffix_arrays_sort_every_suffix():
