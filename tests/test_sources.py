@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from shelfwise.session import fit_tasks
 from shelfwise.sources.tables import SCHEMAS, append, overwrite, read_csv, read_table
 
 
@@ -39,3 +40,15 @@ def test_a_repeated_basket_load_leaves_one_copy(spark, data_root):
     once = bronze.write_basket_lines(lines, folder).count()
     assert bronze.write_basket_lines(lines, folder).count() == once == lines.count()
     assert spark.read.parquet(f"{folder}/split_name=train").count() == lines.where("split_name = 'train'").count()
+
+
+def test_large_tables_are_read_and_shuffled_in_more_tasks_not_larger_ones(spark):
+    session = spark.newSession()
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    session.conf.set(keys[2], "1m")
+    for size, want in ((0, "8"), (8 << 30, "1024"), (1 << 20, "1024")):
+        fit_tasks(session, size)
+        assert [session.conf.get(k) for k in keys] == [want, f"{8 << 20}b", "1m"]
+    huge = spark.newSession()
+    fit_tasks(huge, 1 << 40)
+    assert huge.conf.get(keys[0]) == "20000"
