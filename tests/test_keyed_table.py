@@ -57,6 +57,19 @@ def test_a_version_counts_once_and_a_stopped_one_is_redone(spark):
     assert contents(table) == [(1, 1, "a"), (2, 2, "b")]
 
 
+def test_many_upserts_rewrite_each_row_a_few_times(spark):
+    path = new_work_dir(spark, "keyed")
+    table = keyed(spark, path, buckets=1)
+    for v in range(16):
+        table.upsert(spark.range(100 * v, 100 * v + 100).select("id", F.lit(v).alias("at"), F.lit("a").alias("name")), v)
+    written = sum(spark.read.parquet(f"{path}/version={v}").count() for v in range(16))
+    assert written <= 1600 * 5  # all rows each time would be 13,600
+    table.upsert(spark.createDataFrame([(3, 99, "b"), (1500, 0, "old")], SCHEMA), 16)
+    assert spark.read.parquet(f"{path}/version=16").count() == 2
+    want = {i: (i, i // 100, "a") for i in range(1600)} | {3: (3, 99, "b")}
+    assert contents(table) == contents(keyed(spark, path, buckets=1)) == sorted(want.values(), key=str)
+
+
 TEN = dt.datetime(2025, 3, 1, 10)
 
 
