@@ -13,10 +13,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfwise.functions.columns import ts_lit
 from shelfwise.operators.incremental import changed_since, high_watermark, latest_image, upsert
-from shelfwise.plans.snapshots import snapshot_increment
+from shelfwise.operators.scd2 import opening_images
+from shelfwise.plans.snapshots import SNAPSHOTS, snapshot, snapshot_increment
+from shelfwise.sources.keyed_table import KeyedTable
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -82,28 +85,32 @@ def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return out
 
 
-def snapshot_by_runs(store: Store, entity: str, extracts: DataFrame) -> DataFrame:
-    """Apply extract runs in time order, storing the history after each step.
+def snapshot_by_runs(path: str, entity: str, extracts: DataFrame, buckets: int = 16) -> DataFrame:
+    """Apply extract runs in time order, storing the history under ``path`` after each step.
 
     A step applies the runs of one calendar month, in run order, to the
     history stored by the previous step; the rules are exactly those of the
-    bulk snapshot, so the final history equals it. Replaying the last step on
-    the stored result changes nothing.
+    bulk snapshot, so the final history equals it. Versions are stored by the
+    image that opens them, since each ends where the next one opens. So a step
+    writes about as much as it brings, not the whole history again. Replaying
+    the last step on the stored result changes nothing.
     """
+    spec = SNAPSHOTS[entity]
     bounds = extracts.agg(F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi")).first()
     if bounds["lo"] is None:
-        return snapshot_increment(entity, None, extracts, None)
+        return snapshot(entity, extracts)
+    schema = StructType([StructField(c, extracts.schema[c].dataType) for c in (*spec.columns, "extracted_at")])
+    history = KeyedTable(extracts.sparkSession, path, schema, [spec.key],
+                         lambda images: opening_images(images, spec.key, spec.checked, spec.columns), buckets)
     starts = month_starts(bounds["lo"], bounds["hi"])
-    history = mark = None
     step = extracts
     for i, start in enumerate(starts):
-        end = starts[i + 1] if i + 1 < len(starts) else None
         step = extracts.where(F.col("extracted_at") >= ts_lit(start))
-        if end is not None:
-            step = step.where(F.col("extracted_at") < ts_lit(end))
-        history = store(snapshot_increment(entity, history, step, mark), f"{entity}_step{i:03d}")
-        mark = high_watermark(step, "extracted_at") or mark
-    return store(snapshot_increment(entity, history, step, mark), f"{entity}_replay")
+        if i + 1 < len(starts):
+            step = step.where(F.col("extracted_at") < ts_lit(starts[i + 1]))
+        history.upsert(step, i)
+    history.upsert(step, len(starts))
+    return snapshot(entity, history.read())
 
 
 def stored(spark: SparkSession, new_dir: Callable[[str], str]) -> Store:
