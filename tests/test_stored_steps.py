@@ -2,7 +2,9 @@
 
 import datetime as dt
 import glob
+import os
 
+from shelfwise.plans import refresh
 from shelfwise.plans.loads import snapshot_by_runs
 from shelfwise.plans.snapshots import snapshot
 from shelfwise.session import new_work_dir
@@ -26,3 +28,12 @@ def test_a_step_does_not_store_the_whole_history_again(spark):
     steps = glob.glob(f"{path.removeprefix('file:')}/version=*")
     assert len(steps) == 9
     assert spark.read.option("recursiveFileLookup", True).parquet(*steps).count() < 2 * 400
+
+
+def test_a_refresh_stores_hex_keys_compressed(spark, data_root):
+    root = new_work_dir(spark, "refresh-size-test")
+    run = refresh.refresh(spark, f"{data_root}/sf0.001", root, dt.datetime(2026, 2, 1)).removeprefix("file:")
+    # Two hex digits hold a byte, and the line fact has three keys of 32 digits: the line's own is never repeated.
+    files = glob.glob(f"{run}/fact_order_items/*.parquet")
+    rows = spark.read.parquet(*files).count()
+    assert sum(map(os.path.getsize, files)) < 32 * rows
