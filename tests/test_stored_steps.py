@@ -4,11 +4,11 @@ import datetime as dt
 import glob
 import os
 
-from shelfwise.plans import refresh
+from shelfwise.plans import quality, refresh
 from shelfwise.plans.loads import snapshot_by_runs
 from shelfwise.plans.snapshots import snapshot
 from shelfwise.session import new_work_dir
-from shelfwise.sources.tables import SCHEMAS
+from shelfwise.sources.tables import SCHEMAS, Sources
 
 
 def test_a_step_does_not_store_the_whole_history_again(spark):
@@ -37,3 +37,10 @@ def test_a_refresh_stores_hex_keys_compressed(spark, data_root):
     files = glob.glob(f"{run}/fact_order_items/*.parquet")
     rows = spark.read.parquet(*files).count()
     assert sum(map(os.path.getsize, files)) < 32 * rows
+
+
+def test_few_counters_are_kept_of_an_id_however_many_references_there_are(spark, data_root):
+    found = quality.orphan_references(Sources(spark, os.path.join(data_root, "sf0.001")))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouping = next(line for line in plan.splitlines() if "Aggregate [parent" in line)
+    assert 1 < grouping.count("count(") <= 5  # its own key, and the references to one parent
