@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import shared_dir
+from shelfwise.session import new_work_dir, shared_dir
 
 # Relative standard error target of the distinct-count sketches (log2 of the
 # number of HLL buckets); 2^14 buckets give about 0.8% error, and small sets
@@ -162,43 +162,41 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """(user, product) pairs bought in prior orders of users with a train order,
     with the label (1 when the train order holds the product) and features.
 
-    Every feature is a grouped aggregate keyed by user, product or the pair,
-    joined back on its key; a popular product only adds partial-aggregation
-    work, never a fan-out.
+    Lines are dealt out by user once, which serves what is known of each pair,
+    its label and the user's own habits. A popular product only adds
+    partial-aggregation work, never a fan-out.
     """
-    prior = orders.where(F.col("eval_set") == "prior").select("order_id", "user_id", "order_number")
-    train = orders.where(F.col("eval_set") == "train").select("user_id", F.col("order_id").alias("train_order_id"))
-    train_users = train.select("user_id").distinct()
-    prior_lines = lines.join(prior, "order_id").select(
-        "user_id", "product_id", "order_id", "order_number", "add_to_cart_order", "reordered"
+    is_prior, is_train = F.col("eval_set") == "prior", F.col("eval_set") == "train"
+    baskets = orders.where(is_prior | is_train).select("order_id", "user_id", "order_number", "eval_set")
+    user = baskets.groupBy("user_id").agg(
+        F.count_if(is_prior).alias("user_orders"),
+        F.max(F.when(is_prior, F.col("order_number"))).alias("user_last_number"),
+        F.count_if(is_train).alias("train_orders"),
+    ).where("user_orders > 0 AND train_orders > 0")
+    reordered = F.when(is_prior, F.col("reordered"))
+    # A task groups its lines several times over and holds all of that at once, so it gets a quarter of the usual share.
+    shares = 4 * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pair = lines.join(baskets, "order_id").repartition(shares, "user_id").groupBy("user_id", "product_id").agg(
+        F.count_distinct(F.when(is_prior, F.col("order_id"))).alias("times_bought"),
+        F.max(F.when(is_prior, F.col("order_number"))).alias("last_bought"),
+        F.avg(F.when(is_prior, F.col("add_to_cart_order"))).alias("mean_cart_position"),
+        F.sum(reordered).alias("reordered"),
+        F.count(reordered).alias("lines"),
+        F.max(is_train.cast("double")).alias("label"),
     )
-    pair = prior_lines.groupBy("user_id", "product_id").agg(
-        F.count_distinct("order_id").alias("times_bought"),
-        F.max("order_number").alias("last_bought"),
-        F.avg("add_to_cart_order").alias("mean_cart_position"),
+    of_user = Window.partitionBy("user_id")
+    user_lines = F.sum("lines").over(of_user)
+    habits = pair.withColumn(
+        "user_reorder_rate", F.when(user_lines > 0, F.sum("reordered").over(of_user) / user_lines).otherwise(0.0)
     )
-    user = prior.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_orders"), F.max("order_number").alias("user_last_number")
-    )
-    user_re = prior_lines.groupBy("user_id").agg(F.avg(F.col("reordered").cast("double")).alias("user_reorder_rate"))
-    prod = prior_lines.groupBy("product_id").agg(
+    prod = lines.join(baskets.where(is_prior).select("order_id"), "order_id").groupBy("product_id").agg(
         F.avg(F.when(F.col("reordered").isin(0, 1), F.col("reordered")).cast("double")).alias("product_reorder_rate"),
         F.count(F.lit(1)).alias("product_lines"),
     )
-    train_lines = lines.join(train, lines["order_id"] == train["train_order_id"]).select(
-        "user_id", "product_id"
-    ).distinct().withColumn("label", F.lit(1))
-    c = (
-        pair.join(train_users, "user_id", "left_semi")
-        .join(user, "user_id")
-        .join(user_re, "user_id")
-        .join(prod, "product_id")
-        .join(train_lines, ["user_id", "product_id"], "left")
-    )
-    return c.select(
+    return habits.where("times_bought > 0").join(user, "user_id").join(prod, "product_id").select(
         "user_id",
         "product_id",
-        F.coalesce(F.col("label"), F.lit(0)).cast("double").alias("label"),
+        "label",
         F.col("times_bought").cast("double").alias("times_bought"),
         F.col("user_orders").cast("double").alias("user_orders"),
         (F.col("times_bought") / F.col("user_orders")).alias("buy_share"),
@@ -206,7 +204,7 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("mean_cart_position").cast("double"),
         F.coalesce(F.col("product_reorder_rate"), F.lit(0.0)).alias("product_reorder_rate"),
         F.log1p(F.col("product_lines").cast("double")).alias("product_buyers_log"),
-        F.coalesce(F.col("user_reorder_rate"), F.lit(0.0)).alias("user_reorder_rate"),
+        "user_reorder_rate",
     )
 
 
@@ -231,9 +229,11 @@ def reorder_prediction(orders: DataFrame, lines: DataFrame, train_percent: int =
     from pyspark.ml.functions import vector_to_array
 
     # Fitting and scoring both read the candidates; store them once in the
-    # shared checkpoint folder instead of recomputing the feature joins.
-    shared_dir(orders.sparkSession)
-    cand = reorder_candidates(orders, lines).withColumn("_learn", user_split("user_id", train_percent)).checkpoint()
+    # shared folder instead of recomputing the feature joins.
+    spark = orders.sparkSession
+    path = new_work_dir(spark, "reorder_candidates")
+    reorder_candidates(orders, lines).withColumn("_learn", user_split("user_id", train_percent)).write.parquet(path)
+    cand = spark.read.parquet(path)
     learn = cand.where("_learn")
     score = cand.where(~F.col("_learn"))
     pipeline = Pipeline(

@@ -4,7 +4,7 @@ import datetime as dt
 import glob
 import os
 
-from shelfwise.plans import quality, refresh
+from shelfwise.plans import basket, quality, refresh
 from shelfwise.plans.loads import snapshot_by_runs
 from shelfwise.plans.snapshots import snapshot
 from shelfwise.session import new_work_dir
@@ -44,3 +44,10 @@ def test_few_counters_are_kept_of_an_id_however_many_references_there_are(spark,
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     grouping = next(line for line in plan.splitlines() if "Aggregate [parent" in line)
     assert 1 < grouping.count("count(") <= 5  # its own key, and the references to one parent
+
+
+def test_reorder_candidates_read_the_basket_lines_twice(spark, data_root):
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    plan = basket.reorder_candidates(src.basket_orders, src.basket_lines)._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line for line in plan.splitlines() if "Relation [" in line and "add_to_cart_order" in line]
+    assert len(lines) == 2  # for users with their products, and for products
