@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 
+from shelfwise import jobs
 from shelfwise.plans import basket, quality, refresh
 from shelfwise.plans.loads import snapshot_by_runs
 from shelfwise.plans.snapshots import snapshot
@@ -46,6 +47,14 @@ def test_few_counters_are_kept_of_an_id_however_many_references_there_are(spark,
     assert 1 < grouping.count("count(") <= 5  # its own key, and the references to one parent
 
 
+def test_tables_that_several_checks_read_are_built_once(spark, data_root, monkeypatch):
+    stored, store = [], jobs.store
+    monkeypatch.setattr(jobs, "store", lambda spark, df, name: stored.append(name) or store(spark, df, name))
+    report = jobs.quality_report(spark, os.path.join(data_root, "sf0.001"))
+    assert {"checked_fact_orders", "checked_dim_products", "checked_product_performance"} < set(stored)
+    assert report.count() > 100
+
+
 def test_reorder_candidates_read_the_basket_lines_twice(spark, data_root):
     src = Sources(spark, os.path.join(data_root, "sf0.001"))
     plan = basket.reorder_candidates(src.basket_orders, src.basket_lines)._jdf.queryExecution().optimizedPlan().toString()
